@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import session_settings
 from voltatlas.operators.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 from voltatlas.session import build_session
@@ -39,6 +40,22 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """In turn: the sample tables, tables of awkward values and empty tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_input_plans(spark):
     """Make the operators treat all input as large and every group of over 20 rows as oversized."""

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from voltatlas.sources.tables import SCHEMAS
 from voltatlas.sql_specs import spec_sql
+from voltatlas.storage import files
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -97,6 +99,20 @@ def session_settings(spark, settings: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def dying_before_commit(folder_name: str):
+    """Make writes to the dataset of that name fail after their rows are on disk, but before they count."""
+    write_json = files.write_json
+
+    def write_or_die(spark, path, content):
+        if f"/{folder_name}/" in path:
+            raise OSError("made-up outage")
+        write_json(spark, path, content)
+
+    with patch.object(files, "write_json", write_or_die):
+        yield
+
+
 def _column_kinds(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -41,8 +41,12 @@ def closest_names(
     entries = entries.groupBy(*scope, "_signature", "_origin").agg(F.min("name").alias("closest"))
     pairs = probes.drop("_origin").join(entries.hint("merge"), [*scope, "_signature"])
     close = pairs.withColumn("edit_distance", F.levenshtein("name", "closest", max_edits))
-    best = F.min(F.struct("edit_distance", "closest")).alias("_best")
-    return close.where("edit_distance >= 0").groupBy(*scope, "name").agg(best).select(*scope, "name", "_best.*")
+    return (
+        close.where("edit_distance >= 0")
+        .groupBy(*scope, "name")
+        .agg(F.min(F.struct("edit_distance", "closest")).alias("_best"))
+        .select(*scope, "name", "_best.closest", "_best.edit_distance")
+    )
 
 
 def _deletions(names: DataFrame, max_edits: int) -> DataFrame:

@@ -2,55 +2,59 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
+from voltatlas.plans.silver.ledger import FileLedger
 from voltatlas.plans.silver.loads import parsed_workbooks
-from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS, SILVER_STATIONS, file_ledger
-from voltatlas.sources.landing import is_selected, read_landing
+from voltatlas.plans.silver.tables import FAMILY_TABLES
+from voltatlas.sources.landing import FAMILIES, Family, is_selected, read_landing
 from voltatlas.storage.scratch import materialize, new_folder
 
 # A run for the first quarter's files, one for the rest, and one for whatever has landed meanwhile.
 CATCH_UP_RUNS = (datetime(2026, 4, 1, tzinfo=UTC), None, None)
 
 
-def load_new_files(
-    spark: SparkSession, landing: str, silver_dir: str, landed_before: datetime | None = None
-) -> int:
-    """Add the rows of new workbooks to the silver datasets. Returns the number of files handled.
+def add_workbooks(landed: DataFrame, silver_dir: str, run_no: int, families: Sequence[Family]) -> None:
+    """Add the ``landed`` workbooks to the silver datasets as one run.
 
     The ledger is written last. A run that stops before that is repeated under the same number, and its
     rows then take the place of those that the first attempt left, so none is lost or doubled.
     """
-    ledger = file_ledger(spark, silver_dir)
+    spark = landed.sparkSession
+
+    def add(family: Family) -> None:
+        FAMILY_TABLES[family].dataset(spark, silver_dir).append(batch.typed_rows(family), run_no)
+
+    with parsed_workbooks(landed, families) as batch:
+        run_together(spark, *[partial(add, family) for family in families])
+        FileLedger(spark, silver_dir).entries.append(batch.ledger_entries(run_no), run_no)
+
+
+def load_new_files(
+    spark: SparkSession, landing: str, silver_dir: str, landed_before: datetime | None = None
+) -> int | None:
+    """Load the workbooks that aren't in the ledger. Returns the run's number, or None if none was needed."""
+    ledger = FileLedger(spark, silver_dir)
+    ledger.require_agreement()
     landed = read_landing(spark, landing).where(is_selected())
     if landed_before:
         landed = landed.where(F.col("modified_at") < landed_before)
-
-    run_no = 1
-    if ledger.exists():
-        handled = ledger.read()
+    if ledger.entries.exists():
         # Decide on paths alone, so that the content of old files is never shuffled, and mostly not read.
-        new = materialize(landed.select("file_path", "modified_at").join(handled, "file_path", "left_anti"))
-        new_files, earliest = new.selectExpr("count(*)", "unix_micros(min(modified_at))").first()
-        if not new_files:
-            return 0
-        run_no += handled.agg(F.zeroifnull(F.max("run_no"))).first()[0]
-        landed = landed.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest)))
-        landed = landed.join(new, "file_path", "left_semi")
-    else:
-        new_files = landed.count()
-
-    with parsed_workbooks(landed) as batch:
-        run_together(
-            spark,
-            lambda: SILVER_REGISTRATIONS.dataset(spark, silver_dir).append(batch.registrations(), run_no),
-            lambda: SILVER_STATIONS.dataset(spark, silver_dir).append(batch.stations(), run_no),
-        )
-        ledger.append(batch.ledger_entries(run_no), run_no)
-    return new_files
+        listing = landed.select("file_path", "modified_at")
+        new = materialize(listing.join(ledger.entries.read(), "file_path", "left_anti"))
+        (earliest,) = new.selectExpr("unix_micros(min(modified_at))").first()
+        if earliest is None:
+            return None
+        recent = landed.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest)))
+        landed = recent.join(new, "file_path", "left_semi")
+    run_no = ledger.next_run_no()
+    add_workbooks(landed, silver_dir, run_no, FAMILIES)
+    return run_no
 
 
 def landing_incremental_load(
@@ -66,4 +70,4 @@ def landing_incremental_load(
     silver_dir = silver_dir or new_folder(spark, "silver")
     for landed_before in runs:
         load_new_files(spark, landing, silver_dir, landed_before)
-    return file_ledger(spark, silver_dir).read().drop("reason", "error")
+    return FileLedger(spark, silver_dir).entries.read().drop("reason", "error")

@@ -3,20 +3,18 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltatlas.concurrency import run_together
 from voltatlas.domain import STATION_CITY
 from voltatlas.plans.bronze.workbooks import open_workbooks
 from voltatlas.plans.silver import cleaning
 from voltatlas.plans.silver.classes import widen_classes
-from voltatlas.plans.silver.tables import (
-    SILVER_REGISTRATIONS,
-    SILVER_STATION_TOTALS,
-    SILVER_STATIONS,
-    file_ledger,
-)
+from voltatlas.plans.silver.ledger import FileLedger
+from voltatlas.plans.silver.tables import FAMILY_TABLES, SILVER_STATION_TOTALS
 from voltatlas.sources.landing import FAMILIES, REGISTRATIONS, STATIONS, Family, read_landing
 from voltatlas.sources.tables import read_table
 from voltatlas.storage.scratch import new_folder, staged
@@ -24,20 +22,18 @@ from voltatlas.storage.scratch import new_folder, staged
 
 @dataclass(frozen=True)
 class WorkbookBatch:
-    """The parsed workbooks of some families, and the outputs that a load makes of them."""
+    """Parsed workbooks, and the outputs that a load makes of them."""
 
     records: DataFrame
-    families: Sequence[Family]
 
-    def registrations(self) -> DataFrame:
-        """The typed registration rows, with one column per vehicle class."""
-        typed = cleaning.type_registration_cells(cleaning.describe_sheets(self._rows(REGISTRATIONS)))
-        return widen_classes(typed, cleaning.REGISTRATION_COLUMNS)
-
-    def stations(self) -> DataFrame:
-        """The typed station rows."""
-        cells = [f"get(cells, {index}) AS {name}" for index, name in enumerate(cleaning.STATION_SHEET_COLUMNS)]
-        return cleaning.type_station_columns(self._rows(STATIONS).selectExpr(*cells))
+    def typed_rows(self, family: Family) -> DataFrame:
+        """The silver rows of one family; registrations have a column for each vehicle class."""
+        rows = self.records.where(F.col("loaded") & (F.col("family") == family.name))
+        if family == REGISTRATIONS:
+            typed = cleaning.type_registration_cells(cleaning.describe_sheets(rows))
+            return widen_classes(typed, cleaning.REGISTRATION_COLUMNS)
+        cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(cleaning.STATION_SHEET_COLUMNS)]
+        return cleaning.type_station_columns(rows.selectExpr(*cells))
 
     def ledger_entries(self, run_no: int) -> DataFrame:
         """One row per file: whether it was loaded, with how many rows, or else why not."""
@@ -52,9 +48,6 @@ class WorkbookBatch:
             "error",
         )
 
-    def _rows(self, family: Family) -> DataFrame:
-        return self.records.where(F.col("loaded") & (F.col("family") == family.name))
-
 
 @contextmanager
 def parsed_workbooks(landed: DataFrame, families: Sequence[Family] = FAMILIES) -> Iterator[WorkbookBatch]:
@@ -62,17 +55,21 @@ def parsed_workbooks(landed: DataFrame, families: Sequence[Family] = FAMILIES) -
     is_line = (F.col("family") != REGISTRATIONS.name) | cleaning.is_registration_line()
     loaded = F.expr("reason IS NULL AND row_no IS NOT NULL") & is_line
     with staged(open_workbooks(landed, families).withColumn("loaded", loaded)) as records:
-        yield WorkbookBatch(records, families)
+        yield WorkbookBatch(records)
+
 
+def load_in_full(landed: DataFrame, silver_dir: str, *families: Family) -> list[DataFrame]:
+    """Replace the datasets and ledger entries of ``families``; returns the stored rows of each."""
+    spark = landed.sparkSession
+    ledger = FileLedger(spark, silver_dir)
 
-def restart_ledger(spark: SparkSession, silver_dir: str, batch: WorkbookBatch) -> None:
-    """After a full load, make its files the only ones in the ledger for their families."""
-    ledger = file_ledger(spark, silver_dir)
-    entries = batch.ledger_entries(run_no=1)
-    if ledger.exists():
-        reloaded = F.col("family").isin([family.name for family in batch.families])
-        entries = entries.unionByName(ledger.read().where(~reloaded))
-    ledger.replace(entries)
+    def load(family: Family) -> DataFrame:
+        return FAMILY_TABLES[family].dataset(spark, silver_dir).replace(batch.typed_rows(family))
+
+    with parsed_workbooks(landed, families) as batch, ledger.full_load(families):
+        record = partial(ledger.restart, batch.ledger_entries(run_no=1), families)
+        _, *stored = run_together(spark, record, *[partial(load, family) for family in families])
+    return stored
 
 
 def city_totals(stations: DataFrame) -> DataFrame:
@@ -89,9 +86,7 @@ def silver_registrations_load(spark: SparkSession, landing: str, silver_dir: str
     Files that can't be used are recorded in the ledger and don't stop the load.
     """
     silver_dir = silver_dir or new_folder(spark, "silver")
-    with parsed_workbooks(read_landing(spark, landing), [REGISTRATIONS]) as batch:
-        stored = SILVER_REGISTRATIONS.dataset(spark, silver_dir).replace(batch.registrations())
-        restart_ledger(spark, silver_dir, batch)
+    (stored,) = load_in_full(read_landing(spark, landing), silver_dir, REGISTRATIONS)
     return stored.select(*cleaning.REGISTRATION_COLUMNS)
 
 
@@ -101,13 +96,13 @@ def silver_stations_load(spark: SparkSession, landing: str, silver_dir: str | No
     Files that can't be used are recorded in the ledger and don't stop the load.
     """
     silver_dir = silver_dir or new_folder(spark, "silver")
-    with parsed_workbooks(read_landing(spark, landing), [STATIONS]) as batch:
-        stored = SILVER_STATIONS.dataset(spark, silver_dir).replace(batch.stations())
-        restart_ledger(spark, silver_dir, batch)
+    (stored,) = load_in_full(read_landing(spark, landing), silver_dir, STATIONS)
     return stored
 
 
-def silver_station_city_totals(spark: SparkSession, data_dir: str, silver_dir: str | None = None) -> DataFrame:
+def silver_station_city_totals(
+    spark: SparkSession, data_dir: str, silver_dir: str | None = None
+) -> DataFrame:
     """Count stations and charging points per city and store the aggregate."""
     totals = city_totals(read_table(spark, data_dir, "stations"))
     return SILVER_STATION_TOTALS.dataset(spark, silver_dir or new_folder(spark, "silver")).replace(totals)

@@ -1,16 +1,12 @@
 """The tables of the silver layer."""
 
-from pyspark.sql import SparkSession
-
+from voltatlas.sources.landing import REGISTRATIONS, STATIONS
 from voltatlas.storage.catalog import Table
-from voltatlas.storage.datasets import Dataset
 
 SILVER_REGISTRATIONS = Table("silver_registrations", "registrations", "total_sales", ("data_year",))
 SILVER_STATIONS = Table("silver_stations", "stations", "total_connector")
 SILVER_STATION_TOTALS = Table("silver_station_totals", "station_totals", "sum_total_conn")
 SILVER_TABLES = (SILVER_REGISTRATIONS, SILVER_STATIONS, SILVER_STATION_TOTALS)
 
-
-def file_ledger(spark: SparkSession, silver_dir: str) -> Dataset:
-    """The record of every workbook that a load has handled: loaded or skipped, and why."""
-    return Dataset(spark, f"{silver_dir}/file_ledger")
+# The table into which each family of workbooks is loaded.
+FAMILY_TABLES = {REGISTRATIONS: SILVER_REGISTRATIONS, STATIONS: SILVER_STATIONS}

@@ -8,6 +8,7 @@ Spark keeps a listing of all files of a folder tree in memory.
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from voltatlas.storage import files
 LANDING_TABLE = "landing_files"
 WORKBOOK_SUFFIX = ".xlsx"
 
-_LANDING_COLUMNS = "file_path string, modified_at timestamp, file_bytes binary, size_bytes bigint"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
@@ -88,10 +88,10 @@ def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
 
 def _empty_files(scan: DataFrame, root: str) -> DataFrame:
     """Rows for the files of length 0, which Spark lists but leaves out of its scans."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(listing.toDF(), spark).select(_relative_path(spark, F.col("value"), root))
-    empty = listed.join(as_landed_files(scan, root), "file_path", "left_anti")
-    rows = [(path, files.modified_at(spark, f"{root}/{path}"), b"", 0) for (path,) in empty.collect()]
-    return spark.createDataFrame(rows, _LANDING_COLUMNS)
+    spark = scan.sparkSession
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listing.select(_relative_path(spark, F.col("uri"), root))
+    paths = [path for (path,) in listed.join(as_landed_files(scan, root), "file_path", "left_anti").collect()]
+    times = pa.array([files.modified_at(spark, f"{root}/{path}") for path in paths], pa.timestamp("us", "UTC"))
+    empty = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string()), "modified_at": times}))
+    return empty.selectExpr("*", "X'' AS file_bytes", "0L AS size_bytes")

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltatlas.concurrency import run_together
 from voltatlas.domain import OFFICE_YEAR
 from voltatlas.operators.keyed import greatest_per_key
 from voltatlas.plans.deliveries.registrations import DELIVERY_ORDER, read_usable_sheets, sheet_lines
 from voltatlas.plans.deliveries.revisions import FIGURES, HAS_WHOLE_KEY
 from voltatlas.plans.silver.cleaning import REGISTRATION_COLUMNS, type_registration_cells
-from voltatlas.plans.silver.loads import parsed_workbooks
-from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS, file_ledger
+from voltatlas.plans.silver.incremental import add_workbooks
+from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS
 from voltatlas.sources.landing import REGISTRATIONS
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
@@ -26,18 +25,12 @@ def stream_landing_registrations(
     its checkpoint, so ``silver_dir`` must not also be the target of batch loads.
     """
     silver_dir = silver_dir or new_folder(spark, "stream")
-    registrations, ledger = SILVER_REGISTRATIONS.dataset(spark, silver_dir), file_ledger(spark, silver_dir)
 
     def load(landed: DataFrame, number: int) -> None:
-        with parsed_workbooks(landed, [REGISTRATIONS]) as batch:
-            run_together(
-                spark,
-                lambda: registrations.append(batch.registrations(), number),
-                lambda: ledger.append(batch.ledger_entries(run_no=number + 1), number),
-            )
+        add_workbooks(landed, silver_dir, number + 1, [REGISTRATIONS])
 
     run_stream(stream_landing(spark, landing, pace), load, f"{silver_dir}/checkpoints/registrations", pace)
-    return registrations.read().select(*REGISTRATION_COLUMNS)
+    return SILVER_REGISTRATIONS.dataset(spark, silver_dir).read().select(*REGISTRATION_COLUMNS)
 
 
 def stream_registration_latest(
