@@ -113,7 +113,8 @@ def test_backtest_rows_and_baselines(spark, data_dir):
 
 def test_backtest_beats_the_baseline_every_year_without_seeing_it(spark, sample_dir, tmp_path):
     rows = share_model_backtest(spark, sample_dir).toPandas()
-    assert all(mean_error(year, PREDICTION) < 0.6 * mean_error(year, "baseline_pct") for _, year in rows.groupby("data_year"))
+    for _, year in rows.groupby("data_year"):
+        assert mean_error(year, PREDICTION) < 0.6 * mean_error(year, "baseline_pct")
     changed = share_model_backtest(spark, with_other_ev_counts(sample_dir, tmp_path, 2024)).toPandas()
     both = rows.merge(changed, on=["state", "district", "data_year"])
     same = np.isclose(both[f"{PREDICTION}_x"], both[f"{PREDICTION}_y"], rtol=1e-9)

@@ -18,16 +18,8 @@ from voltatlas.plans.charging.sites import (
     station_sites,
 )
 from voltatlas.plans.charging.spellings import district_alias_groups, district_fuzzy_match
-from voltatlas.plans.charging.supply import (
-    charger_capacity_mix,
-    operator_state_shares,
-    station_district_totals,
-)
-from voltatlas.plans.dashboard.cards import (
-    charger_gap_ranking,
-    dashboard_card_texts,
-    dashboard_district_cards,
-)
+from voltatlas.plans.charging.supply import charger_capacity_mix, operator_state_shares, station_district_totals
+from voltatlas.plans.dashboard.cards import charger_gap_ranking, dashboard_card_texts, dashboard_district_cards
 from voltatlas.plans.dashboard.selection import (
     district_lookup,
     district_options,
@@ -55,34 +47,17 @@ from voltatlas.plans.forecast.stage import (
     share_model_saved_scoring,
     share_model_train_and_predict,
 )
-from voltatlas.plans.gold.stage import (
-    gold_city_allocation,
-    gold_market_inference,
-    gold_market_training,
-    gold_stage_run,
-)
+from voltatlas.plans.gold.stage import gold_city_allocation, gold_market_inference, gold_market_training, gold_stage_run
 from voltatlas.plans.market.adoption import approx_share_quantiles, high_adoption_flags, high_adoption_streaks
-from voltatlas.plans.market.audits import (
-    district_name_keys,
-    registration_panel_audit,
-    registration_total_check,
-)
+from voltatlas.plans.market.audits import district_name_keys, registration_panel_audit, registration_total_check
 from voltatlas.plans.market.growth import calendar_yoy_growth, leak_free_encoding, top_growth_districts
 from voltatlas.plans.market.totals import fuel_mix, state_year_ev_totals
 from voltatlas.plans.refresh.run import full_refresh_resume, full_refresh_run
 from voltatlas.plans.silver.incremental import landing_incremental_load
-from voltatlas.plans.silver.loads import (
-    silver_registrations_load,
-    silver_station_city_totals,
-    silver_stations_load,
-)
+from voltatlas.plans.silver.loads import silver_registrations_load, silver_station_city_totals, silver_stations_load
 from voltatlas.plans.silver.stage import silver_stage_run, silver_tables_publish
 from voltatlas.streaming.registrations import stream_landing_registrations, stream_registration_latest
-from voltatlas.streaming.stations import (
-    stream_station_city_totals,
-    stream_station_daily_exports,
-    stream_station_intake,
-)
+from voltatlas.streaming.stations import stream_station_city_totals, stream_station_daily_exports, stream_station_intake
 
 JOBS = (
     bronze_landing_inventory,

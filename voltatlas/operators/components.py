@@ -25,6 +25,9 @@ from voltatlas.storage.scratch import materialize
 # Sent along with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Edges are narrow rows, so a chunk may hold several times the usual number.
+_CHUNK_TASKS = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected edges ``a``-``b``.
@@ -56,8 +59,9 @@ def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
     # Unlike repartition, rebalance splits the partition of a node that has a great many edges.
     placed = ranked.withColumn("_owner", F.greatest("a_rank", "b_rank")).hint("rebalance", "_owner")
     node_type = edges.schema["a"].dataType
-    merge = partial(_merge_chunks, chunk_rows=task_rows(edges.sparkSession))
-    return placed.drop("_owner").mapInArrow(merge, StructType().add("node", node_type).add("group", node_type))
+    columns = StructType().add("node", node_type).add("group", node_type)
+    merge = partial(_merge_chunks, chunk_rows=_CHUNK_TASKS * task_rows(edges.sparkSession))
+    return placed.sortWithinPartitions("_owner").drop("_owner").mapInArrow(merge, columns)
 
 
 def _merge_chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:

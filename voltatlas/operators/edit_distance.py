@@ -38,8 +38,9 @@ def closest_names(
     )
     # Names that differ only in the deleted places are reached by the same edits, so only the least can
     # win. That bounds the entries per signature by the name's length, however crowded the dictionary.
-    entries = entries.groupBy(*scope, "_signature", "_origin").agg(F.min("name").alias("closest"))
-    pairs = probes.drop("_origin").join(entries.hint("merge"), [*scope, "_signature"])
+    bucket = ["_signature", *scope]
+    entries = entries.repartition(*bucket).groupBy(*bucket, "_origin").agg(F.min("name").alias("closest"))
+    pairs = probes.drop("_origin").join(entries.hint("merge"), bucket)
     close = pairs.withColumn("edit_distance", F.levenshtein("name", "closest", max_edits))
     return (
         close.where("edit_distance >= 0")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltatlas.domain import POSITION
 from voltatlas.functions.geo import AXES, ROUNDING_KM, cartesian_km, great_circle_km, grid_steps
-from voltatlas.operators.ordered import scan_in_order
+from voltatlas.operators.ordered import Following, Previous, scan_in_order
 from voltatlas.operators.sizing import spread
 from voltatlas.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ def _search_radii(sites: DataFrame, within_km: float) -> DataFrame:
         f"{_interleaved(f'{north} % 1 * {2**_WORD_BITS}', f'{east} % 1 * {2**_WORD_BITS}')} AS _fine",
     )
     flanked = scan_in_order(
-        on_curve, ["_tile"], ["_coarse", "_fine"], previous={"_before": "_site"}, following={"_after": "_site"}
+        on_curve, ["_tile"], ["_coarse", "_fine"], _before=Previous("_site"), _after=Following("_site")
     )
     flanks = [
         great_circle_km(*map(F.col, ("lat", "lon", f"{flank}.lat", f"{flank}.lon")))

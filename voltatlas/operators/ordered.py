@@ -6,10 +6,11 @@ per block carries counts, sums and edge values across the cuts. Both ways give t
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltatlas.operators.keyed import look_up
@@ -19,49 +20,110 @@ from voltatlas.storage.scratch import materialize
 # A group at the size limit is expected to show up this often in the sample that looks for large groups.
 _SIGHTINGS_AT_LIMIT = 400
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
-class _Outputs:
-    rank: str | None
-    sums_before: Mapping[str, str]
-    previous: Mapping[str, str]
-    following: Mapping[str, str]
-
-
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    *,
-    rank: str | None = None,
-    sums_before: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add columns that depend on a row's place in its group. Without ``keys`` all rows are one group.
-
-    Args:
-        rank: name of a column for 1 plus the number of rows that sort strictly earlier.
-        sums_before: new column to source column; the sum over all earlier rows, null if there is none.
-        previous: new column to source column; the value in the row before.
-        following: new column to source column; the value in the row after.
-    """
-    outputs = _Outputs(rank, sums_before or {}, previous or {}, following or {})
+class Figure(ABC):
+    """A value that depends on a row's place. With ``among``, only rows equal in those columns count."""
+
+    among: tuple[str, ...] = field(default=(), kw_only=True)
+
+    @abstractmethod
+    def over(self, rows: WindowSpec) -> Column:
+        """The value within a group or block."""
+
+    @abstractmethod
+    def carry(self, blocks: WindowSpec) -> Column:
+        """What a block needs to know of the others, from aggregates per block."""
+
+    @abstractmethod
+    def corrected(self, value: Column, carry: Column) -> Column:
+        """The value within the whole group, from that within the block."""
+
+
+@dataclass(frozen=True)
+class Rank(Figure):
+    """1 plus the number of rows that sort strictly earlier. With ``among``, ties are ranked apart."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.rank().over(rows).cast("bigint")
+
+    def carry(self, blocks: WindowSpec) -> Column:
+        return F.sum(F.count("*")).over(_all_before(blocks))
+
+    def corrected(self, value: Column, carry: Column) -> Column:
+        return value + F.zeroifnull(carry)
+
+
+@dataclass(frozen=True)
+class SumBefore(Figure):
+    """The sum of a column over all earlier rows; null if they hold no value."""
+
+    column: str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.column).over(_all_before(rows))
+
+    def carry(self, blocks: WindowSpec) -> Column:
+        return F.sum(F.sum(self.column)).over(_all_before(blocks))
+
+    def corrected(self, value: Column, carry: Column) -> Column:
+        return F.coalesce(value + carry, value, carry)
+
+
+@dataclass(frozen=True)
+class Previous(Figure):
+    """The value of a column in the row before."""
+
+    column: str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lag(self.column).over(rows)
+
+    def carry(self, blocks: WindowSpec) -> Column:
+        handed_over = F.lag(F.max_by(self.column, "_place")).over(blocks)
+        return F.struct(F.min("_place").alias("edge"), handed_over.alias("value"))
+
+    def corrected(self, value: Column, carry: Column) -> Column:
+        return _unless_at_edge(value, carry)
+
+
+@dataclass(frozen=True)
+class Following(Figure):
+    """The value of a column in the row after."""
+
+    column: str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lead(self.column).over(rows)
+
+    def carry(self, blocks: WindowSpec) -> Column:
+        handed_over = F.lead(F.min_by(self.column, "_place")).over(blocks)
+        return F.struct(F.max("_place").alias("edge"), handed_over.alias("value"))
+
+    def corrected(self, value: Column, carry: Column) -> Column:
+        return _unless_at_edge(value, carry)
+
+
+def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, /, **figures: Figure) -> DataFrame:
+    """Add a column for each of ``figures``, computed per key in ``order``. No keys make one group."""
     if is_small(rows):
-        return _scan_groups(rows, keys, order, outputs)
+        return _scan_groups(rows, keys, order, figures).drop("_place")
     group = F.xxhash64(F.lit(0), *keys)
     large = _large_groups(rows.select(group.alias("_group")))
-    large_rows = large.agg(F.sum("_rows")).first()[0]
+    (large_rows,) = large.agg(F.sum("_rows")).first()
     if not large_rows:
-        return _scan_groups(rows, keys, order, outputs)
-    large = lookup_side(large)
-    ordinary = rows.join(large, group == F.col("_group"), "left_anti")
-    oversized = rows.join(large, group == F.col("_group"), "left_semi")
+        return _scan_groups(rows, keys, order, figures).drop("_place")
+
+    ordinary = rows.join(lookup_side(large), group == F.col("_group"), "left_anti")
+    oversized = rows.join(lookup_side(large), group == F.col("_group"), "left_semi")
     spark = rows.sparkSession
-    blocks = max(math.ceil(2 * large_rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
-    return _scan_groups(ordinary, keys, order, outputs).unionByName(
-        _scan_blocks(oversized, keys, order, outputs, blocks)
-    )
+    # Blocks are hashed to the shuffle partitions; a few per partition already load them evenly.
+    most_blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(math.ceil(4 * large_rows / task_rows(spark)), most_blocks)
+    in_blocks = _scan_blocks(oversized, keys, order, figures, blocks)
+    return _scan_groups(ordinary, keys, order, figures).unionByName(in_blocks).drop("_place")
 
 
 def _large_groups(groups: DataFrame) -> DataFrame:
@@ -72,47 +134,39 @@ def _large_groups(groups: DataFrame) -> DataFrame:
     return materialize(sizes.where(F.col("_rows") > limit))
 
 
-def _scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], outputs: _Outputs
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    columns = {outputs.rank: F.rank().over(window).cast("bigint")} if outputs.rank else {}
-    columns |= {name: F.sum(source).over(before) for name, source in outputs.sums_before.items()}
-    columns |= {name: F.lag(source).over(window) for name, source in outputs.previous.items()}
-    columns |= {name: F.lead(source).over(window) for name, source in outputs.following.items()}
-    return rows.withColumns(columns)
+def _scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, figures: Mapping[str, Figure]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+
+    def window(among: Sequence[str]) -> WindowSpec:
+        # A part of the group needs no shuffle of its own, and follows the group in how ties were broken.
+        return Window.partitionBy(*keys, *among).orderBy("_place") if among else group
+
+    columns = {name: figure.over(window(figure.among)) for name, figure in figures.items()}
+    of_parts = {name: columns.pop(name) for name, figure in figures.items() if figure.among}
+    return rows.withColumns({"_place": F.row_number().over(group), **columns}).withColumns(of_parts)
 
 
 def _scan_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], outputs: _Outputs, blocks: int
+    rows: DataFrame, keys: Sequence[str], order: Order, figures: Mapping[str, Figure], blocks: int
 ) -> DataFrame:
-    block_keys = [*keys, "_block"]
     # Rows that tie in the order land in the same block, so ranks stay right.
     cut = rows.repartitionByRange(blocks, *keys, *order).withColumn("_block", F.spark_partition_id())
-    place = F.row_number().over(Window.partitionBy(*block_keys).orderBy(*order))
-    # Range bounds come from a sample. Storing the blocks makes both readers below see the same cuts.
-    scanned = materialize(_scan_groups(cut, block_keys, order, outputs).withColumn("_place", place))
-
-    by_block = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carried, corrected = {}, {}
-    if name := outputs.rank:
-        carried[name] = F.sum(F.count("*")).over(earlier_blocks)
-        corrected[name] = f"{name} + coalesce(_carried_{name}, 0)"
-    for name, source in outputs.sums_before.items():
-        carried[name] = F.sum(F.sum(source)).over(earlier_blocks)
-        corrected[name] = f"coalesce({name} + _carried_{name}, {name}, _carried_{name})"
-    for name, source in outputs.previous.items():
-        carried[name] = F.lag(F.max_by(source, "_place")).over(by_block)
-        corrected[name] = f"if(_place = 1, _carried_{name}, {name})"
-    for name, source in outputs.following.items():
-        carried[name] = F.lead(F.min_by(source, "_place")).over(by_block)
-        corrected[name] = f"if(_place = _block_rows, _carried_{name}, {name})"
-
-    carries = scanned.groupBy(*block_keys).agg(
-        F.count("*").alias("_block_rows"),
-        *[value.alias(f"_carried_{name}") for name, value in carried.items()],
-    )
-    joined = look_up(scanned, lookup_side(materialize(carries)), block_keys)
-    return joined.select(*rows.columns, *[F.expr(value).alias(name) for name, value in corrected.items()])
+    # Range bounds come from a sample. Storing the blocks makes all readers below see the same cuts.
+    result = scanned = materialize(_scan_groups(cut, [*keys, "_block"], order, figures))
+    for among in sorted({figure.among for figure in figures.values()}):
+        chosen = {name: figure for name, figure in figures.items() if figure.among == among}
+        block_keys = [*keys, *among, "_block"]
+        by_block = Window.partitionBy(*keys, *among).orderBy("_block")
+        carry = F.struct(*[figure.carry(by_block).alias(name) for name, figure in chosen.items()])
+        carries = materialize(scanned.groupBy(*block_keys).agg(carry.alias("_carry")))
+        corrected = {name: figure.corrected(F.col(name), F.col("_carry")[name]) for name, figure in chosen.items()}
+        result = look_up(result, lookup_side(carries), block_keys).withColumns(corrected).drop("_carry")
+    return result.drop("_block")
+
+
+def _all_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _unless_at_edge(value: Column, carry: Column) -> Column:
+    return F.when(F.col("_place") == carry["edge"], carry["value"]).otherwise(value)

@@ -20,12 +20,12 @@ TASK_ROWS_SETTING = "spark.voltatlas.taskRows"
 
 def small_input_bytes(spark: SparkSession) -> int:
     """The size up to which input counts as small."""
-    return int(spark.conf.get(SMALL_INPUT_SETTING, str(32 * 2**20)))
+    return int(spark.conf.get(SMALL_INPUT_SETTING, str(8 * 2**20)))
 
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows from which a group is split over several tasks."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, "2000000"))
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -51,11 +51,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if source_bytes(rows) <= cores * small_input_bytes(spark) else rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Undo `spread` before a write, so that a small load doesn't leave a tiny file per core."""
+    return rows.hint("rebalance") if is_small(rows) else rows
+
+
 def lookup_side(stored: DataFrame) -> DataFrame:
     """Fix the strategy for joining a stored table to exploded rows, whose size the planner underrates.
 
-    The table is broadcast if its files are within a quarter of the small-input limit, and joined by
-    sorting otherwise. Either way the exploded side is never broadcast.
+    The table is broadcast if its files are small, and joined by sorting otherwise. Either way the
+    exploded side is never broadcast.
     """
-    fits = source_bytes(stored) <= small_input_bytes(stored.sparkSession) // 4
-    return F.broadcast(stored) if fits else stored.hint("merge")
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")

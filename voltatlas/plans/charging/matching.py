@@ -12,6 +12,7 @@ from voltatlas.operators.sizing import reusable
 from voltatlas.plans.gold.market import match_station_districts
 from voltatlas.plans.market.panel import read_shares
 from voltatlas.sources.tables import read_table
+from voltatlas.storage.scratch import materialize
 
 # A station district under its cleaned names.
 DISTRICT_KEY = ("state_key", "district_key")
@@ -25,19 +26,15 @@ def read_current_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_by_cleaned_district(stations: DataFrame, *within: str) -> DataFrame:
     """``n_stations`` and ``charging_points`` per `DISTRICT_KEY` and ``within``, without the nameless."""
-    # Adding up first means that each spelling is cleaned once, and not once per charger.
     as_typed = stations.groupBy(*STATION_DISTRICT, *within).agg(
         F.count("*").alias("rows"), F.sum("total_connector").alias("points")
     )
     cleaned = as_typed.withColumns({"state_key": match_key("state"), "district_key": match_key("district_v1")})
-    return (
-        cleaned.groupBy(*DISTRICT_KEY, *within)
-        .agg(
-            F.expr("sum(rows) FILTER (WHERE state_key != '' AND district_key != '') AS n_stations"),
-            F.sum("points").alias("charging_points"),
-        )
-        .where("n_stations IS NOT NULL")
+    totals = cleaned.groupBy(*DISTRICT_KEY, *within).agg(
+        F.sum("rows").alias("n_stations"), F.sum("points").alias("charging_points")
     )
+    # Stored, or Spark would push filters on the keys down to the scan and clean the names of every charger.
+    return materialize(totals).where("state_key != '' AND district_key != ''")
 
 
 def best_matches(offices: DataFrame, districts: DataFrame) -> DataFrame:
@@ -77,7 +74,7 @@ def district_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_demand_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each district's current EV registrations over its cities by their share of charging points."""
     keys = list(DISTRICT_KEY)
-    cities = reusable(totals_by_cleaned_district(read_table(spark, data_dir, "stations"), "city_village"))
+    cities = totals_by_cleaned_district(read_table(spark, data_dir, "stations"), "city_village")
     districts = cities.groupBy(*keys).agg(F.sum("charging_points").alias("district_points"))
     matched = best_matches(read_current_offices(spark, data_dir), districts.select(*keys))
     demand = matched.groupBy(*keys).agg(F.sum("ev_sales").alias("demand"))

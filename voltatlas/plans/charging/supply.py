@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltatlas.functions.names import plain_name
 from voltatlas.functions.numbers import share_pct
 from voltatlas.operators.keyed import look_up
-from voltatlas.operators.ordered import scan_in_order
+from voltatlas.operators.ordered import Rank, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.gold.market import district_totals
 from voltatlas.plans.silver.loads import city_totals
@@ -30,7 +30,7 @@ def operator_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     states = operators.groupBy("state").agg(F.sum("charging_points").alias("state_points"))
-    ranked = scan_in_order(operators, ["state"], [F.desc("charging_points")], rank="rank_no")
+    ranked = scan_in_order(operators, ["state"], [F.desc("charging_points")], rank_no=Rank())
     return look_up(ranked, reusable(states), ["state"]).select(
         *operators.columns,
         share_pct(F.col("charging_points"), F.col("state_points")).alias("share_pct"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from voltatlas.functions.numbers import read_grouped_decimal, truncated
 from voltatlas.operators.sizing import spread
 from voltatlas.plans.silver import cleaning
-from voltatlas.plans.silver.classes import CLASS_SUFFIX, OTHER_CLASSES, widen_classes
+from voltatlas.plans.silver.classes import CLASS_SUFFIX, WideLayout, class_totals
 from voltatlas.sources.landing import REGISTRATIONS
-from voltatlas.sources.tables import class_columns, quoted, read_table
+from voltatlas.sources.tables import read_table
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
 
@@ -35,6 +35,12 @@ def read_sheet_lines(spark: SparkSession, data_dir: str, sheets: DataFrame | Non
     return sheet_lines(rows, read_usable_sheets(spark, data_dir) if sheets is None else sheets)
 
 
+def read_wide_rows(spark: SparkSession, data_dir: str, sheets: DataFrame, layout: WideLayout) -> DataFrame:
+    """The delivered rows of ``sheets``, typed and in a wide ``layout``."""
+    lines = read_sheet_lines(spark, data_dir, layout.locate(sheets))
+    return layout.widen(cleaning.type_registration_cells(lines))
+
+
 def registration_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and tag delivered registration rows by position and header, reading numbers tolerantly."""
     typed = cleaning.type_registration_cells(read_sheet_lines(spark, data_dir))
@@ -46,28 +52,20 @@ def registration_schema_merge(spark: SparkSession, data_dir: str, output_dir: st
 
     The stored dataset ``registrations_wide`` names its class columns exactly like the upper-cased headers.
     """
-    typed = cleaning.type_registration_cells(read_sheet_lines(spark, data_dir))
+    sheets = read_usable_sheets(spark, data_dir)
+    wide = read_wide_rows(spark, data_dir, sheets, WideLayout.covering(sheets, _MERGED_FIELDS))
     dataset = Dataset(spark, f"{output_dir or new_folder(spark, 'deliveries')}/registrations_wide")
-    return class_coverage(dataset.replace(widen_classes(typed, _MERGED_FIELDS)).drop("row_no"))
+    return class_coverage(dataset.replace(wide).drop("row_no"))
 
 
 def class_coverage(wide: DataFrame) -> DataFrame:
     """Per class of a wide dataset: the sheets and rows that have it, the rows that don't, its vehicles."""
-    columns = class_columns(wide)
-    names = F.lit([column.removesuffix(CLASS_SUFFIX) for column in columns]).cast("array<string>")
-    counts = F.map_from_arrays(names, F.array(*map(quoted, columns)).cast("array<int>"))
-    if OTHER_CLASSES in wide.columns:
-        counts = F.map_concat(counts, OTHER_CLASSES)
-    cells = wide.select("sheet_id", F.explode(counts).alias("class_name", "vehicles"))
-    return (
-        cells.where("vehicles IS NOT NULL")
-        .groupBy("class_name")
-        .agg(
-            F.count_distinct("sheet_id").alias("n_sheets"),
-            F.count("*").alias("rows_with"),
-            (wide.count() - F.count("*")).alias("rows_without"),
-            F.sum("vehicles").alias("vehicles"),
-        )
+    sheets = class_totals(wide, ["sheet_id"])
+    return sheets.groupBy(F.replace("class_name", F.lit(CLASS_SUFFIX)).alias("class_name")).agg(
+        F.count("*").alias("n_sheets"),
+        F.sum("rows").alias("rows_with"),
+        (wide.count() - F.sum("rows")).alias("rows_without"),
+        F.sum("vehicles").alias("vehicles"),
     )
 
 

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from voltatlas.concurrency import run_together
 from voltatlas.domain import OFFICE_YEAR, SNAPSHOT_YEAR
 from voltatlas.operators.keyed import greatest_per_key, replace_by_key
-from voltatlas.operators.ordered import scan_in_order
+from voltatlas.operators.ordered import Following, Previous, Rank, scan_in_order
 from voltatlas.operators.sizing import reusable
-from voltatlas.plans.deliveries.registrations import DELIVERY_ORDER, read_sheet_lines, read_usable_sheets
-from voltatlas.plans.silver.classes import store_column_name, widen_classes
+from voltatlas.plans.deliveries.registrations import (
+    DELIVERY_ORDER,
+    read_sheet_lines,
+    read_usable_sheets,
+    read_wide_rows,
+)
+from voltatlas.plans.silver.classes import WideLayout, class_columns, store_column_name
 from voltatlas.plans.silver.cleaning import EV_CLASSES, REGISTRATION_COLUMNS, type_registration_cells
 from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS
-from voltatlas.sources.tables import class_columns, read_whole_table
+from voltatlas.sources.tables import read_whole_table
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
 
@@ -20,11 +25,11 @@ FIGURES = (*EV_CLASSES, "total_sales")
 HAS_WHOLE_KEY = " AND ".join(f"{name} IS NOT NULL" for name in OFFICE_YEAR)
 
 
-def in_store_layout(typed: DataFrame, store: DataFrame, *kept: str) -> DataFrame:
-    """Typed delivered rows with ``kept`` and the columns of ``store``, plus one for each new class."""
-    stored_classes = set(class_columns(store))
+def store_layout(sheets: DataFrame, store: DataFrame, *kept: str) -> WideLayout:
+    """The layout that gives delivered rows ``kept`` and the columns of ``store``, and one per new class."""
+    stored = set(class_columns(store))
     fields = [*kept, *(name for name in REGISTRATION_COLUMNS if name in store.columns)]
-    return widen_classes(typed, fields, lambda name: name if name in stored_classes else store_column_name(name))
+    return WideLayout.covering(sheets, fields, lambda name: name if name in stored else store_column_name(name))
 
 
 def registration_year_reload(
@@ -39,10 +44,10 @@ def registration_year_reload(
     store = SILVER_REGISTRATIONS.dataset(spark, store_dir or new_folder(spark, "store"))
     stored = store.read() if store.exists() else store.replace(read_whole_table(spark, data_dir, "registrations"))
     sheets = read_usable_sheets(spark, data_dir).where(F.col("data_year") == year)
-    newest = greatest_per_key(sheets, ["file_path"], ["exported_at", "sheet_id"])
-    delivered = type_registration_cells(read_sheet_lines(spark, data_dir, reusable(newest)))
+    newest = reusable(greatest_per_key(sheets, ["file_path"], ["exported_at", "sheet_id"]))
+    delivered = read_wide_rows(spark, data_dir, newest, store_layout(newest, stored))
     return (
-        store.replace_partitions(in_store_layout(delivered, stored))
+        store.replace_partitions(delivered)
         .groupBy("data_year", "state")
         .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in ("total_sales", *EV_CLASSES)])
     )
@@ -57,15 +62,15 @@ def registration_revision_upsert(spark: SparkSession, data_dir: str, store_dir:
     store_dir = store_dir or new_folder(spark, "store")
     store = SILVER_REGISTRATIONS.dataset(spark, store_dir)
     stored = store.read() if store.exists() else read_whole_table(spark, data_dir, "registrations")
-    typed = type_registration_cells(read_sheet_lines(spark, data_dir))
 
     def merge() -> DataFrame:
-        delivered = in_store_layout(typed.where(HAS_WHOLE_KEY), stored, *DELIVERY_ORDER)
-        winners = greatest_per_key(delivered, OFFICE_YEAR, DELIVERY_ORDER).drop(*DELIVERY_ORDER)
-        return store.replace(replace_by_key(stored, winners, OFFICE_YEAR))
+        sheets = read_usable_sheets(spark, data_dir)
+        delivered = read_wide_rows(spark, data_dir, sheets, store_layout(sheets, stored, *DELIVERY_ORDER))
+        winners = greatest_per_key(delivered.where(HAS_WHOLE_KEY), OFFICE_YEAR, DELIVERY_ORDER)
+        return store.replace(replace_by_key(stored, winners.drop(*DELIVERY_ORDER), OFFICE_YEAR))
 
     def set_aside() -> None:
-        keyless = typed.where(f"NOT ({HAS_WHOLE_KEY})")
+        keyless = type_registration_cells(read_sheet_lines(spark, data_dir)).where(f"NOT ({HAS_WHOLE_KEY})")
         rejects = keyless.select("sheet_id", "row_no", "file_path", *OFFICE_YEAR, "cells")
         Dataset(spark, f"{store_dir}/registrations_without_key").replace(rejects)
 
@@ -81,10 +86,10 @@ def registration_revision_history(spark: SparkSession, data_dir: str) -> DataFra
     typed = type_registration_cells(read_sheet_lines(spark, data_dir)).where(HAS_WHOLE_KEY)
     deliveries = typed.select(*OFFICE_YEAR, *DELIVERY_ORDER, F.struct(*FIGURES).alias("figures"))
     exports = reusable(greatest_per_key(deliveries, [*OFFICE_YEAR, "exported_at"], ["sheet_id", "row_no"]))
-    compared = scan_in_order(exports, OFFICE_YEAR, ["exported_at"], previous={"earlier": "figures"})
+    compared = scan_in_order(exports, OFFICE_YEAR, ["exported_at"], earlier=Previous("figures"))
     changes = reusable(compared.where("figures IS DISTINCT FROM earlier"))
     versions = scan_in_order(
-        changes, OFFICE_YEAR, ["exported_at"], rank="version_no", following={"valid_to": "exported_at"}
+        changes, OFFICE_YEAR, ["exported_at"], version_no=Rank(), valid_to=Following("exported_at")
     )
     return versions.selectExpr(
         *OFFICE_YEAR, "CAST(version_no AS INT)", "figures.*", "exported_at AS valid_from", "valid_to"

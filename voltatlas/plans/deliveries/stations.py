@@ -26,8 +26,11 @@ _HAS_SITE = "operators IS NOT NULL AND lat != 0 AND lon != 0"
 
 
 def without_resent_rows(rows: DataFrame) -> DataFrame:
-    """One row per ``row_id``; rows with the same id are copies. On a stream, ids are kept for good."""
-    return rows.dropDuplicates(["row_id"])
+    """One row per ``row_id``; rows with the same id are copies.
+
+    A stream remembers just the ids, for good. A batch compares whole rows, which needs no sorting.
+    """
+    return rows.dropDuplicates(["row_id"]) if rows.isStreaming else rows.distinct()
 
 
 def split_by_problems(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from voltatlas.concurrency import run_together
 from voltatlas.domain import OFFICE_YEAR, SNAPSHOT_YEAR
 from voltatlas.functions.adoption import has_plausible_counts
-from voltatlas.models.features import office_years, with_features
+from voltatlas.models.features import feature_table
 from voltatlas.models.regressors import CANDIDATES, PREDICTION, RIDGE, Candidate, with_predictions
 from voltatlas.models.runs import Trial, record_run
 from voltatlas.models.share import ShareModel
 from voltatlas.operators.keyed import look_up
 from voltatlas.plans.forecast.stage import model_folder
 from voltatlas.plans.market.panel import read_shares
-from voltatlas.storage.scratch import materialize, new_folder
+from voltatlas.storage.scratch import new_folder
 
 BACKTEST_YEARS = tuple(range(SNAPSHOT_YEAR - 3, SNAPSHOT_YEAR))
 VALIDATION_YEAR = SNAPSHOT_YEAR - 1
@@ -82,4 +82,4 @@ def share_model_selection(
 
 def _read_rows_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = read_shares(spark, data_dir).where(has_plausible_counts() & (F.col("data_year") < SNAPSHOT_YEAR))
-    return rows, materialize(with_features(office_years(rows, before_year=SNAPSHOT_YEAR)))
+    return rows, feature_table(rows, SNAPSHOT_YEAR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from voltatlas.domain import FIRST_YEAR, OFFICE, REPORTING_YEARS, SNAPSHOT_YEAR
 from voltatlas.functions.adoption import has_plausible_counts, reaches, yearly_threshold_pct
 from voltatlas.models.curves import fit_logistic_curve
-from voltatlas.models.features import FEATURES, log_odds_of, office_years, with_features, with_vector
+from voltatlas.models.features import FEATURES, feature_table, log_odds_of, with_vector
 from voltatlas.models.regressors import with_neutral_examples
 from voltatlas.operators.keyed import look_up
 from voltatlas.plans.market.panel import latest_two_years, read_shares, years_side_by_side
@@ -27,7 +27,7 @@ def high_adoption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_shares(spark, data_dir).where(F.col("data_year").between(FIRST_YEAR, SNAPSHOT_YEAR))
     # The threshold rises over the years, so the model is told how far the nation was from each one.
     margin = F.col("national_level") - log_odds_of(yearly_threshold_pct())
-    features = materialize(with_features(office_years(rows, SNAPSHOT_YEAR)).withColumn("national_margin", margin))
+    features = feature_table(rows, SNAPSHOT_YEAR).withColumn("national_margin", margin)
 
     # An office's rows for a year share a weight of 1, so that repeated rows don't outvote other offices.
     labels = "stack(2, 1D, high_adoption_rows / rows, 0D, 1 - high_adoption_rows / rows) AS (label, weight)"
@@ -78,7 +78,7 @@ def adoption_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*OFFICE, F.array(*years).alias("years"))
         .where("size(filter(years, year -> year.ev_sales > 0 AND year.ev_sales < year.total_sales)) >= 2")
     )
-    evs, vehicles = (F.expr(f"transform(years, year -> coalesce(year.{name}, 0L))") for name in ("ev_sales", "total_sales"))
+    evs, vehicles = (F.transform(f"years.{name}", F.zeroifnull) for name in ("ev_sales", "total_sales"))
 
     def share_in(year: int) -> Column:
         share = f"100 / (1 + exp(-curve.intercept - curve.slope * {year - FIRST_YEAR}))"

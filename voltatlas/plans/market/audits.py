@@ -7,19 +7,19 @@ from voltatlas.domain import OFFICE, OFFICE_YEAR
 from voltatlas.functions.names import match_key, office_id
 from voltatlas.operators.keyed import with_group_figures
 from voltatlas.operators.sizing import reusable
-from voltatlas.sources.tables import class_columns, quoted, read_table, read_whole_table
+from voltatlas.plans.silver.classes import row_counts
+from voltatlas.sources.tables import read_table, read_whole_table
 
 
 def registration_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored rows whose class counts and total don't agree, each with its gravest problem."""
     registrations = read_whole_table(spark, data_dir, "registrations")
-    counts = [f"coalesce({quoted(name)}, 0L)" for name in class_columns(registrations)]
-    sums = registrations.selectExpr(
+    sums = registrations.withColumn("row_counts", row_counts(registrations)).selectExpr(
         *OFFICE_YEAR,
         "source_file",
         "total_sales",
-        f"{' + '.join(counts)} AS class_sum",
-        f"least(total_sales, {', '.join(counts)}) AS least_count",
+        "aggregate(row_counts, 0L, (total, count) -> total + coalesce(count, 0)) AS class_sum",
+        "least(total_sales, array_min(row_counts)) AS least_count",
         "coalesce(pure_ev, 0L) + coalesce(electric_bov, 0L) AS ev_count",
     )
     problem = """

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from voltatlas.functions.numbers import share_pct
 from voltatlas.plans.market.panel import read_shares
-from voltatlas.sources.tables import class_columns, quoted, read_whole_table
+from voltatlas.plans.silver.classes import class_totals
+from voltatlas.sources.tables import read_whole_table
 
 _STATE_YEAR = ("state", "data_year")
 # In the order of grouping_id() for a cube over state and year.
@@ -36,10 +37,7 @@ def state_year_ev_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the wide class columns into each state's yearly fuel mix, next to that of the year before."""
     registrations = read_whole_table(spark, data_dir, "registrations").where("data_year IS NOT NULL")
-    sums = [F.sum(quoted(name)).alias(name) for name in class_columns(registrations)]
-    # Adding up before unpivoting keeps the rows from being multiplied by the number of classes.
-    wide = registrations.groupBy(*_STATE_YEAR).agg(*sums)
-    classes = wide.unpivot(list(_STATE_YEAR), None, "class_name", "vehicles").where("vehicles IS NOT NULL")
+    classes = class_totals(registrations, _STATE_YEAR).drop("rows")
     all_classes = F.sum("vehicles").over(Window.partitionBy(*_STATE_YEAR))
     year_before = Window.partitionBy("state", "class_name").orderBy("data_year").rangeBetween(-1, -1)
     shares = classes.withColumn("share_pct", share_pct(F.col("vehicles"), all_classes))

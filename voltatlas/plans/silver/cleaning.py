@@ -85,7 +85,8 @@ def type_registration_cells(rows: DataFrame) -> DataFrame:
         return F.get("cells", position - 1)
 
     def class_count(text: Column) -> Column:
-        return F.zeroifnull(read_count(text))
+        # Most classes are rare, so most cells can skip the parser.
+        return F.when(text == "0", 0).otherwise(F.zeroifnull(read_count(text)))
 
     columns = {
         "sl_no": cell(1),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
 from voltatlas.domain import STATION_CITY
+from voltatlas.operators.sizing import gathered
 from voltatlas.plans.bronze.workbooks import open_workbooks
 from voltatlas.plans.silver import cleaning
-from voltatlas.plans.silver.classes import widen_classes
+from voltatlas.plans.silver.classes import WideLayout
 from voltatlas.plans.silver.ledger import FileLedger
 from voltatlas.plans.silver.tables import FAMILY_TABLES, SILVER_STATION_TOTALS
 from voltatlas.sources.landing import FAMILIES, REGISTRATIONS, STATIONS, Family, read_landing
@@ -28,12 +29,15 @@ class WorkbookBatch:
 
     def typed_rows(self, family: Family) -> DataFrame:
         """The silver rows of one family; registrations have a column for each vehicle class."""
-        rows = self.records.where(F.col("loaded") & (F.col("family") == family.name))
+        of_family = F.col("family") == family.name
+        rows = self.records.where(F.col("loaded") & of_family)
         if family == REGISTRATIONS:
-            typed = cleaning.type_registration_cells(cleaning.describe_sheets(rows))
-            return widen_classes(typed, cleaning.REGISTRATION_COLUMNS)
+            files = self.records.where(F.expr("row_no IS NULL AND reason IS NULL") & of_family)
+            layout = WideLayout.covering(cleaning.describe_sheets(files), cleaning.REGISTRATION_COLUMNS)
+            located = layout.locate(cleaning.describe_sheets(rows))
+            return gathered(layout.widen(cleaning.type_registration_cells(located)))
         cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(cleaning.STATION_SHEET_COLUMNS)]
-        return cleaning.type_station_columns(rows.selectExpr(*cells))
+        return gathered(cleaning.type_station_columns(rows.selectExpr(*cells)))
 
     def ledger_entries(self, run_no: int) -> DataFrame:
         """One row per file: whether it was loaded, with how many rows, or else why not."""

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression costs more than a small query itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates far more classes than the default cache of 100 holds, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 

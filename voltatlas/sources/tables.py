@@ -39,9 +39,6 @@ SCHEMAS = {
         observed_ev_share_pct double""",
 }
 
-# Every other column of ``registrations`` counts the vehicles of one class.
-REGISTRATION_FIELDS = ("sl_no", "district", "class_sum", "total_sales", "state", "source_file", "data_year")
-
 
 def parquet_path(data_dir: str, name: str) -> str:
     """Where ``data_dir`` keeps the table as plain Parquet: one file or a folder of them."""
@@ -65,16 +62,6 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return _read_dataset(spark, data_dir, name)
 
 
-def class_columns(registrations: DataFrame) -> list[str]:
-    """The names of the vehicle-class columns."""
-    return [name for name, kind in registrations.dtypes if kind == "int" and name not in REGISTRATION_FIELDS]
-
-
-def quoted(column: str) -> str:
-    """A column name that Spark takes literally, whatever dots, blanks or backticks it holds."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def _read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     try:
         return Dataset(spark, f"{data_dir}/{name}").read()
