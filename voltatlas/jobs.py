@@ -1,6 +1,6 @@
 """Every job in one place. Each takes a session and an input location, and returns a DataFrame."""
 
-from voltatlas.plans.bronze.inventory import bronze_landing_inventory, missing_state_years
+from voltatlas.plans.bronze.inventory import bronze_landing_inventory, landing_duplicate_files, missing_state_years
 from voltatlas.plans.bronze.workbooks import workbook_cells_extract, workbook_quarantine
 from voltatlas.plans.calibration.holdout import (
     approx_f1_cutoff,
@@ -10,16 +10,27 @@ from voltatlas.plans.calibration.holdout import (
     f1_cutoff_calibration,
     model_run_errors,
 )
-from voltatlas.plans.charging.matching import city_demand_allocation, district_best_match, station_match_audit
+from voltatlas.plans.charging.matching import (
+    city_demand_allocation,
+    district_best_match,
+    station_match_audit,
+    station_state_match_audit,
+)
 from voltatlas.plans.charging.sites import (
     approx_distinct_sites,
     nearest_site_distance,
+    station_position_outliers,
     station_site_clusters,
     station_sites,
 )
 from voltatlas.plans.charging.spellings import district_alias_groups, district_fuzzy_match
 from voltatlas.plans.charging.supply import charger_capacity_mix, operator_state_shares, station_district_totals
-from voltatlas.plans.dashboard.cards import charger_gap_ranking, dashboard_card_texts, dashboard_district_cards
+from voltatlas.plans.dashboard.cards import (
+    charger_gap_ranking,
+    dashboard_card_texts,
+    dashboard_charger_advice,
+    dashboard_district_cards,
+)
 from voltatlas.plans.dashboard.selection import (
     district_lookup,
     district_options,
@@ -64,6 +75,7 @@ JOBS = (
     workbook_cells_extract,
     workbook_quarantine,
     missing_state_years,
+    landing_duplicate_files,
     silver_registrations_load,
     silver_stations_load,
     silver_station_city_totals,
@@ -93,6 +105,7 @@ JOBS = (
     system_baseline,
     dashboard_card_texts,
     charger_gap_ranking,
+    dashboard_charger_advice,
     sheet_path_tags,
     sheet_header_audit,
     registration_rows_clean,
@@ -127,6 +140,8 @@ JOBS = (
     district_alias_groups,
     station_site_clusters,
     approx_distinct_sites,
+    station_state_match_audit,
+    station_position_outliers,
     f1_cutoff_calibration,
     cutoff_curve,
     calibrated_adoption_flags,

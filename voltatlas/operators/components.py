@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltatlas.operators.sizing import task_rows
+from voltatlas.operators.sizing import reusable, task_rows
 from voltatlas.storage.scratch import materialize
 
 # Sent along with the tasks, so that executors don't need this package installed.
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for parents in reversed(passes):
-        later = components.toDF("component", "_merged_into")
+        later = reusable(components).toDF("component", "_merged_into")
         components = parents.join(later, "component", "left").selectExpr(
             "node", "coalesce(_merged_into, component) AS component"
         )

@@ -38,7 +38,7 @@ def replace_by_key(store: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     """
     keys = list(keys)
     incoming = reusable(incoming)
-    incoming_keys = incoming.select(*keys)
+    incoming_keys = reusable(incoming.select(*keys).distinct())
     kept = store.join(incoming_keys, keys, "left_anti").withColumn("outcome", F.lit("kept"))
     stored_keys = store.select(*keys).join(incoming_keys, keys, "left_semi").distinct()
     updated = reusable(stored_keys).withColumn("outcome", F.lit("updated"))

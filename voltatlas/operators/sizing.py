@@ -40,7 +40,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: stored if large, recomputed if small."""
+    """``rows`` in a form that is cheap to read several times: stored if large, recomputed if small.
+
+    This also readies an aggregate for being joined back to large rows. Stored, it is broadcast if its
+    true size allows; if not, it is shuffled anew, without which Spark won't split a skewed join.
+    """
     return rows if is_small(rows) else materialize(rows)
 
 

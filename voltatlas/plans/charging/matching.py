@@ -64,6 +64,24 @@ def station_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_state_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the state spellings whose chargers reach no office in the gold snapshot, and what was meant.
+
+    ``suggested_state`` is the longest state of the offices that the spelling names once both are cleaned.
+    """
+    spellings = materialize(
+        read_table(spark, data_dir, "stations")
+        .groupBy("state")
+        .agg(F.count("*").alias("n_chargers"), F.sum("total_connector").alias("charging_points"))
+    )
+    states = materialize(read_current_offices(spark, data_dir).selectExpr("state AS office_state").distinct())
+    reached = containment_join(states, spellings, [("office_state", "state")], "inner")
+    lost = spellings.join(reached.select("state"), "state", "left_anti").withColumn("key", match_key("state"))
+    named = states.withColumn("office_key", match_key("office_state")).where("office_key != ''")
+    suggestion = F.expr("min_by(office_state, struct(-length(office_key), office_state)) AS suggested_state")
+    return containment_join(lost, named, [("key", "office_key")]).groupBy(*spellings.columns).agg(suggestion)
+
+
 def district_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each current office at most one station district, with names cleaned on both sides."""
     districts = totals_by_cleaned_district(read_table(spark, data_dir, "stations"))

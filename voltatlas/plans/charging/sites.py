@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltatlas.domain import POSITION
-from voltatlas.functions.geo import has_position
-from voltatlas.operators.keyed import with_group_figures
+from voltatlas.domain import POSITION, STATION_DISTRICT
+from voltatlas.functions.geo import great_circle_km, has_position
+from voltatlas.operators.keyed import greatest_per_key, look_up, with_group_figures
 from voltatlas.operators.nearest import nearest_distances
 from voltatlas.operators.proximity import cluster_sites
 from voltatlas.operators.sizing import reusable
@@ -62,6 +62,27 @@ def station_site_clusters(spark: SparkSession, data_dir: str, radius_m: float =
     )
 
 
+def station_position_outliers(spark: SparkSession, data_dir: str, beyond_km: float = 250.0) -> DataFrame:
+    """Find sites far from the rest of their district, and tell which only have their coordinates swapped.
+
+    A district lies in the one-degree square with the most of its sites; unlike a mean, that isn't moved
+    by the outliers themselves.
+    """
+    chargers = read_located_chargers(spark, data_dir).where("state != '' AND district_v1 != ''")
+    sites = reusable(chargers.groupBy(*STATION_DISTRICT, *POSITION).agg(F.count("*").alias("n_chargers")))
+    middle = {f"district_{name}": F.floor(name) + 0.5 for name in POSITION}
+    squares = sites.withColumns(middle).groupBy(*STATION_DISTRICT, *middle).count()
+    districts = greatest_per_key(squares, STATION_DISTRICT, ["count", *middle]).drop("count")
+
+    lat, lon, *district = map(F.col, (*POSITION, *middle))
+    findings = {
+        "distance_km": great_circle_km(lat, lon, *district),
+        "swapped": (F.abs(lon) <= 90) & (great_circle_km(lon, lat, *district) <= beyond_km),
+    }
+    placed = look_up(sites, reusable(districts), STATION_DISTRICT)
+    return placed.withColumns(findings).where(F.col("distance_km") > beyond_km)
+
+
 def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct sites per state and nationwide, shuffling only sketches."""
     states = reusable(

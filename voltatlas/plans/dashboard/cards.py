@@ -20,6 +20,13 @@ from voltatlas.plans.dashboard.predictions import (
 # The labels on a district's card.
 HIGH_ZONE, NORMAL_ZONE = "HIGH ADOPTION ZONE", "NORMAL GROWTH ZONE"
 NO_VERDICT, BELOW_AVERAGE, SUFFICIENT = "N/A", "Below State Average", "Sufficient"
+# What to tell a planner, by verdict and zone.
+ADVICE = {
+    (BELOW_AVERAGE, HIGH_ZONE): "needs more, high adoption",
+    (BELOW_AVERAGE, NORMAL_ZONE): "needs more, not high yet",
+    (SUFFICIENT, HIGH_ZONE): "sufficient, high adoption",
+    (SUFFICIENT, NORMAL_ZONE): "sufficient, not high yet",
+}
 
 # The margin keeps the rounding error of a mean from deciding a verdict.
 _IS_BELOW_AVERAGE = f"state_avg_ratio - {RATIO} > 1e-12"
@@ -45,6 +52,16 @@ def dashboard_district_cards(spark: SparkSession, data_dir: str, state: str | No
     )
 
 
+def dashboard_charger_advice(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Combine each district's charger verdict and adoption zone into the dashboard's recommendation."""
+    cases = [
+        F.when((F.col("verdict") == verdict) & (F.col("zone") == zone), advice)
+        for (verdict, zone), advice in ADVICE.items()
+    ]
+    cards = dashboard_district_cards(spark, data_dir, state)
+    return cards.select(*OFFICE, "zone", "verdict", F.coalesce(*cases, F.lit(NO_VERDICT)).alias("advice"))
+
+
 def dashboard_card_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format the names, the predicted share and the point counts of each scored row for display."""
     predictions = read_predictions(spark, data_dir)

@@ -87,7 +87,10 @@ def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
 
 
 def _empty_files(scan: DataFrame, root: str) -> DataFrame:
-    """Rows for the files of length 0, which Spark lists but leaves out of its scans."""
+    """Rows for the files of length 0, which Spark lists but leaves out of its scans.
+
+    Only paths are handled here, and no more of them than Spark's own listing already holds in memory.
+    """
     spark = scan.sparkSession
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed = listing.select(_relative_path(spark, F.col("uri"), root))
