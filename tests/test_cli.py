@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from tests.support import dying_before_commit
 from voltatlas.cli import main
 from voltatlas.jobs import JOBS
@@ -17,6 +19,12 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").selectExpr("max(rank_no)").first()[0] == 1
 
 
+def test_an_unknown_parameter_is_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "state_options", "anywhere", "colour=red"])
+    assert "'colour'" in capsys.readouterr().err
+
+
 def test_missing_input_gives_a_message_and_a_failure_status(spark, tmp_path, caplog):
     assert main(["run", "state_options", str(tmp_path)]) == 1
     assert "predictions table" in caplog.text

@@ -22,11 +22,17 @@ _JOBS_BY_NAME = {job.__name__: job for job in JOBS}
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status: 0, or 1 after a failed stage or for missing input."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "jobs":
         for name, job in _JOBS_BY_NAME.items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    if arguments.command == "run":
+        try:
+            inspect.signature(_JOBS_BY_NAME[arguments.job]).bind(None, arguments.location, **_parameters(arguments))
+        except TypeError as mismatch:
+            parser.error(f"{arguments.job}: {mismatch}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -47,17 +53,19 @@ def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    parameters = dict(arguments.parameters)
-    if arguments.poll_every:
-        parameters["pace"] = Pace(poll_every=arguments.poll_every)
-    result = _JOBS_BY_NAME[arguments.job](spark, arguments.location, **parameters)
+    result = _JOBS_BY_NAME[arguments.job](spark, arguments.location, **_parameters(arguments))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=40)
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _parameters(arguments: argparse.Namespace) -> dict[str, object]:
+    pace = {"pace": Pace(poll_every=arguments.poll_every)} if arguments.poll_every else {}
+    return dict(arguments.parameters) | pace
+
+
+def _name_and_value(text: str) -> tuple[str, object]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"'{text}' is not of the form name=value")
@@ -87,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     single = commands.add_parser("run", help="run one job and show or save its result")
     single.add_argument("job", choices=_JOBS_BY_NAME, metavar="job", help="one of those that 'jobs' lists")
     single.add_argument("location", help="the folder with the job's input")
-    single.add_argument("parameters", nargs="*", type=_parameter, metavar="name=value", help="job parameters")
+    single.add_argument("parameters", nargs="*", type=_name_and_value, metavar="name=value", help="job parameters")
     single.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     single.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     single.add_argument("--poll-every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")

@@ -21,7 +21,7 @@ def title_text(name: Column | str) -> Column:
 
 
 def percent_text(value: Column) -> Column:
-    """Two decimals and '%', halves to even; null unless the value is finite."""
+    """Two decimals and '%', halves to even, exact to 15 digits; null unless the value is finite."""
     return F.concat(F.call_function("format_number", finite(value), F.lit("0.00")), F.lit("%"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from voltatlas.operators.sizing import reusable
 
+OUTCOME = "outcome"
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, nulls least; any one of them if several tie."""
@@ -33,14 +35,14 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
 def replace_by_key(store: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``store`` with all rows of each key in ``incoming`` replaced by the incoming ones.
 
-    Columns are merged by name. ``outcome`` says whether a row was 'kept', 'updated' or 'inserted'.
+    Columns are merged by name. `OUTCOME` says whether a row was 'kept', 'updated' or 'inserted'.
     A stored key with a null part is never replaced.
     """
     keys = list(keys)
     incoming = reusable(incoming)
     incoming_keys = reusable(incoming.select(*keys).distinct())
-    kept = store.join(incoming_keys, keys, "left_anti").withColumn("outcome", F.lit("kept"))
+    kept = store.join(incoming_keys, keys, "left_anti").withColumn(OUTCOME, F.lit("kept"))
     stored_keys = store.select(*keys).join(incoming_keys, keys, "left_semi").distinct()
-    updated = reusable(stored_keys).withColumn("outcome", F.lit("updated"))
-    merged = incoming.join(updated, keys, "left").fillna({"outcome": "inserted"})
+    updated = reusable(stored_keys).withColumn(OUTCOME, F.lit("updated"))
+    merged = incoming.join(updated, keys, "left").fillna({OUTCOME: "inserted"})
     return kept.unionByName(merged, allowMissingColumns=True)

@@ -6,13 +6,16 @@ and then looks only at the cells within that radius, in a grid whose cells are a
 per cell can have a radius as wide as the cell, so the comparisons grow linearly with the sites.
 """
 
+from bisect import bisect
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltatlas.domain import POSITION
 from voltatlas.functions.geo import AXES, ROUNDING_KM, cartesian_km, great_circle_km, grid_steps
 from voltatlas.operators.ordered import Following, Previous, scan_in_order
-from voltatlas.operators.sizing import spread
+from voltatlas.operators.sizing import spread, task_rows
 from voltatlas.storage.scratch import materialize
 
 # Each grid's cells are this many times as wide as those of the next finer one.
@@ -24,26 +27,46 @@ _WORD_BITS = 26
 def nearest_distances(sites: DataFrame, within_km: float) -> DataFrame:
     """``lat``, ``lon`` and ``nearest_km`` of distinct positions; null if no other is within ``within_km``."""
     searches = materialize(_search_radii(sites, within_km))
-    # A few dozen at most: the sides are the powers of the grid ratio that the radii span.
-    sides = [side for (side,) in searches.select("_side").distinct().collect()]
     located = spread(searches, *POSITION).withColumns(cartesian_km())
+    quiet, busy = _grids_by_use(searches)
+    # Every site meets itself, which keeps those without a neighbour in the result.
+    pairs = F.broadcast(_probes(located, quiet)).join(_residents(located, quiet), "_cell")
+    if busy:
+        pairs = pairs.union(_probes(located, busy).join(_residents(located, busy).hint("merge"), "_cell"))
+    distance = great_circle_km(*map(F.col, ("lat", "lon", "_lat", "_lon")))
+    nearest = F.min(F.when(F.expr("lat != _lat OR lon != _lon"), distance))
+    return pairs.groupBy(*POSITION).agg(F.when(nearest <= within_km, nearest).alias("nearest_km"))
+
+
+def _grids_by_use(searches: DataFrame) -> tuple[list[float], list[float]]:
+    """The cell widths of the least used grids, which together have few enough searches to broadcast, and the rest.
+
+    There are a few dozen grids at most: one per power of the grid ratio that the radii span.
+    """
+    grids = sorted(searches.groupBy("_side").count().collect(), key=lambda grid: grid["count"])
+    quiet = bisect(list(accumulate(count for _, count in grids)), task_rows(searches.sparkSession) // 2)
+    sides = [side for side, _ in grids]
+    return sides[:quiet], sides[quiet:]
 
-    probes, radius, side = located, F.col("_radius"), F.col("_side")
+
+def _probes(located: DataFrame, sides: list[float]) -> DataFrame:
+    """The sites that search in one of the given grids, with each of the at most eight cells in their radius."""
+    radius, side = F.col("_radius"), F.col("_side")
+    probes = located.where(side.isin(sides))
     for axis in AXES:
         probes = probes.withColumn(axis, F.explode(grid_steps(F.col(axis) - radius, F.col(axis) + radius, side)))
-    probes = probes.select(*POSITION, F.xxhash64(side, *AXES).alias("_cell"))
-    residents = located.withColumn("_side", F.explode(F.lit(sides).cast("array<double>"))).select(
+    return probes.select(*POSITION, F.xxhash64(side, *AXES).alias("_cell"))
+
+
+def _residents(located: DataFrame, sides: list[float]) -> DataFrame:
+    """All sites, with their cell in each of the given grids."""
+    side = F.col("_side")
+    return located.withColumn("_side", F.explode(F.lit(sides).cast("array<double>"))).select(
         F.col("lat").alias("_lat"),
         F.col("lon").alias("_lon"),
         F.xxhash64(side, *[F.floor(F.col(axis) / side) for axis in AXES]).alias("_cell"),
     )
 
-    # Every site meets itself, which keeps those without a neighbour in the result.
-    pairs = probes.join(residents.hint("merge"), "_cell")
-    distance = great_circle_km(*map(F.col, ("lat", "lon", "_lat", "_lon")))
-    nearest = F.min(F.when(F.expr("lat != _lat OR lon != _lon"), distance))
-    return pairs.groupBy(*POSITION).agg(F.when(nearest <= within_km, nearest).alias("nearest_km"))
-
 
 def _search_radii(sites: DataFrame, within_km: float) -> DataFrame:
     """Add ``_radius``, within which the nearest site must lie, and ``_side``, the grid to search in."""

@@ -1 +1 @@
-"""Judging model runs by their held-out scores: regression errors and high-adoption cut-offs."""
+"""Assessing model runs by their held-out scores: regression errors and high-adoption cut-offs."""

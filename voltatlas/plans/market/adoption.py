@@ -37,7 +37,7 @@ def high_adoption_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of offices' EV shares per state and year, to judge the yearly thresholds."""
+    """Estimate the spread of offices' EV shares per state and year, to assess the yearly thresholds."""
     shares = read_shares(spark, data_dir).where("total_sales > 0").dropna(subset=["data_year", "ev_sales"])
     sketched = shares.groupBy("state", "data_year").agg(
         F.count("*").alias("row_count"),

@@ -5,54 +5,44 @@ import uuid
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When the file was last written."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents, unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location) and not system.mkdirs(location):
         raise OSError(f"Can't create the folder {path}")
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this application has written."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
-
-
-def remove_on_exit(spark: SparkSession, folder: str) -> None:
-    """Have a scratch folder that this application has just written removed when the application ends."""
-    system, location = _locate(spark, folder)
-    system.deleteOnExit(location)
-
-
 def numbered_entries(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers of the entries named ``<label>=<number>`` in a folder, ascending."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
@@ -61,7 +51,7 @@ def numbered_entries(spark: SparkSession, folder: str, label: str) -> list[int]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -72,8 +62,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. It is written under another name first, so it appears whole or not at all."""
     folder, _, name = path.rpartition("/")
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}.draft")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/_{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())

@@ -32,23 +32,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it shows the planner the true size
     of the rows. The table is removed when the application ends.
     """
-    folder, stored = _store(rows)
-    files.remove_on_exit(rows.sparkSession, folder)
+    folder = new_folder(rows.sparkSession, "step")
+    stored = _store(rows, folder)
+    system, location = files.locate(rows.sparkSession, folder)
+    system.deleteOnExit(location)
     return stored
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are no longer needed, and are removed, when the block ends."""
-    folder, stored = _store(rows)
+    folder = new_folder(rows.sparkSession, "step")
+    system, location = files.locate(rows.sparkSession, folder)
     try:
-        yield stored
+        yield _store(rows, folder)
     finally:
-        files.remove(rows.sparkSession, folder)
+        system.delete(location, True)
 
 
-def _store(rows: DataFrame) -> tuple[str, DataFrame]:
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return folder, spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
