@@ -16,7 +16,7 @@ from voltatlas.operators.containment import containment_join
 from voltatlas.operators.edit_distance import closest_names
 from voltatlas.operators.keyed import greatest_per_key, look_up, replace_by_key
 from voltatlas.operators.nearest import nearest_distances
-from voltatlas.operators.ordered import Following, Previous, Rank, SumBefore, scan_in_order
+from voltatlas.operators.ordered import Following, Previous, RowNumber, SumBefore, scan_in_order
 from voltatlas.operators.proximity import cluster_sites
 
 METRE = 1 / 111_195
@@ -63,11 +63,12 @@ def test_scan_in_order_equals_a_plain_window(spark, either_plan, keys):
     pick = random.Random(1)
     values = [(pick.choice(["hot", "hot", None, str(i % 90)]), i, pick.choice([None, None, i])) for i in range(600)]
     rows = frame(spark, "k string, i int, v int", [*values, *[("blank", -i, None) for i in range(1, 60)]])
-    scanned = scan_in_order(rows, keys, [F.desc("i")], n=Rank(), s=SumBefore("v"), p=Previous("v"), f=Following("v"))
+    figures = {"n": RowNumber(), "s": SumBefore("v"), "p": Previous("v"), "f": Following("v")}
+    scanned = scan_in_order(rows, keys, [F.desc("i")], **figures)
     window = Window.partitionBy(*keys).orderBy(F.desc("i"))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
-    columns = F.rank().over(window), F.sum("v").over(before), F.lag("v").over(window), F.lead("v").over(window)
-    assert_same_rows(scanned, rows.select("*", *columns))
+    neighbours = F.lag("v").over(window), F.lead("v").over(window)
+    assert_same_rows(scanned, rows.select("*", F.row_number().over(window), F.sum("v").over(before), *neighbours))
 
 
 def test_scan_in_order_among_a_part_of_the_group(spark, either_plan):
@@ -75,21 +76,25 @@ def test_scan_in_order_among_a_part_of_the_group(spark, either_plan):
     values = [(pick.choice(["hot", "hot", str(i % 50)]), pick.choice([*"aaaaaaab", None]), i) for i in range(600)]
     rows = frame(spark, "k string, part string, i int", values)
     among = ("part",)
-    figures = {"n": Rank(among=among), "p": Previous("i", among=among), "f": Following("i", among=among)}
+    figures = {"n": RowNumber(among=among), "p": Previous("i", among=among), "f": Following("i", among=among)}
     window = Window.partitionBy("k", "part").orderBy("i")
-    columns = F.rank().over(window), F.lag("i").over(window), F.lead("i").over(window)
+    columns = F.row_number().over(window), F.lag("i").over(window), F.lead("i").over(window)
     assert_same_rows(scan_in_order(rows, ["k"], ["i"], **figures), rows.select("*", *columns))
 
 
-def test_scan_in_order_gives_ties_one_rank(spark, either_plan):
-    values = [number % 7 for number in range(300)]
-    ranked = scan_in_order(frame(spark, "v int", zip(values)), [], ["v"], n=Rank())
-    assert_same_rows(ranked, [(value, 1 + sum(other < value for other in values)) for value in values])
+def test_scan_in_order_takes_copies_in_one_order_for_all_figures(spark, either_plan):
+    values = sorted(number % 3 for number in range(300))
+    figures = {"n": RowNumber(), "s": SumBefore("v"), "p": Previous("v"), "copy": RowNumber(among=("v",))}
+    scanned = scan_in_order(frame(spark, "v int", zip(values)), [], ["v"], **figures)
+    later = [(value, at + 1, sum(values[:at]), values[at - 1], at % 100 + 1) for at, value in enumerate(values)]
+    assert_same_rows(scanned, [(0, 1, None, None, 1), *later[1:]])
 
 
-def test_an_oversized_group_is_cut_into_small_blocks(spark, large_input_plans):
-    ranked = scan_in_order(spark.range(400).withColumn("k", F.lit("hot")), ["k"], ["id"], n=Rank())
-    stored = spark.read.schema("_block int, id bigint").parquet(*ranked.inputFiles())
+@pytest.mark.parametrize("value", ["id", "0L"], ids=["distinct rows", "copies"])
+def test_an_oversized_group_is_cut_into_small_blocks(spark, large_input_plans, value):
+    rows = spark.range(400).selectExpr("'hot' AS k", f"{value} AS v")
+    numbered = scan_in_order(rows, ["k"], ["v"], n=RowNumber())
+    stored = spark.read.schema("_block int, v bigint").parquet(*numbered.inputFiles())
     sizes = [size for _, size in stored.dropna().groupBy("_block").count().collect()]
     assert sum(sizes) == 400 and max(sizes) <= 20
 

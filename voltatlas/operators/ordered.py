@@ -1,4 +1,4 @@
-"""Ranks, running sums and neighbouring values over ordered groups of any size.
+"""Row numbers, running sums and neighbouring values over ordered groups of any size.
 
 Ordinary groups go through a plain window. A group too large for one task is cut into blocks of
 consecutive rows by range partitioning; the window then runs within each block, and a table with one row
@@ -43,11 +43,11 @@ class Figure(ABC):
 
 
 @dataclass(frozen=True)
-class Rank(Figure):
-    """1 plus the number of rows that sort strictly earlier. With ``among``, ties are ranked apart."""
+class RowNumber(Figure):
+    """1 plus the number of earlier rows."""
 
     def over(self, rows: WindowSpec) -> Column:
-        return F.rank().over(rows).cast("bigint")
+        return F.row_number().over(rows).cast("bigint")
 
     def carry(self, blocks: WindowSpec) -> Column:
         return F.sum(F.count("*")).over(_all_before(blocks))
@@ -107,7 +107,10 @@ class Following(Figure):
 
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Order, /, **figures: Figure) -> DataFrame:
-    """Add a column for each of ``figures``, computed per key in ``order``. No keys make one group."""
+    """Add a column for each of ``figures``, computed per key in ``order``.
+
+    Without keys, all rows are one group. Rows that tie come in any order, the same for all figures.
+    """
     if is_small(rows):
         return _scan_groups(rows, keys, order, figures).drop("_place")
     group = F.xxhash64(F.lit(0), *keys)
@@ -149,8 +152,10 @@ def _scan_groups(rows: DataFrame, keys: Sequence[str], order: Order, figures: Ma
 def _scan_blocks(
     rows: DataFrame, keys: Sequence[str], order: Order, figures: Mapping[str, Figure], blocks: int
 ) -> DataFrame:
-    # Rows that tie in the order land in the same block, so ranks stay right.
-    cut = rows.repartitionByRange(blocks, *keys, *order).withColumn("_block", F.spark_partition_id())
+    # The salt lets a cut fall between copies of a row. Stored, it is the same when a task is run again.
+    salted = materialize(rows.withColumn("_salt", F.monotonically_increasing_id()))
+    ranges = salted.repartitionByRange(blocks, *keys, *order, "_salt").drop("_salt")
+    cut = ranges.withColumn("_block", F.spark_partition_id())
     # Range bounds come from a sample. Storing the blocks makes all readers below see the same cuts.
     result = scanned = materialize(_scan_groups(cut, [*keys, "_block"], order, figures))
     for among in sorted({figure.among for figure in figures.values()}):

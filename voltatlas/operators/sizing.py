@@ -17,6 +17,9 @@ from voltatlas.storage.scratch import materialize
 SMALL_INPUT_SETTING = "spark.voltatlas.smallInputBytes"
 TASK_ROWS_SETTING = "spark.voltatlas.taskRows"
 
+# Less input than this isn't worth a task of its own.
+_LEAST_TASK_BYTES = 16 * 2**10
+
 
 def small_input_bytes(spark: SparkSession) -> int:
     """The size up to which input counts as small."""
@@ -49,10 +52,12 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` out by ``keys`` before costly work, if their files are too few to occupy every core."""
-    spark = rows.sparkSession
+    """Deal ``rows`` out by their unique ``keys`` before costly work, if their files would leave cores idle."""
+    spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if source_bytes(rows) <= cores * small_input_bytes(spark) else rows
+    if size > cores * small_input_bytes(spark):
+        return rows
+    return rows.repartition(min(cores, size // _LEAST_TASK_BYTES + 1), *keys)
 
 
 def gathered(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from voltatlas.functions.names import plain_name
 from voltatlas.functions.numbers import share_pct
-from voltatlas.operators.keyed import look_up
-from voltatlas.operators.ordered import Rank, scan_in_order
+from voltatlas.operators.keyed import look_up, with_group_figures
+from voltatlas.operators.ordered import SumBefore, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.gold.market import district_totals
 from voltatlas.plans.silver.loads import city_totals
@@ -29,12 +29,14 @@ def operator_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total_connector").alias("charging_points"),
         )
     )
-    states = operators.groupBy("state").agg(F.sum("charging_points").alias("state_points"))
-    ranked = scan_in_order(operators, ["state"], [F.desc("charging_points")], rank_no=Rank())
-    return look_up(ranked, reusable(states), ["state"]).select(
+    with_totals = with_group_figures(operators, ["state"], F.sum("charging_points").alias("state_points"))
+    # Operators of one size share a rank, so sizes are ranked and not operators.
+    sizes = operators.groupBy("state", "charging_points").count()
+    ranked = scan_in_order(sizes, ["state"], [F.desc("charging_points")], larger=SumBefore("count"))
+    return look_up(with_totals, reusable(ranked), ["state", "charging_points"]).select(
         *operators.columns,
         share_pct(F.col("charging_points"), F.col("state_points")).alias("share_pct"),
-        F.col("rank_no").cast("int"),
+        (F.zeroifnull("larger") + 1).cast("int").alias("rank_no"),
     )
 
 

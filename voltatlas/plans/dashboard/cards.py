@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltatlas.domain import OFFICE
 from voltatlas.functions.display import count_text, percent_text, title_text
 from voltatlas.operators.keyed import look_up
-from voltatlas.operators.ordered import Rank, scan_in_order
+from voltatlas.operators.ordered import RowNumber, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.dashboard.predictions import (
     POINTS,
@@ -88,8 +88,8 @@ def charger_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             f"ceil(round((state_avg_ratio - {RATIO}) * total_sales, 6)) AS points_needed",
         )
     )
-    by_need = [F.desc("points_needed"), *OFFICE]
-    return scan_in_order(reusable(gaps), [], by_need, national_rank=Rank(), state_rank=Rank(among=("state",)))
+    ranks = {"national_rank": RowNumber(), "state_rank": RowNumber(among=("state",))}
+    return scan_in_order(reusable(gaps), [], [F.desc("points_needed"), *OFFICE], **ranks)
 
 
 def _districts_with_state_figures(predictions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.domain import OFFICE
-from voltatlas.operators.ordered import Rank, scan_in_order
+from voltatlas.operators.ordered import RowNumber, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.dashboard.predictions import (
     POINTS,
@@ -54,5 +54,5 @@ def system_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(choices: DataFrame, keys: list[str], option: str) -> DataFrame:
-    ranked = scan_in_order(reusable(choices.distinct().dropna()), keys, [option], option_no=Rank())
+    ranked = scan_in_order(reusable(choices.distinct().dropna()), keys, [option], option_no=RowNumber())
     return ranked.withColumn("option_no", F.col("option_no").cast("int"))

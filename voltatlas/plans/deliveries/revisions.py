@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltatlas.concurrency import run_together
 from voltatlas.domain import OFFICE_YEAR, SNAPSHOT_YEAR
 from voltatlas.operators.keyed import greatest_per_key, replace_by_key
-from voltatlas.operators.ordered import Following, Previous, Rank, scan_in_order
+from voltatlas.operators.ordered import Following, Previous, RowNumber, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.deliveries.registrations import (
     DELIVERY_ORDER,
@@ -89,7 +89,7 @@ def registration_revision_history(spark: SparkSession, data_dir: str) -> DataFra
     compared = scan_in_order(exports, OFFICE_YEAR, ["exported_at"], earlier=Previous("figures"))
     changes = reusable(compared.where("figures IS DISTINCT FROM earlier"))
     versions = scan_in_order(
-        changes, OFFICE_YEAR, ["exported_at"], version_no=Rank(), valid_to=Following("exported_at")
+        changes, OFFICE_YEAR, ["exported_at"], version_no=RowNumber(), valid_to=Following("exported_at")
     )
     return versions.selectExpr(
         *OFFICE_YEAR, "CAST(version_no AS INT)", "figures.*", "exported_at AS valid_from", "valid_to"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
+from voltatlas.operators.copies import drop_copies
 from voltatlas.operators.keyed import replace_by_key, with_group_figures
-from voltatlas.operators.sizing import reusable, spread
+from voltatlas.operators.sizing import reusable
 from voltatlas.plans.silver.cleaning import STATION_COLUMNS, station_values, type_station_columns
 from voltatlas.plans.silver.tables import SILVER_STATIONS
 from voltatlas.sources.tables import read_table, read_whole_table
@@ -25,17 +26,9 @@ _SITE = ("operators", "lat", "lon")
 _HAS_SITE = "operators IS NOT NULL AND lat != 0 AND lon != 0"
 
 
-def read_station_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered station rows as they came, re-sent ones included."""
-    return spread(read_table(spark, data_dir, "station_rows"), "row_id")
-
-
 def without_resent_rows(rows: DataFrame) -> DataFrame:
-    """One row per ``row_id``; rows with the same id are copies.
-
-    A stream remembers just the ids, for good. A batch compares whole rows, which needs no sorting.
-    """
-    return rows.dropDuplicates(["row_id"]) if rows.isStreaming else rows.distinct()
+    """One row per ``row_id`` of a table or a stream; a row that is sent again is sent unchanged."""
+    return drop_copies(rows, "row_id")
 
 
 def split_by_problems(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +50,12 @@ def intake_datasets(spark: SparkSession, output_dir: str) -> tuple[Dataset, Data
 
 def station_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and normalise delivered station rows, dropping those that were sent twice."""
-    return without_resent_rows(type_station_columns(read_station_rows(spark, data_dir), "row_id"))
+    return without_resent_rows(type_station_columns(read_table(spark, data_dir, "station_rows"), "row_id"))
 
 
 def station_rows_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route each delivered station row to the accepted or the quarantine table, and name every problem."""
-    rows = reusable(without_resent_rows(read_station_rows(spark, data_dir)))
+    rows = reusable(without_resent_rows(read_table(spark, data_dir, "station_rows")))
     passing, failing = split_by_problems(rows)
     accepted, quarantine = intake_datasets(spark, output_dir or new_folder(spark, "deliveries"))
     _, quarantined = run_together(spark, lambda: accepted.replace(passing), lambda: quarantine.replace(failing))
@@ -78,7 +71,7 @@ def station_site_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     store_dir = store_dir or new_folder(spark, "store")
     store = SILVER_STATIONS.dataset(spark, store_dir)
     stored = store.read() if store.exists() else read_whole_table(spark, data_dir, "stations")
-    rows = read_station_rows(spark, data_dir)
+    rows = read_table(spark, data_dir, "station_rows")
     delivered = reusable(without_resent_rows(type_station_columns(rows, "row_id", "source_file", "exported_at")))
 
     def merge() -> DataFrame:

@@ -11,18 +11,19 @@ from voltatlas.storage.datasets import VERSION, Dataset
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """Each batch stores only the rows that it changed, and readers take the newest row of each key.
+    """Each batch stores only its own rows, and readers take each key's greatest by ``newest_by``.
 
-    So a batch costs what it changes and not what the table holds. After ``compact_after`` batches the
-    table is rewritten once, which keeps reading cheap.
+    By default that is the row written last. A batch costs what it brings and not what the table holds.
+    After ``compact_after`` batches the table is rewritten once, which keeps reading cheap.
     """
 
     dataset: Dataset
     keys: Sequence[str]
+    newest_by: Sequence[str] = (VERSION,)
     compact_after: int = 20
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Store the new rows of the keys that changed. Replaying a batch changes nothing."""
+        """Store one row for each key that a batch has news of. Replaying a batch changes nothing."""
         self.dataset.append(changed, batch)
         if len(self.dataset.folders()) > self.compact_after:
             self.dataset.replace(self.read())
@@ -31,5 +32,5 @@ class CurrentTable:
         """The current row of every key."""
         rows = self.dataset.read(with_version=True)
         if len(self.dataset.folders()) > 1:
-            rows = greatest_per_key(rows, self.keys, [VERSION])
+            rows = greatest_per_key(rows, self.keys, self.newest_by)
         return rows.drop(VERSION)

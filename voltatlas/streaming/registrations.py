@@ -38,13 +38,19 @@ def stream_registration_latest(
 ) -> DataFrame:
     """Keep the newest figures per office and year current while revised and late rows stream in.
 
-    Export time decides, so an older sheet that arrives later overwrites nothing.
+    Export time decides, so an older sheet that arrives later overwrites nothing. A sheet must be in
+    ``registration_sheets`` before its rows arrive.
     """
     output_dir = output_dir or new_folder(spark, "stream")
-    rows = stream_table(spark, data_dir, "registration_rows", pace)
-    typed = type_registration_cells(sheet_lines(rows, read_usable_sheets(spark, data_dir)))
-    keyed = typed.where(HAS_WHOLE_KEY).select(*OFFICE_YEAR, *FIGURES, *DELIVERY_ORDER)
-    newest = greatest_per_key(keyed, OFFICE_YEAR, DELIVERY_ORDER)
-    table = CurrentTable(Dataset(spark, f"{output_dir}/latest_registrations"), OFFICE_YEAR)
-    run_stream(newest, table.upsert, f"{output_dir}/checkpoints/latest_registrations", pace)
+    table = CurrentTable(Dataset(spark, f"{output_dir}/latest_registrations"), OFFICE_YEAR, DELIVERY_ORDER)
+
+    # The table is all the state there is. Joined as a batch, a very long sheet is split over tasks, and
+    # sheets that arrived after the stream began are seen too.
+    def upsert(rows: DataFrame, number: int) -> None:
+        typed = type_registration_cells(sheet_lines(rows, read_usable_sheets(rows.sparkSession, data_dir)))
+        keyed = typed.where(HAS_WHOLE_KEY).select(*OFFICE_YEAR, *FIGURES, *DELIVERY_ORDER)
+        table.upsert(greatest_per_key(keyed, OFFICE_YEAR, DELIVERY_ORDER), number)
+
+    feed = stream_table(spark, data_dir, "registration_rows", pace)
+    run_stream(feed, upsert, f"{output_dir}/checkpoints/latest_registrations", pace)
     return table.read().select(*OFFICE_YEAR, *FIGURES, "sheet_id", "exported_at")
