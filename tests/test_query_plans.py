@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import session_settings
+from voltatlas.operators.containment import containment_join
+from voltatlas.operators.keyed import replace_by_key, with_group_figures
 from voltatlas.operators.sizing import SMALL_INPUT_SETTING, is_small, lookup_side
 from voltatlas.plans.charging.matching import district_best_match, station_match_audit
 from voltatlas.plans.charging.sites import nearest_site_distance
@@ -16,6 +19,7 @@ from voltatlas.plans.gold.market import market_features
 from voltatlas.plans.market.growth import top_growth_districts
 from voltatlas.plans.silver.stage import silver_tables_publish
 from voltatlas.sources.tables import read_table
+from voltatlas.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -60,6 +64,27 @@ def test_a_report_on_silver_prunes_years_and_limits_before_shuffling(spark, tiny
     assert "row_number(), 5, Partial" in plan
 
 
+SKEWED_JOINS = {
+    "group figures": lambda rows: with_group_figures(rows, ["name"], F.max("id").alias("last_id")),
+    "merge": lambda rows: replace_by_key(rows, rows.where("id % 7 = 1 AND name != 'hot'"), ["name"]),
+    "containment": lambda rows: containment_join(rows, rows.select("name").distinct().toDF("part"), [("name", "part")]),
+}
+
+
+@pytest.mark.parametrize("join", SKEWED_JOINS)
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, large_input_plans, plan_of, join):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 'hot', hex(id % 200 + 16)) AS name")
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, small_partitions):
+        joined = SKEWED_JOINS[join](materialize(rows))
+        joined.toArrow()
+        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_only_a_side_of_checked_size_is_broadcast(spark, tiny_dir, plan_of):
     stations = read_table(spark, tiny_dir, "stations")
     offices = read_table(spark, tiny_dir, "registrations")

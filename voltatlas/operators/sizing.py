@@ -55,9 +55,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out by their unique ``keys`` before costly work, if their files would leave cores idle."""
     spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    if size > cores * small_input_bytes(spark):
-        return rows
-    return rows.repartition(min(cores, size // _LEAST_TASK_BYTES + 1), *keys)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size <= cores * small_input_bytes(spark) else rows
 
 
 def gathered(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     # One district can hold a large part of a table: always split such join partitions.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress well, so the default of 256 MB would stand for tens of millions of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Unlike the default INT96, this encoding has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression costs more than a small query itself.
