@@ -94,6 +94,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == str(*tmp_path.iterdir())
+
+
 def test_run_together_waits_for_all_and_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
