@@ -85,12 +85,16 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
+    return pa.record_batch({"node": nodes, "group": nodes.take(least_connected(a, b, len(nodes)))})
 
-    root = np.arange(len(nodes))
+
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of the numbers below ``nodes``, the least that the edges ``a``-``b`` lead to."""
+    root = np.arange(nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    return pa.record_batch({"node": nodes, "group": nodes.take(root)})
+    return root

@@ -3,15 +3,19 @@
 Two session settings tune them:
 
 ``spark.voltatlas.smallInputBytes``
-    Input whose files are no larger than this in total can't overwhelm a task however it is skewed, so
-    the extra jobs that guard against skew are left out.
+    The total size of files that is light work for one task.
 ``spark.voltatlas.taskRows``
     The number of rows of one group that a single task may be given.
+
+Input within both limits can't overwhelm a task however it is skewed, so the extra jobs that guard against
+skew are left out. Size alone wouldn't do: millions of equal rows compress to a few kilobytes.
 """
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltatlas.storage import files
 from voltatlas.storage.scratch import materialize
 
 SMALL_INPUT_SETTING = "spark.voltatlas.smallInputBytes"
@@ -19,6 +23,8 @@ TASK_ROWS_SETTING = "spark.voltatlas.taskRows"
 
 # Less input than this isn't worth a task of its own.
 _LEAST_TASK_BYTES = 16 * 2**10
+# Input of more files counts as large, rather than have their footers read one by one.
+_MOST_FOOTERS = 64
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -33,13 +39,20 @@ def task_rows(spark: SparkSession) -> int:
 
 def source_bytes(rows: DataFrame) -> int:
     """The total size of the files that ``rows`` are computed from; huge for a source of unknown size."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the input of ``rows`` would be light work for one task."""
-    return source_bytes(rows) <= small_input_bytes(rows.sparkSession)
+    """Whether all the input of ``rows`` would be light work for one task, by its size and its number of rows."""
+    spark = rows.sparkSession
+    if source_bytes(rows) > small_input_bytes(spark):
+        return False
+    tables = [source.relation() for source in _sources(rows) if source.nodeName() == "LogicalRelation"]
+    listings = [table.inputFiles() for table in tables if table.toString() == "parquet"]
+    if any(len(listing) > _MOST_FOOTERS for listing in listings):
+        return False
+    paths = {path for listing in listings for path in listing}
+    return sum(files.parquet_rows(spark, path) for path in paths) <= task_rows(spark)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -67,7 +80,12 @@ def gathered(rows: DataFrame) -> DataFrame:
 def lookup_side(stored: DataFrame) -> DataFrame:
     """Fix the strategy for joining a stored table to exploded rows, whose size the planner underrates.
 
-    The table is broadcast if its files are small, and joined by sorting otherwise. Either way the
+    The table is broadcast if it `is_small`, and joined by sorting otherwise. Either way the
     exploded side is never broadcast.
     """
     return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
+
+
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]

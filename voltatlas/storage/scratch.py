@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,13 @@ from voltatlas.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may go without one."""
+    """The cluster's checkpoint folder. Only a single-machine session may go without, and gets a temporary one."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="voltatlas-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,6 +50,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="voltatlas-")
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
