@@ -6,17 +6,22 @@ signatures finds every close pair, and ``levenshtein`` on the whole names decide
 * A short name's signatures are what is left of it after up to ``k`` deletions (Bocek et al., "Fast
   similarity search in large dictionaries", 2007).
 * A long name would have too many of those. It is cut into ``k + 1`` segments instead, of which ``k``
-  edits leave one intact, moved by at most ``k`` places (Li et al., "Pass-Join", 2011).
+  edits leave one intact, moved by at most ``k`` places (Li et al., "Pass-Join", 2011). Names
+  that crowd one segment are searched again among themselves, by what is left of them without it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltatlas.operators.sizing import spread
+from voltatlas.operators.sizing import lookup_side, spread
+from voltatlas.storage.scratch import materialize
 
-_LONGEST_SHORT_NAME = 48
+_LONGEST_SHORT_NAME = 16
+# A name is compared with all that share a segment with it if they are no more than this.
+_MOST_NAMES_PER_SEGMENT = 8
 
 
 def closest_names(
@@ -27,20 +32,7 @@ def closest_names(
     Both sides have the ``scope`` columns and ``name``, without repeats. The result adds ``closest`` and
     ``edit_distance``, in code points; of equally close names it takes the least.
     """
-    scope = list(scope)
-    names, dictionary = spread(names, *scope, "name"), spread(dictionary, *scope, "name")
-    length = F.length("name")
-    probes = _deletions(names.where(length <= _LONGEST_SHORT_NAME + max_edits), max_edits).unionByName(
-        _segments(names.where(length > _LONGEST_SHORT_NAME - max_edits), max_edits, leeway=max_edits)
-    )
-    entries = _deletions(dictionary.where(length <= _LONGEST_SHORT_NAME), max_edits).unionByName(
-        _segments(dictionary.where(length > _LONGEST_SHORT_NAME), max_edits, leeway=0)
-    )
-    # Names that differ only in the deleted places are reached by the same edits, so only the least can
-    # win. That bounds the entries per signature by the name's length, however crowded the dictionary.
-    bucket = ["_signature", *scope]
-    entries = entries.repartition(*bucket).groupBy(*bucket, "_origin").agg(F.min("name").alias("closest"))
-    pairs = probes.drop("_origin").join(entries.hint("merge"), bucket)
+    pairs = candidate_pairs(names, dictionary, scope, max_edits)
     close = pairs.withColumn("edit_distance", F.levenshtein("name", "closest", max_edits))
     return (
         close.where("edit_distance >= 0")
@@ -50,32 +42,70 @@ def closest_names(
     )
 
 
+def candidate_pairs(names: DataFrame, dictionary: DataFrame, scope: Sequence[str], max_edits: int) -> DataFrame:
+    """Distinct pairs of a ``name`` and a dictionary name ``closest``, among them each name's true closest.
+
+    Along the way, ``_rest`` is what is left to match of a name, ``_length`` the length of the dictionary
+    names' rests that it is matched with, and ``_bucket`` a hash of all that they have in common so far.
+    """
+    bucket = f"xxhash64({', '.join([*scope, '_length'])}) AS _bucket"
+    lengths = f"explode(sequence(length(name) - {max_edits}, length(name) + {max_edits})) AS _length"
+    probes = spread(names, *scope, "name").selectExpr("*", lengths).selectExpr("*", "name AS _rest", bucket)
+    entries = spread(dictionary, *scope, "name").selectExpr("*", "length(name) AS _length", "name AS _rest", bucket)
+    is_short, signature = F.col("_length") <= max(_LONGEST_SHORT_NAME, (max_edits + 1) ** 2), ["_bucket", *scope]
+
+    short_probes, short_entries, found = [], [], []
+    while True:
+        short_probes.append(probes.where(is_short))
+        short_entries.append(entries.where(is_short))
+        probes, entries = _segments(probes.where(~is_short), max_edits), _segments(entries.where(~is_short), max_edits)
+        entries = entries.where("_shift = 0")
+        crowded = materialize(entries.groupBy("_bucket").count().where(f"count > {_MOST_NAMES_PER_SEGMENT}"))
+        few = entries.join(lookup_side(crowded), "_bucket", "left_anti").selectExpr(*signature, "name AS closest")
+        found.append(probes.join(few.hint("merge"), signature))
+        if crowded.isEmpty():
+            break
+        going_on = (side.join(lookup_side(crowded), "_bucket", "left_semi") for side in (probes, entries))
+        probes, entries = (materialize(side.drop("_shift")) for side in going_on)
+
+    probes, entries = (reduce(DataFrame.unionByName, side) for side in (short_probes, short_entries))
+    # Names that differ only in the deleted places are reached by the same edits, so only the least can
+    # win. That bounds the entries per signature by the name's length, however crowded the dictionary.
+    variants = _deletions(entries, max_edits).repartition(*signature).groupBy(*signature, "_origin")
+    least = variants.agg(F.min("name").alias("closest"))
+    found.append(_deletions(probes, max_edits).join(least.hint("merge"), signature))
+    return reduce(DataFrame.union, (pairs.select(*scope, "name", "closest") for pairs in found)).distinct()
+
+
 def _deletions(names: DataFrame, max_edits: int) -> DataFrame:
-    """One row per way to delete up to ``max_edits`` characters; ``_origin`` tells the places."""
-    rows = names.selectExpr("*", "name AS _rest", "1 AS _from", "0L AS _origin")
+    """One row per way to delete up to ``max_edits`` characters of the rest; ``_origin`` tells the places."""
+    rows = names.selectExpr("*", "1 AS _from", "0L AS _origin")
+    carried = "* EXCEPT (_rest, _from, _origin, _at)"
     for _ in range(max_edits):
         # Places ascend, so that no way is listed twice. The place after the end deletes nothing.
         rows = rows.selectExpr("*", "explode(sequence(_from, length(_rest) + 1)) AS _at").selectExpr(
-            *names.columns,
-            "overlay(_rest, '', _at, 1) AS _rest",
-            "_at AS _from",
-            "_origin * 64 + _at AS _origin",
+            carried, "overlay(_rest, '', _at, 1) AS _rest", "_at AS _from", "_origin * 64 + _at AS _origin"
         )
-    return rows.selectExpr(*names.columns, "xxhash64(_rest) AS _signature", "_origin")
+    reachable = rows.where(f"length(_rest) BETWEEN _length - {max_edits} AND _length")
+    return reachable.withColumn("_bucket", F.xxhash64("_bucket", "_rest"))
+
 
+def _segments(names: DataFrame, max_edits: int) -> DataFrame:
+    """One row per segment that may be intact, with that segment moved from the rest into the bucket.
 
-def _segments(names: DataFrame, max_edits: int, leeway: int) -> DataFrame:
-    """One row per segment that a name up to ``leeway`` edits away could have in common with this one."""
+    Some segment has at most as many edits on each side as it has segments there, which limits its shift.
+    """
     parts = max_edits + 1
-    start = f"_length * _part DIV {parts}"
-    size = f"_length * (_part + 1) DIV {parts} - {start}"
+    start = f"int(_length * _part DIV {parts})"
     return (
-        names.selectExpr("*", f"explode(sequence(length(name) - {leeway}, length(name) + {leeway})) AS _length")
-        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS _part")
-        .selectExpr("*", f"explode(sequence(-{leeway}, {leeway})) AS _shift")
+        names.selectExpr("*", f"explode(sequence(0, {max_edits})) AS _part")
+        .selectExpr("*", "explode(sequence(-_part, _part)) AS _shift")
+        .where(f"abs(length(_rest) - _length - _shift) <= {max_edits} - _part")
+        .selectExpr("*", f"{start} + _shift AS _start", f"int(_length * (_part + 1) DIV {parts}) - {start} AS _size")
         .selectExpr(
-            *names.columns,
-            f"xxhash64(_length, _part, substr(name, {start} + _shift + 1, {size})) AS _signature",
-            "xxhash64(name) AS _origin",
+            "* EXCEPT (_length, _rest, _bucket, _part, _start, _size)",
+            "xxhash64(_bucket, _part, substr(_rest, _start + 1, _size)) AS _bucket",
+            "overlay(_rest, '', _start + 1, _size) AS _rest",
+            "_length - _size AS _length",
         )
     )
