@@ -1,4 +1,4 @@
-"""Row numbers, running sums and neighbouring values over ordered groups of any size.
+"""Row numbers, running sums, totals and neighbouring values over ordered groups of any size.
 
 Ordinary groups go through a plain window. A group too large for one task is cut into blocks of
 consecutive rows by range partitioning; the window then runs within each block, and a table with one row
@@ -72,6 +72,22 @@ class SumBefore(Figure):
         return F.coalesce(value + carry, value, carry)
 
 
+@dataclass(frozen=True)
+class Total(Figure):
+    """The sum of a column over all rows, the later ones too."""
+
+    column: str
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.column).over(_all_of(rows))
+
+    def carry(self, blocks: WindowSpec) -> Column:
+        return F.sum(F.sum(self.column)).over(_all_of(blocks))
+
+    def corrected(self, value: Column, carry: Column) -> Column:
+        return carry
+
+
 @dataclass(frozen=True)
 class Previous(Figure):
     """The value of a column in the row before."""
@@ -173,5 +189,9 @@ def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _all_of(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _unless_at_edge(value: Column, carry: Column) -> Column:
     return F.when(F.col("_place") == carry["edge"], carry["value"]).otherwise(value)

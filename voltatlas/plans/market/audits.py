@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltatlas.domain import OFFICE, OFFICE_YEAR
 from voltatlas.functions.names import match_key, office_id
-from voltatlas.operators.keyed import with_group_figures
+from voltatlas.operators.ordered import Total, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.silver.classes import row_counts
 from voltatlas.sources.tables import read_table, read_whole_table
@@ -57,5 +57,6 @@ def registration_panel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lookup from office names to match keys, and show which names collapse into one key."""
     offices = read_table(spark, data_dir, "registrations").select(*OFFICE).distinct()
-    keyed = offices.withColumns({"district_key": match_key("district"), "unique_district": office_id(*OFFICE)})
-    return with_group_figures(reusable(keyed), ["state", "district_key"], F.count("*").alias("names_with_key"))
+    keyed = reusable(offices.select("*", match_key("district").alias("district_key"), F.lit(1).alias("names")))
+    counted = scan_in_order(keyed, ["state", "district_key"], ["district"], names_with_key=Total("names"))
+    return counted.select(*OFFICE, "district_key", office_id(*OFFICE).alias("unique_district"), "names_with_key")
