@@ -59,6 +59,7 @@ def test_text_function(spark, function):
 
 def test_percent_text_rounds_the_exact_value_to_even(spark):
     values = [number / 1000 for number in range(-2005, 20005, 10)] + [0.125, 0.375, -0.001, 1234567.891]
+    values += [-0.0, 0.999, 70368744177664.09375, 2.0**50 + 0.25, 2.0**62 - 512, 2.0**62, -(2.0**63), 1e23, 1.7e308]
     assert applied(spark, display.percent_text, "double", values) == [f"{value:.2f}%" for value in values]
     assert applied(spark, display.percent_text, "double", [None, math.nan, -math.inf]) == [None] * 3
 

@@ -7,6 +7,8 @@ from voltatlas.functions.numbers import finite
 
 _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
 _RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
+# The largest double has 309 digits: 18 groups of 18, each of which a bigint can hold twice over.
+_GROUPS = _GROUP_DIGITS = 18
 
 
 def title_text(name: Column | str) -> Column:
@@ -21,10 +23,31 @@ def title_text(name: Column | str) -> Column:
 
 
 def percent_text(value: Column) -> Column:
-    """Two decimals and '%', halves to even, exact to 15 digits; null unless the value is finite."""
-    return F.concat(F.call_function("format_number", finite(value), F.lit("0.00")), F.lit("%"))
+    """The exact value of a double with two decimals, halves to even, and '%'; null unless it is finite."""
+    # Java formats only the shortest digits that identify a double. For its fraction alone, those suffice.
+    size = F.abs(finite(value))
+    cents = F.call_function("format_number", size % 1, F.lit("0.00"))
+    whole = F.when(size < 2.0**62, (F.floor(size) + F.substring(cents, 1, 1).cast("int")).cast("string"))
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    return F.concat(sign, whole.when(size >= 2.0**62, _all_digits(size)), F.substring(cents, 2, 3), F.lit("%"))
 
 
 def count_text(value: Column | str) -> Column:
     """A whole number with commas between groups of three digits."""
     return F.format_number(value, 0)
+
+
+def _all_digits(huge: Column) -> Column:
+    """A double beyond bigint, written out by doubling its leading bits as often as its exponent says."""
+    limit = 10**_GROUP_DIGITS
+    doublings = F.floor(F.log2(huge)) - 56
+    leading = (huge / F.pow(2, doublings)).cast("bigint")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        return F.transform(
+            groups, lambda group, at: 2 * group % limit + F.when(2 * F.get(groups, at + 1) >= limit, 1).otherwise(0)
+        )
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _GROUPS - 1), leading)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    return F.ltrim(F.array_join(F.transform(groups, lambda group: F.lpad(group, _GROUP_DIGITS, "0")), ""), F.lit("0"))

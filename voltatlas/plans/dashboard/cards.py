@@ -1,6 +1,6 @@
 """The dashboard's verdicts on each district's chargers, and the texts of its cards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.domain import OFFICE
@@ -16,6 +16,7 @@ from voltatlas.plans.dashboard.predictions import (
     read_predictions,
     state_figures,
 )
+from voltatlas.plans.dashboard.selection import DEFAULT_DISTRICT, DEFAULT_STATE
 
 # The labels on a district's card.
 HIGH_ZONE, NORMAL_ZONE = "HIGH ADOPTION ZONE", "NORMAL GROWTH ZONE"
@@ -27,20 +28,30 @@ ADVICE = {
     (SUFFICIENT, HIGH_ZONE): "sufficient, high adoption",
     (SUFFICIENT, NORMAL_ZONE): "sufficient, not high yet",
 }
+# The same as the sentences on a district's page.
+PAGE_ADVICE = {
+    (BELOW_AVERAGE, HIGH_ZONE): "Needs More Chargers and shows high adoption",
+    (BELOW_AVERAGE, NORMAL_ZONE): "This district definitely needs more chargers but its not a high adoption zone yet",
+    (SUFFICIENT, HIGH_ZONE): "Has sufficient chargers and also has high adoption rate",
+    (SUFFICIENT, NORMAL_ZONE): "Has sufficient chargers but is not a high adoption zone yet",
+}
+NO_PAGE_ADVICE = "Insufficient data to evaluate charger requirement"
 
 # The margin keeps the rounding error of a mean from deciding a verdict.
 _IS_BELOW_AVERAGE = f"state_avg_ratio - {RATIO} > 1e-12"
 
 
-def dashboard_district_cards(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Compute adoption zone, state indicators and charger verdict for every district, or for one state's."""
+def dashboard_district_cards(
+    spark: SparkSession, data_dir: str, state: str | None = None, district: str | None = None
+) -> DataFrame:
+    """Compute adoption zone, state indicators and charger verdict for every district, or for those selected."""
     zone = F.when(F.col("predicted_high_adoption") == 1, HIGH_ZONE).otherwise(NORMAL_ZONE)
     verdict = (
         F.when(F.expr(f"{RATIO} IS NULL OR ({RATIO} = 0 AND state_avg_ratio = 0)"), NO_VERDICT)
         .when(F.expr(_IS_BELOW_AVERAGE), BELOW_AVERAGE)
         .otherwise(SUFFICIENT)
     )
-    return _districts_with_state_figures(read_predictions(spark, data_dir, state=state)).select(
+    return _districts_with_state_figures(spark, data_dir, state, district).select(
         *OFFICE,
         PREDICTION,
         POINTS,
@@ -54,31 +65,44 @@ def dashboard_district_cards(spark: SparkSession, data_dir: str, state: str | No
 
 def dashboard_charger_advice(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Combine each district's charger verdict and adoption zone into the dashboard's recommendation."""
-    cases = [
-        F.when((F.col("verdict") == verdict) & (F.col("zone") == zone), advice)
-        for (verdict, zone), advice in ADVICE.items()
-    ]
     cards = dashboard_district_cards(spark, data_dir, state)
-    return cards.select(*OFFICE, "zone", "verdict", F.coalesce(*cases, F.lit(NO_VERDICT)).alias("advice"))
+    return cards.select(*OFFICE, "zone", "verdict", _advice(ADVICE, NO_VERDICT))
+
 
+def dashboard_card_texts(
+    spark: SparkSession, data_dir: str, state: str | None = None, district: str | None = None
+) -> DataFrame:
+    """Format the names, the predicted share and the point counts of each scored row, or of those selected."""
+    selected = read_predictions(spark, data_dir, state=state, district=district)
+    states = reusable(state_figures(read_predictions(spark, data_dir, state=state)))
+    texts = _texts()
+    return look_up(selected, states, ["state"]).withColumns(texts).select(*OFFICE, *texts)
 
-def dashboard_card_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format the names, the predicted share and the point counts of each scored row for display."""
-    predictions = read_predictions(spark, data_dir)
-    return look_up(predictions, reusable(state_figures(predictions)), ["state"]).select(
+
+def dashboard_district_page(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, district: str = DEFAULT_DISTRICT
+) -> DataFrame:
+    """Answer one selection with all that its page shows: zone, formatted figures, charger verdict and advice."""
+    card = dashboard_district_cards(spark, data_dir, state, district).withColumns(_texts())
+    return card.select(
         *OFFICE,
-        F.upper("state").alias("state_text"),
-        title_text("district").alias("district_text"),
-        percent_text(F.col(PREDICTION)).alias("share_text"),
-        count_text(POINTS).alias("points_text"),
-        count_text("state_points").alias("state_points_text"),
+        "state_text",
+        "district_text",
+        "zone",
+        "share_text",
+        "points_text",
+        "state_points_text",
+        RATIO,
+        "state_avg_ratio",
+        "verdict",
+        _advice(PAGE_ADVICE, NO_PAGE_ADVICE),
     )
 
 
 def charger_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank high-adoption districts by the charging points they lack to reach their state's mean ratio."""
     gaps = (
-        _districts_with_state_figures(read_predictions(spark, data_dir))
+        _districts_with_state_figures(spark, data_dir)
         .where(f"predicted_high_adoption = 1 AND total_sales > 0 AND {_IS_BELOW_AVERAGE}")
         .selectExpr(
             *OFFICE,
@@ -92,5 +116,27 @@ def charger_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_in_order(reusable(gaps), [], [F.desc("points_needed"), *OFFICE], **ranks)
 
 
-def _districts_with_state_figures(predictions: DataFrame) -> DataFrame:
-    return look_up(district_rows(predictions), reusable(state_figures(predictions)), ["state"])
+def _districts_with_state_figures(
+    spark: SparkSession, data_dir: str, state: str | None = None, district: str | None = None
+) -> DataFrame:
+    """The selected districts' rows. A state's figures cover all its districts, also those not selected."""
+    districts = district_rows(read_predictions(spark, data_dir, state=state, district=district))
+    return look_up(districts, reusable(state_figures(read_predictions(spark, data_dir, state=state))), ["state"])
+
+
+def _texts() -> dict[str, Column]:
+    return {
+        "state_text": F.upper("state"),
+        "district_text": title_text("district"),
+        "share_text": percent_text(F.col(PREDICTION)),
+        "points_text": count_text(POINTS),
+        "state_points_text": count_text("state_points"),
+    }
+
+
+def _advice(wordings: dict[tuple[str, str], str], without_verdict: str) -> Column:
+    cases = [
+        F.when((F.col("verdict") == verdict) & (F.col("zone") == zone), wording)
+        for (verdict, zone), wording in wordings.items()
+    ]
+    return F.coalesce(*cases, F.lit(without_verdict)).alias("advice")
