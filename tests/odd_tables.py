@@ -61,6 +61,10 @@ def landing_files() -> list[dict]:
         *files,
         landed("States/Vel/Old/copy+1 %20 [25].xlsx", good, month=5),
         landed("States/undated.xlsx", good),
+        landed("States/Vel/_x_2024.xlsx", good),
+        landed("States/_Late/b_2024.xlsx", good, month=6),
+        landed("States/Vel/.x.xlsx", good, month=5),
+        landed("Charging_stations/.hidden/_third.xlsx", stations),
         landed("States/Dor/shifted 26.xlsx", registration_workbook([1, "Dor", 2, 3, 4, 5, 6], header=shifted), 7),
         landed("States/Dor/header only 2024.xlsx", registration_workbook()),
         landed("States/Dor/narrow 2023.xlsx", registration_workbook([1, "Dor"], header=["S No", "Office"])),
@@ -77,9 +81,29 @@ def landing_files() -> list[dict]:
     ]
 
 
+def landing_revisions() -> list[dict]:
+    """Files that land again: unchanged, corrected, changed and back, broken, mended, new, and at tied times."""
+    first = {file["file_path"]: file["file_bytes"] for file in landing_files()}
+    corrected = registration_workbook(registration_line(1, "Tarn RTO", 9, 9, 999))
+    revisions = [
+        ("States/Vel/sales 2021.xlsx", first["States/Vel/sales 2021.xlsx"], 8),
+        ("States/Vel/sales 2022.xlsx", first["States/Vel/sales 2022.xlsx"], 9),
+        ("States/Vel/sales 2022.xlsx", corrected, 8),
+        *[(f"States/{state}/sales 2023.xlsx", b"", 9) for state in ("Vel", "West Vel")],
+        ("States/undated.xlsx", b"", 9),
+        ("States/undated.xlsx", corrected, 9),
+        ("States/Dor/empty.xlsx", corrected, 8),
+        ("States/_New/.2026.xlsx", corrected, 9),
+        ("Charging_stations/first.xlsx", station_workbook(station_line("Vel", "Tarn", "Alpha", 5)), 1),
+        ("readme.txt", b"Ask again.", 8),
+    ]
+    return [landed(*revision) | {"revision_id": number} for number, revision in enumerate(revisions)]
+
+
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     pick = random.Random(seed)
     write_table(folder, "landing_files", landing_files())
+    write_table(folder, "landing_revisions", landing_revisions())
     write_table(folder, "expected_states", [{"folder_name": name} for name in ("VEL", "Dor", "Old ", "States", "Nim")])
     sheets = list(_sheets(pick))
     write_table(folder, "registration_sheets", sheets)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import dying_before_commit
+from tests.support import dying_before_commit, write_table
 from voltatlas.cli import main
 from voltatlas.jobs import JOBS
 
@@ -19,6 +19,19 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").selectExpr("max(rank_no)").first()[0] == 1
 
 
+@pytest.mark.parametrize("district", ["24", "null", '"quoted"'])
+def test_text_parameters_stay_text(spark, tmp_path, district):
+    rows = [{"state": "vel", "district": name} for name in ("24", "null", '"quoted"', "quoted")]
+    data_dir = write_table(tmp_path, "scored_districts", rows)
+    assert main(["run", "district_lookup", data_dir, "state=vel", f"district={district}", "--save", f"{tmp_path}/o"]) == 0
+    assert [row.district for row in spark.read.parquet(f"{tmp_path}/o").collect()] == [district]
+
+
+def test_lists_of_times_are_understood(spark, odd_dir, tmp_path):
+    assert main(["run", "landing_incremental_load", odd_dir, "runs=2026-02-01,null", "--save", f"{tmp_path}/o"]) == 0
+    assert {row.run_no for row in spark.read.parquet(f"{tmp_path}/o").collect()} == {1, 2}
+
+
 def test_an_unknown_parameter_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["run", "state_options", "anywhere", "colour=red"])

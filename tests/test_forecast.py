@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, table_rows, write_table
-from voltatlas.models.regressors import CANDIDATES, PREDICTION, Candidate
+from voltatlas.models.features import FEATURES, feature_table
+from voltatlas.models.regressors import CANDIDATES, DECISION_TREE, PREDICTION, STATE_MEAN, Candidate, with_predictions
 from voltatlas.models.runs import run_table
 from voltatlas.models.share import ShareModel
 from voltatlas.plans.forecast import stage
@@ -99,10 +100,57 @@ def test_scoring_without_a_model_fails_clearly(spark, tiny_dir, tmp_path):
 
 def test_contributions_add_up_to_the_published_prediction(spark, data_dir):
     explained = stage.share_model_explanations(spark, data_dir)
-    totals = explained.groupBy("state", "district", "baseline_pct").sum("contribution_points")
+    totals = explained.groupBy("state", "district", "base_pct", PREDICTION).sum("contribution").collect()
     published = stage.share_model_train_and_predict(spark, data_dir).select("state", "district", PREDICTION)
-    rebuilt = [(state, district, baseline + points) for state, district, baseline, points in totals.collect()]
-    assert_same_rows(rebuilt, published.distinct(), tolerance=1e-6)
+    assert_same_rows([(*row[:2], row.base_pct + row[-1]) for row in totals], published.distinct(), tolerance=1e-6)
+    assert all(row.base_pct == totals[0].base_pct == pytest.approx(row[PREDICTION] - row[-1]) for row in totals)
+
+
+@pytest.mark.parametrize("candidate", [STATE_MEAN, DECISION_TREE], ids=lambda candidate: candidate.name)
+def test_explanations_are_of_the_saved_model_and_each_offices_fullest_row(spark, tiny_dir, tmp_path, candidate):
+    model = ShareModel.train(read_shares(spark, tiny_dir), 2026, candidate)
+    model.save(stage.model_folder(str(tmp_path)))
+    office = {"state": "velmora", "district": None, "electric_bov": 0, "data_year": 2026}
+    figures = [("a", 5, None), ("b", 20, 100), ("b", 10, 100), ("c", 1, 100), ("d", 1, 50)]
+    rows = [office | dict(zip(("source_file", "pure_ev", "total_sales"), row, strict=True)) for row in figures]
+    data_dir, saved = write_table(tmp_path / "store", "registrations", rows), set(tmp_path.rglob("*"))
+
+    explained = stage.share_model_explanations(spark, data_dir, str(tmp_path)).collect()
+    (predicted,) = model.predict(read_shares(spark, data_dir)).select(PREDICTION).first()
+    assert_same_rows([row[-4:] for row in explained], [(predicted, 100, 10.0, 0.0)] * len(FEATURES))
+    assert explained[0].base_pct + sum(row.contribution for row in explained) == pytest.approx(predicted)
+    assert all(row.contribution == 0 for row in explained if row.feature_value == "0.0")
+    assert set(tmp_path.rglob("*")) == saved
+
+
+def test_the_cutoff_has_the_best_f1_on_the_history(spark, tiny_dir):
+    history = read_shares(spark, tiny_dir)
+    model = ShareModel.train(history, 2026)
+    predicted = with_predictions(feature_table(history, 2026), model.regressor).toPandas()
+    rows = run_sql(tiny_dir, f"FROM {VALID} WHERE data_year < 2026").to_pandas()
+    rows = rows.merge(predicted, on=["state", "district", "data_year"])
+    scores, on_target = rows[PREDICTION].to_numpy(), rows.ev_share_pct.to_numpy() >= 10
+
+    def f1(cutoff):
+        flagged = scores >= cutoff - 1e-9
+        return 2 * (flagged & on_target).sum() / (flagged.sum() + on_target.sum())
+
+    assert f1(model.cutoff) == max(map(f1, scores)) == pytest.approx(model.metrics["train_f1"])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stage.share_model_train_and_predict,
+        stage.share_model_explanations,
+        share_model_backtest,
+        high_adoption_classifier,
+    ],
+)
+def test_models_give_the_same_on_the_plans_for_large_input(spark, odd_dir, request, job):
+    expected = rows_of(job(spark, odd_dir))
+    request.getfixturevalue("large_input_plans")
+    assert_same_rows(job(spark, odd_dir), expected, tolerance=1e-4)
 
 
 def test_backtest_rows_and_baselines(spark, data_dir):

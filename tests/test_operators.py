@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, session_settings
-from voltatlas.operators import cutoffs
+from voltatlas.operators import containment, cutoffs
 from voltatlas.operators.components import connected_components
 from voltatlas.operators.containment import containment_join
-from voltatlas.operators.edit_distance import closest_names
-from voltatlas.operators.keyed import greatest_per_key, look_up, replace_by_key
+from voltatlas.operators.edit_distance import candidate_pairs, closest_names
+from voltatlas.operators.keyed import greatest_per_key, look_up, replace_by_key, with_outcome
 from voltatlas.operators.nearest import nearest_distances
-from voltatlas.operators.ordered import Following, Previous, RowNumber, SumBefore, scan_in_order
+from voltatlas.operators.ordered import Following, Previous, RowNumber, SumBefore, Total, scan_in_order
 from voltatlas.operators.proximity import cluster_sites
+from voltatlas.operators.sizing import small_input_bytes, source_bytes, task_rows
+from voltatlas.storage.scratch import materialize
 
 METRE = 1 / 111_195
 
@@ -54,8 +56,8 @@ def test_look_up_keeps_null_apart_from_empty(spark):
 def test_replace_by_key_swaps_whole_groups(spark, either_plan):
     store = frame(spark, "k string, v int", [("a", 1), ("a", 2), ("a", 2), ("b", 3), (None, 4)])
     incoming = frame(spark, "k string, v int, w int", [("a", 5, 0), ("a", 5, 0), ("c", 6, 0)])
-    expected = [*[("a", 5, "updated", 0)] * 2, ("b", 3, "kept", None), (None, 4, "kept", None), ("c", 6, "inserted", 0)]
-    assert_same_rows(replace_by_key(store, incoming, ["k"]), expected)
+    expected = [*[("a", 5, 0, "updated")] * 2, ("b", 3, None, "kept"), (None, 4, None, "kept"), ("c", 6, 0, "inserted")]
+    assert_same_rows(with_outcome(*replace_by_key(store, incoming, ["k"])), expected)
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
@@ -63,11 +65,11 @@ def test_scan_in_order_equals_a_plain_window(spark, either_plan, keys):
     pick = random.Random(1)
     values = [(pick.choice(["hot", "hot", None, str(i % 90)]), i, pick.choice([None, None, i])) for i in range(600)]
     rows = frame(spark, "k string, i int, v int", [*values, *[("blank", -i, None) for i in range(1, 60)]])
-    figures = {"n": RowNumber(), "s": SumBefore("v"), "p": Previous("v"), "f": Following("v")}
+    figures = {"n": RowNumber(), "s": SumBefore("v"), "p": Previous("v"), "f": Following("v"), "t": Total("v")}
     scanned = scan_in_order(rows, keys, [F.desc("i")], **figures)
     window = Window.partitionBy(*keys).orderBy(F.desc("i"))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = F.lag("v").over(window), F.lead("v").over(window)
+    neighbours = F.lag("v").over(window), F.lead("v").over(window), F.sum("v").over(Window.partitionBy(*keys))
     assert_same_rows(scanned, rows.select("*", F.row_number().over(window), F.sum("v").over(before), *neighbours))
 
 
@@ -99,6 +101,50 @@ def test_an_oversized_group_is_cut_into_small_blocks(spark, large_input_plans, v
     assert sum(sizes) == 400 and max(sizes) <= 20
 
 
+def test_a_hot_key_that_compresses_to_nothing_is_split_under_default_settings(spark):
+    rows = materialize(spark.range(600_000).selectExpr("'hot' AS k", "7L AS v"))
+    assert source_bytes(rows) < small_input_bytes(spark) / 100
+    numbered = scan_in_order(rows, ["k"], ["v"], n=RowNumber())
+    stored = spark.read.schema("_block int, v bigint").parquet(*numbered.inputFiles())
+    sizes = [size for _, size in stored.dropna().groupBy("_block").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= task_rows(spark)
+
+
+def names_with_one_opening(spark, count, ending):
+    """Names that share their first 43 characters."""
+    opening = "municipal corporation of the wider area of "
+    return spark.range(count).selectExpr("1 AS scope", f"'{opening}' || {ending} AS name")
+
+
+def test_patterns_with_one_opening_give_no_false_candidates(spark):
+    texts = names_with_one_opening(spark, 20_000, "lpad(2 * id, 16, '0')").withColumn("handle", F.col("name"))
+    patterns = names_with_one_opening(spark, 20_000, "lpad(id, 16, '0')").select(F.col("name").alias("piece"))
+    assert containment._find_texts(texts, patterns, "name", "piece", [], "handle").count() == 10_000
+
+
+def test_candidates_among_names_with_one_opening_grow_linearly(spark):
+    def candidates(count):
+        dictionary = names_with_one_opening(spark, count, "left(md5(string(id)), 16)")
+        names = dictionary.withColumn("name", F.expr("overlay(name, 'xy', 50, 1)"))
+        return candidate_pairs(names, dictionary, ["scope"], 2).count()
+
+    assert 20_000 <= candidates(20_000) <= 12 * candidates(2000) <= 12 * 8 * 2000
+
+
+def test_closest_names_in_crowded_segments_miss_nothing(spark):
+    pick = random.Random(7)
+    opening = word(pick, "abc", 22, 22)
+    dictionary = {opening[:cut] + word(pick, "ab", 3, 6) + opening[cut:] for cut in (0, 11, 22) for _ in range(40)}
+
+    def edited(name):
+        at = pick.randint(0, len(name))
+        return name[:at] + word(pick, "ax", 0, 1) + name[at + pick.randint(0, 1) :]
+
+    names = {edited(edited(name)) for name in sorted(dictionary)}
+    found = closest_names(*(frame(spark, "name string", zip(some)) for some in (names, dictionary)), [])
+    assert_same_rows(found, [(name, *brute_force.closest_name(name, dictionary)) for name in names])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_containment_join_equals_the_nested_loop(spark, either_plan, how):
     pick = random.Random(2)

@@ -46,10 +46,11 @@ def test_no_pairs_of_all_rows_and_no_python(spark, tiny_dir, plan_of, job):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan_of(job(spark, tiny_dir)))
 
 
-def test_gold_features_shuffle_the_rows_once_and_read_no_other_class(spark, tiny_dir, plan_of):
+def test_gold_features_shuffle_and_sort_the_rows_once_and_read_no_other_class(spark, tiny_dir, plan_of):
     with session_settings(spark, {SMALL_INPUT_SETTING: "0"}):
         plan = plan_of(market_features(read_table(spark, tiny_dir, "registrations")))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["unique_district"]
+    assert len(re.findall(r"\) Sort\b", plan)) == 1
     assert "diesel" not in plan and "sl_no" not in plan
 
 
@@ -66,7 +67,7 @@ def test_a_report_on_silver_prunes_years_and_limits_before_shuffling(spark, tiny
 
 SKEWED_JOINS = {
     "group figures": lambda rows: with_group_figures(rows, ["name"], F.max("id").alias("last_id")),
-    "merge": lambda rows: replace_by_key(rows, rows.where("id % 7 = 1 AND name != 'hot'"), ["name"]),
+    "merge": lambda rows: replace_by_key(rows, rows.where("id % 7 = 1 AND name != 'hot'"), ["name"])[0],
     "containment": lambda rows: containment_join(rows, rows.select("name").distinct().toDF("part"), [("name", "part")]),
 }
 

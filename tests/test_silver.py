@@ -7,13 +7,15 @@ import pytest
 
 from tests.odd_tables import landing_files
 from tests.support import assert_same_rows, dying_before_commit, rows_of, table_rows, write_table
-from tests.workbooks import expected_loads, expected_rows
+from tests.workbooks import expected_loads, expected_rows, landed, registration_workbook
+from voltatlas.plans.deliveries.revisions import registration_revision_upsert, registration_year_reload
+from voltatlas.plans.deliveries.stations import station_site_upsert
 from voltatlas.plans.market.totals import fuel_mix
 from voltatlas.plans.silver.cleaning import REGISTRATION_COLUMNS
 from voltatlas.plans.silver.incremental import landing_incremental_load, load_new_files
 from voltatlas.plans.silver.ledger import FileLedger
 from voltatlas.plans.silver.loads import silver_registrations_load, silver_stations_load
-from voltatlas.plans.silver.stage import silver_stage_run
+from voltatlas.plans.silver.stage import silver_stage_run, silver_tables_publish
 from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS, SILVER_STATIONS, SILVER_TABLES
 from voltatlas.storage.catalog import control_report
 
@@ -107,13 +109,42 @@ def test_incremental_runs_go_on_from_a_full_load(spark, odd_dir, tmp_path):
     assert_silver_holds(spark, silver_dir, landing_files())
 
 
-def test_incremental_runs_refuse_to_go_on_from_half_a_full_load(spark, odd_dir, tmp_path):
+def test_half_a_full_load_leaves_no_trace(spark, odd_dir, tmp_path):
     silver_dir = str(tmp_path)
     load_new_files(spark, odd_dir, silver_dir, APRIL)
     with dying_before_commit("file_ledger"), pytest.raises(OSError):
         silver_stations_load(spark, odd_dir, silver_dir)
-    with pytest.raises(RuntimeError, match="full load of stations"):
+    assert_silver_holds(spark, silver_dir, [file for file in landing_files() if file["modified_at"] < APRIL])
+    load_new_files(spark, odd_dir, silver_dir)
+    assert_silver_holds(spark, silver_dir, landing_files())
+
+
+@pytest.mark.parametrize(
+    "rewrite", [silver_tables_publish, registration_revision_upsert, station_site_upsert, registration_year_reload]
+)
+def test_a_rewrite_between_a_stop_and_its_repeat_doubles_nothing(spark, odd_dir, empty_dir, tmp_path, rewrite):
+    silver_dir = str(tmp_path)
+    load_new_files(spark, odd_dir, silver_dir, APRIL)
+    with dying_before_commit("file_ledger"), pytest.raises(OSError):
         load_new_files(spark, odd_dir, silver_dir)
-    silver_stations_load(spark, odd_dir, silver_dir)
+    rewrite(spark, silver_dir if rewrite is silver_tables_publish else empty_dir, silver_dir)
     load_new_files(spark, odd_dir, silver_dir)
     assert_silver_holds(spark, silver_dir, landing_files())
+
+
+def test_hundreds_of_classes_over_two_runs_get_one_column_each(spark, tmp_path):
+    def file(number):
+        header = ["S No", "Office", *[f"FUEL {(36 * number + at) % 600}" for at in range(36)], "TOTAL"]
+        content = registration_workbook([1, "tarn", *[1] * 36, 36], header=header)
+        return landed(f"States/Vel/part{chr(97 + number)} 2024.xlsx", content, month=1 if number < 15 else 5)
+
+    landing_incremental_load(spark, write_table(tmp_path, "landing_files", map(file, range(18))), f"{tmp_path}/silver")
+    mix = fuel_mix(spark, f"{tmp_path}/silver").select("class_name", "vehicles")
+    assert_same_rows(mix, [(f"FUEL {number}", 2 if number < 48 else 1) for number in range(600)])
+
+
+def test_publishing_a_silver_folder_as_it_is_writes_no_rows(spark, odd_dir, tmp_path):
+    silver_stage_run(spark, odd_dir, str(tmp_path))
+    before, stored = rows_of(control_report(spark, SILVER_TABLES)), set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(silver_tables_publish(spark, str(tmp_path), str(tmp_path)), before)
+    assert set(tmp_path.rglob("*.parquet")) == stored and len(spark.table("silver_stations").columns) == 13

@@ -1,5 +1,6 @@
 """Datasets, published tables and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,11 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, dying_before_commit, frame
 from voltatlas.concurrency import run_together
-from voltatlas.storage import scratch
-from voltatlas.storage.catalog import Table, control_report, publish
-from voltatlas.storage.datasets import Dataset, MissingTableError
+from voltatlas.storage import datasets, files, scratch
+from voltatlas.storage.catalog import Table, control_report, publish, register
+from voltatlas.storage.datasets import Dataset, MissingTableError, all_or_nothing
 from voltatlas.streaming.current import CurrentTable
 
 COLUMNS = "n int, year int"
@@ -47,11 +48,36 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, dataset):
 
 def test_appends_merge_columns_and_replays_double_nothing(spark, dataset):
     dataset.append(frame(spark, COLUMNS, [(1, 2025)]), 0)
-    dataset.append(frame(spark, COLUMNS, [(2, 2025)]), 1)
+    dataset.append(frame(spark, "year int, m int", [(2026, 3)]), 1)
     dataset.append(frame(spark, "year int, m int", [(2026, 3)]), 1)
     assert_same_rows(dataset.read().select("n", "m", "year"), [(1, None, 2025), (None, 3, 2026)])
 
 
+def test_a_long_run_of_appends_keeps_few_folders_and_lists_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "_MERGED_AT_ONCE", 3)
+    dataset = Dataset(spark, f"{tmp_path}/set")
+    for number in range(20):
+        for _ in range(2):
+            dataset.append(spark.range(number, number + 1, numPartitions=1), number)
+        monkeypatch.delattr(files, "numbered_entries", raising=False)
+    assert sorted(dataset.contents().parts.values()) == [1, 1, 9, 9]
+    assert_same_rows(dataset.read(), zip(range(20)))
+
+
+def test_sealed_writes_count_together_or_not_at_all(spark, tmp_path):
+    def write(number):
+        with all_or_nothing(spark, str(tmp_path)) as seal:
+            for name in "ab":
+                Dataset(spark, f"{tmp_path}/{name}", seal=seal).append(frame(spark, "n int", [(number,)]), number)
+
+    write(1)
+    with dying_before_commit("b"), pytest.raises(OSError):
+        write(2)
+    write(3)
+    for name in "ab":
+        assert_same_rows(Dataset(spark, f"{tmp_path}/{name}").read(), [(1,), (3,)])
+
+
 def test_replacing_partitions_of_an_appended_dataset(spark, dataset):
     dataset.append(frame(spark, COLUMNS, [(1, 2025), (2, 2026)]), 0)
     dataset.append(frame(spark, COLUMNS, [(3, None), (4, 2026)]), 1)
@@ -72,12 +98,36 @@ def test_publishing_again_replaces_rows_and_columns(spark, tmp_path, dataset):
     assert not spark.catalog.listTables(pattern="*_draft_*")
 
 
+@pytest.mark.parametrize("failing", ["second_draft_.* RENAME", "CREATE TABLE second"])
+def test_a_failed_swap_puts_all_earlier_tables_back(spark, tmp_path, monkeypatch, failing):
+    tables, run_statement = [Table(name, name, "n") for name in ("first", "second")], spark.sql
+
+    def write_and_publish(number):
+        for table in tables:
+            table.dataset(spark, str(tmp_path)).replace(frame(spark, "n int", [(number,)]))
+        publish(spark, str(tmp_path), tables)
+
+    def run_or_die(statement):
+        if re.search(failing, statement):
+            raise OSError("made-up outage")
+        return run_statement(statement)
+
+    write_and_publish(1)
+    with monkeypatch.context() as patches, pytest.raises(OSError):
+        patches.setattr(spark, "sql", run_or_die)
+        write_and_publish(2)
+    for _ in range(2):
+        assert_same_rows(control_report(spark, tables), [("first", 1, 1, 1), ("second", 1, 1, 1)])
+        assert not spark.catalog.listTables(pattern="*_draft_*|*_earlier_*")
+        register(spark, str(tmp_path), tables)
+
+
 def test_current_table_survives_compaction_and_replay(spark, tmp_path):
     table = CurrentTable(Dataset(spark, str(tmp_path)), ["k"], compact_after=2)
     batches = [[("a", 1), (None, 1), ("c", 1)], [("a", None)], [(None, 3)]]
     for number in (0, 1, 2, 2):
         table.upsert(frame(spark, "k string, v int", batches[number]), number)
-    assert len(table.dataset.folders()) == 2
+    assert len(table.dataset.folders()) == 1
     assert_same_rows(table.read(), [("a", None), (None, 3), ("c", 1)])
 
 
@@ -88,6 +138,14 @@ def test_steps_are_stored_in_the_checkpoint_folder_and_staged_ones_are_removed(s
     assert not path.parent.exists()
 
 
+def test_a_cleaned_up_block_removes_the_steps_of_its_threads_too(spark):
+    with scratch.cleaned_up():
+        (rows,) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        path = Path(urlparse(rows.inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.parent.exists() and scratch.materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -96,8 +154,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    folders = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    scratch._single_machine_folder.cache_clear()
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
     assert scratch.shared_folder(session) == scratch.shared_folder(session) == str(*tmp_path.iterdir())
 

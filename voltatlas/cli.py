@@ -1,16 +1,19 @@
-"""The command line: refresh everything, load new files, or run any single job."""
+"""The command line: refresh everything, load new files, query the published tables, or run any single job."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 from voltatlas.jobs import JOBS
-from voltatlas.plans.refresh.run import STAGES, RefreshFailed, refresh
+from voltatlas.plans.refresh.run import STAGES, RefreshFailed, refresh, register_tables
 from voltatlas.plans.silver.incremental import load_new_files
+from voltatlas.plans.silver.revised import load_changed_files, read_revised_landing
 from voltatlas.session import build_session
 from voltatlas.storage.datasets import MissingTableError
 from voltatlas.streaming.feeds import Pace
@@ -31,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "run":
         try:
             inspect.signature(_JOBS_BY_NAME[arguments.job]).bind(None, arguments.location, **_parameters(arguments))
-        except TypeError as mismatch:
+        except (TypeError, ValueError) as mismatch:
             parser.error(f"{arguments.job}: {mismatch}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -48,10 +51,19 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.revised:
+        run_no = load_changed_files(read_revised_landing(spark, arguments.landing), arguments.silver_dir)
+        log.info("Loaded new and revised files as run %d", run_no)
+        return
     run_no = load_new_files(spark, arguments.landing, arguments.silver_dir)
     log.info(f"Loaded new files as run {run_no}" if run_no else "No new files")
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    register_tables(spark, arguments.base_dir)
+    spark.sql(arguments.statement).show(arguments.show, truncate=40)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = _JOBS_BY_NAME[arguments.job](spark, arguments.location, **_parameters(arguments))
     if arguments.save:
@@ -62,17 +74,28 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _parameters(arguments: argparse.Namespace) -> dict[str, object]:
     pace = {"pace": Pace(poll_every=arguments.poll_every)} if arguments.poll_every else {}
-    return dict(arguments.parameters) | pace
+    kinds = inspect.get_annotations(_JOBS_BY_NAME[arguments.job])
+    return {name: _converted(text, kinds.get(name, str)) for name, text in arguments.parameters} | pace
+
 
+def _converted(text: str, kind: object) -> object:
+    """A value of a parameter's declared type. Text stays as typed, lists have commas, and times are ISO 8601."""
+    if get_origin(kind) is Sequence:
+        return [_converted(item, *get_args(kind)) for item in text.split(",")]
+    kinds = get_args(kind) or (kind,)
+    if str in kinds:
+        return text
+    if datetime in kinds and text != "null":
+        time = datetime.fromisoformat(text)
+        return time.replace(tzinfo=time.tzinfo or UTC)
+    return json.loads(text)
 
-def _name_and_value(text: str) -> tuple[str, object]:
+
+def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"'{text}' is not of the form name=value")
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -90,8 +113,15 @@ def _parser() -> argparse.ArgumentParser:
     new = commands.add_parser("load-new", help="add newly landed workbooks to the silver datasets")
     new.add_argument("landing")
     new.add_argument("silver_dir")
+    new.add_argument("--revised", action="store_true", help="also reload workbooks whose content has changed")
     new.set_defaults(action=_load_new)
 
+    query = commands.add_parser("sql", help="register the tables of an earlier refresh and query them by name")
+    query.add_argument("base_dir", help="the folder that holds all layers")
+    query.add_argument("statement", nargs="?", default="SHOW TABLES")
+    query.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    query.set_defaults(action=_sql)
+
     single = commands.add_parser("run", help="run one job and show or save its result")
     single.add_argument("job", choices=_JOBS_BY_NAME, metavar="job", help="one of those that 'jobs' lists")
     single.add_argument("location", help="the folder with the job's input")

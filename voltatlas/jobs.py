@@ -30,6 +30,7 @@ from voltatlas.plans.dashboard.cards import (
     dashboard_card_texts,
     dashboard_charger_advice,
     dashboard_district_cards,
+    dashboard_district_page,
 )
 from voltatlas.plans.dashboard.selection import (
     district_lookup,
@@ -58,14 +59,17 @@ from voltatlas.plans.forecast.stage import (
     share_model_saved_scoring,
     share_model_train_and_predict,
 )
+from voltatlas.plans.gold.drift import snapshot_feature_drift
+from voltatlas.plans.gold.incremental import gold_incremental_refresh
 from voltatlas.plans.gold.stage import gold_city_allocation, gold_market_inference, gold_market_training, gold_stage_run
 from voltatlas.plans.market.adoption import approx_share_quantiles, high_adoption_flags, high_adoption_streaks
 from voltatlas.plans.market.audits import district_name_keys, registration_panel_audit, registration_total_check
 from voltatlas.plans.market.growth import calendar_yoy_growth, leak_free_encoding, top_growth_districts
 from voltatlas.plans.market.totals import fuel_mix, state_year_ev_totals
-from voltatlas.plans.refresh.run import full_refresh_resume, full_refresh_run
+from voltatlas.plans.refresh.run import full_refresh_resume, full_refresh_run, warehouse_tables_register
 from voltatlas.plans.silver.incremental import landing_incremental_load
 from voltatlas.plans.silver.loads import silver_registrations_load, silver_station_city_totals, silver_stations_load
+from voltatlas.plans.silver.revised import landing_revised_file_reload
 from voltatlas.plans.silver.stage import silver_stage_run, silver_tables_publish
 from voltatlas.streaming.registrations import stream_landing_registrations, stream_registration_latest
 from voltatlas.streaming.stations import stream_station_city_totals, stream_station_daily_exports, stream_station_intake
@@ -82,10 +86,13 @@ JOBS = (
     silver_tables_publish,
     silver_stage_run,
     landing_incremental_load,
+    landing_revised_file_reload,
     gold_market_training,
     gold_market_inference,
     gold_city_allocation,
     gold_stage_run,
+    gold_incremental_refresh,
+    snapshot_feature_drift,
     share_model_train_and_predict,
     adoption_curve_fit,
     share_model_backtest,
@@ -97,6 +104,7 @@ JOBS = (
     score_deliveries,
     full_refresh_run,
     full_refresh_resume,
+    warehouse_tables_register,
     dashboard_district_cards,
     state_options,
     district_options,
@@ -104,6 +112,7 @@ JOBS = (
     state_indicators,
     system_baseline,
     dashboard_card_texts,
+    dashboard_district_page,
     charger_gap_ranking,
     dashboard_charger_advice,
     sheet_path_tags,

@@ -1,30 +1,17 @@
 """Dropping repeated rows from a table or a stream, however many copies one row has."""
 
-import sys
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-
-# Sent along with the tasks, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql import functions as F
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per non-null ``key``, where rows with the same key are copies of each other.
 
     A table compares whole rows, which Spark does before the shuffle too. A stream remembers just the keys,
-    for good; Spark would shuffle every copy to the task that holds the key, so they are thinned out first.
+    for good. Spark would shuffle every copy to the task that holds the key, so the copies from each input
+    partition are first reduced to one, each in a task of its own.
     """
     if not rows.isStreaming:
         return rows.distinct()
-    return rows.mapInArrow(partial(_first_per_batch, key=key), rows.schema).dropDuplicates([key])
-
-
-def _first_per_batch(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(firsts)
+    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
+    return thinned.drop("_salt").dropDuplicates([key])

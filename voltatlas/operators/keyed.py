@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from voltatlas.operators.sizing import reusable
 
-OUTCOME = "outcome"
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, nulls least; any one of them if several tie."""
@@ -32,17 +30,22 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return look_up(rows, reusable(rows.groupBy(*keys).agg(*figures)), keys)
 
 
-def replace_by_key(store: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``store`` with all rows of each key in ``incoming`` replaced by the incoming ones.
+def replace_by_key(store: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``store`` with all rows of each key in ``incoming`` replaced by the incoming ones, and those keys' outcomes.
 
-    Columns are merged by name. `OUTCOME` says whether a row was 'kept', 'updated' or 'inserted'.
-    A stored key with a null part is never replaced.
+    Columns are merged by name. A stored key with a null part is never replaced. See `with_outcome`.
     """
     keys = list(keys)
     incoming = reusable(incoming)
     incoming_keys = reusable(incoming.select(*keys).distinct())
-    kept = store.join(incoming_keys, keys, "left_anti").withColumn(OUTCOME, F.lit("kept"))
+    same_key = [F.col(f"stored.{key}") == F.col(f"incoming.{key}") for key in keys]
+    kept = store.alias("stored").join(incoming_keys.alias("incoming"), same_key, "left_anti")
     stored_keys = store.select(*keys).join(incoming_keys, keys, "left_semi").distinct()
-    updated = reusable(stored_keys).withColumn(OUTCOME, F.lit("updated"))
-    merged = incoming.join(updated, keys, "left").fillna({OUTCOME: "inserted"})
-    return kept.unionByName(merged, allowMissingColumns=True)
+    outcomes = incoming_keys.join(stored_keys.withColumn("outcome", F.lit("updated")), keys, "left")
+    return kept.unionByName(incoming, allowMissingColumns=True), outcomes.fillna({"outcome": "inserted"})
+
+
+def with_outcome(merged: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add ``outcome`` to rows that `replace_by_key` gave: whether they were 'kept', 'updated' or 'inserted'."""
+    keys = outcomes.drop("outcome").columns
+    return merged.join(reusable(outcomes), keys, "left").fillna({"outcome": "kept"}).select(*merged.columns, "outcome")

@@ -69,7 +69,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size <= cores * small_input_bytes(spark) else rows
+    if tasks <= 1 or size > cores * small_input_bytes(spark):
+        return rows
+    # Rows that were dealt out already may stand for far more work than their files suggest.
+    is_dealt_out = "RepartitionByExpression" in rows._jdf.queryExecution().analyzed().toString()
+    return rows if is_dealt_out else rows.repartition(tasks, *keys)
 
 
 def gathered(rows: DataFrame) -> DataFrame:

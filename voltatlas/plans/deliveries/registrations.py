@@ -1,5 +1,7 @@
 """Typing delivered registration rows, and reports on what the tolerant rules do to them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from voltatlas.operators.sizing import spread
 from voltatlas.plans.silver import cleaning
 from voltatlas.plans.silver.classes import CLASS_SUFFIX, WideLayout, class_totals
 from voltatlas.sources.landing import REGISTRATIONS
-from voltatlas.sources.tables import read_table
+from voltatlas.sources.tables import read_deliveries, read_table
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
 
@@ -18,9 +20,9 @@ DELIVERY_ORDER = ("exported_at", "sheet_id", "row_no")
 _MERGED_FIELDS = ("sheet_id", "row_no", "sl_no", "district", "total_sales", "state", "source_file", "data_year")
 
 
-def read_usable_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_usable_sheets(spark: SparkSession, data_dir: str, received_before: datetime | None = None) -> DataFrame:
     """The delivered sheets that are wide enough to load, described by their path and header."""
-    sheets = read_table(spark, data_dir, "registration_sheets")
+    sheets = read_deliveries(spark, data_dir, "registration_sheets", received_before)
     return cleaning.describe_sheets(sheets.where(F.size("header_cells") >= REGISTRATIONS.columns_needed))
 
 

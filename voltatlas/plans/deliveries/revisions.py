@@ -1,11 +1,13 @@
 """Bringing revised registration figures into the store, and tracing how they were restated."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
 from voltatlas.domain import OFFICE_YEAR, SNAPSHOT_YEAR
-from voltatlas.operators.keyed import greatest_per_key, replace_by_key
+from voltatlas.operators.keyed import greatest_per_key, replace_by_key, with_outcome
 from voltatlas.operators.ordered import Following, Previous, RowNumber, scan_in_order
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.deliveries.registrations import (
@@ -18,6 +20,7 @@ from voltatlas.plans.silver.classes import WideLayout, class_columns, store_colu
 from voltatlas.plans.silver.cleaning import EV_CLASSES, REGISTRATION_COLUMNS, type_registration_cells
 from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS
 from voltatlas.sources.tables import read_whole_table
+from voltatlas.storage.catalog import is_published_from, publish
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
 
@@ -38,22 +41,25 @@ def registration_year_reload(
     """Reload one year of the partitioned store from the newest sheet of each path.
 
     The store in ``store_dir`` is started from the table ``registrations`` if it doesn't exist yet. Files
-    of other years aren't touched, and nothing changes if no row was delivered for the year. Returns the
-    store's totals per year and state.
+    of other years aren't touched, and nothing changes if no row was delivered for the year. A table that
+    is published from the store follows it. Returns the store's totals per year and state.
     """
-    store = SILVER_REGISTRATIONS.dataset(spark, store_dir or new_folder(spark, "store"))
+    store_dir = store_dir or new_folder(spark, "store")
+    store = SILVER_REGISTRATIONS.dataset(spark, store_dir)
     stored = store.read() if store.exists() else store.replace(read_whole_table(spark, data_dir, "registrations"))
     sheets = read_usable_sheets(spark, data_dir).where(F.col("data_year") == year)
     newest = reusable(greatest_per_key(sheets, ["file_path"], ["exported_at", "sheet_id"]))
     delivered = read_wide_rows(spark, data_dir, newest, store_layout(newest, stored))
-    return (
-        store.replace_partitions(delivered)
-        .groupBy("data_year", "state")
-        .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in ("total_sales", *EV_CLASSES)])
-    )
+    reloaded = store.replace_partitions(delivered)
+    if is_published_from(spark, store_dir, SILVER_REGISTRATIONS):
+        publish(spark, store_dir, [SILVER_REGISTRATIONS])
+    sums = [F.sum(name).alias(name) for name in ("total_sales", *EV_CLASSES)]
+    return reloaded.groupBy("data_year", "state").agg(F.count("*").alias("row_count"), *sums)
 
 
-def registration_revision_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def registration_revision_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, received_before: datetime | None = None
+) -> DataFrame:
     """Merge revised figures into the store; per office and year the newest delivery wins.
 
     The store in ``store_dir`` is started from the table ``registrations`` if it doesn't exist yet.
@@ -61,21 +67,22 @@ def registration_revision_upsert(spark: SparkSession, data_dir: str, store_dir:
     """
     store_dir = store_dir or new_folder(spark, "store")
     store = SILVER_REGISTRATIONS.dataset(spark, store_dir)
-    stored = store.read() if store.exists() else read_whole_table(spark, data_dir, "registrations")
+    stored = store.read(with_origin=True) if store.exists() else read_whole_table(spark, data_dir, "registrations")
+    sheets = read_usable_sheets(spark, data_dir, received_before)
 
     def merge() -> DataFrame:
-        sheets = read_usable_sheets(spark, data_dir)
         delivered = read_wide_rows(spark, data_dir, sheets, store_layout(sheets, stored, *DELIVERY_ORDER))
         winners = greatest_per_key(delivered.where(HAS_WHOLE_KEY), OFFICE_YEAR, DELIVERY_ORDER)
-        return store.replace(replace_by_key(stored, winners.drop(*DELIVERY_ORDER), OFFICE_YEAR))
+        merged, outcomes = replace_by_key(stored, winners.drop(*DELIVERY_ORDER), OFFICE_YEAR)
+        return with_outcome(store.replace(merged).select(*OFFICE_YEAR, *FIGURES, "source_file"), outcomes)
 
     def set_aside() -> None:
-        keyless = type_registration_cells(read_sheet_lines(spark, data_dir)).where(f"NOT ({HAS_WHOLE_KEY})")
+        keyless = type_registration_cells(read_sheet_lines(spark, data_dir, sheets)).where(f"NOT ({HAS_WHOLE_KEY})")
         rejects = keyless.select("sheet_id", "row_no", "file_path", *OFFICE_YEAR, "cells")
         Dataset(spark, f"{store_dir}/registrations_without_key").replace(rejects)
 
-    merged, _ = run_together(spark, merge, set_aside)
-    return merged.select(*OFFICE_YEAR, *FIGURES, "source_file", "outcome")
+    report, _ = run_together(spark, merge, set_aside)
+    return report
 
 
 def registration_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Typing and checking delivered station rows, and merging them into the store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
+from voltatlas.domain import POSITION, STATION_CITY
 from voltatlas.operators.copies import drop_copies
-from voltatlas.operators.keyed import replace_by_key, with_group_figures
+from voltatlas.operators.keyed import replace_by_key, with_group_figures, with_outcome
 from voltatlas.operators.sizing import reusable
 from voltatlas.plans.silver.cleaning import STATION_COLUMNS, station_values, type_station_columns
 from voltatlas.plans.silver.tables import SILVER_STATIONS
-from voltatlas.sources.tables import read_table, read_whole_table
+from voltatlas.sources.tables import read_deliveries, read_table, read_whole_table
 from voltatlas.storage.datasets import Dataset
 from voltatlas.storage.scratch import new_folder
 
@@ -24,6 +27,7 @@ PROBLEMS = {
 
 _SITE = ("operators", "lat", "lon")
 _HAS_SITE = "operators IS NOT NULL AND lat != 0 AND lon != 0"
+_REPORTED_COLUMNS = ("operators", *STATION_CITY, *POSITION, "chargers_type", "total_connector")
 
 
 def without_resent_rows(rows: DataFrame) -> DataFrame:
@@ -43,9 +47,9 @@ def split_by_problems(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, checked.where(failing).selectExpr(*rows.columns, f"array_compact(array({found})) AS problems")
 
 
-def intake_datasets(spark: SparkSession, output_dir: str) -> tuple[Dataset, Dataset]:
+def intake_datasets(spark: SparkSession, output_dir: str, seal: str | None = None) -> list[Dataset]:
     """Where the two halves of `split_by_problems` are kept."""
-    return Dataset(spark, f"{output_dir}/stations_accepted"), Dataset(spark, f"{output_dir}/stations_quarantine")
+    return [Dataset(spark, f"{output_dir}/stations_{name}", seal=seal) for name in ("accepted", "quarantine")]
 
 
 def station_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,9 @@ def station_rows_validate(spark: SparkSession, data_dir: str, output_dir: str |
     return quarantined.select("row_id", F.explode("problems").alias("problem"), "source_file")
 
 
-def station_site_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def station_site_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, received_before: datetime | None = None
+) -> DataFrame:
     """Merge new station lists into the store; a site's newest listing replaces all its chargers.
 
     A site is an operator at a position. The store in ``store_dir`` is started from the table ``stations``
@@ -70,27 +76,18 @@ def station_site_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     store_dir = store_dir or new_folder(spark, "store")
     store = SILVER_STATIONS.dataset(spark, store_dir)
-    stored = store.read() if store.exists() else read_whole_table(spark, data_dir, "stations")
-    rows = read_table(spark, data_dir, "station_rows")
+    stored = store.read(with_origin=True) if store.exists() else read_whole_table(spark, data_dir, "stations")
+    rows = read_deliveries(spark, data_dir, "station_rows", received_before)
     delivered = reusable(without_resent_rows(type_station_columns(rows, "row_id", "source_file", "exported_at")))
 
     def merge() -> DataFrame:
         listed = with_group_figures(delivered.where(_HAS_SITE), _SITE, F.max("exported_at").alias("newest"))
         newest = listed.where("exported_at = newest").select(*STATION_COLUMNS)
-        return store.replace(replace_by_key(stored, newest, _SITE))
+        merged, outcomes = replace_by_key(stored, newest, _SITE)
+        return with_outcome(store.replace(merged).select(*_REPORTED_COLUMNS), outcomes)
 
     def set_aside() -> None:
         Dataset(spark, f"{store_dir}/stations_without_site").replace(delivered.where(f"NOT ({_HAS_SITE})"))
 
-    merged, _ = run_together(spark, merge, set_aside)
-    return merged.select(
-        "operators",
-        "state",
-        "district_v1",
-        "city_village",
-        "lat",
-        "lon",
-        "chargers_type",
-        "total_connector",
-        "outcome",
-    )
+    report, _ = run_together(spark, merge, set_aside)
+    return report

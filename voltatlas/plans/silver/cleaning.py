@@ -65,9 +65,9 @@ def describe_sheets(sheets: DataFrame) -> DataFrame:
     return tagged.withColumns({"data_year": loose_year(F.col("source_file")), **positions})
 
 
-def is_registration_line() -> Column:
+def is_registration_line(cells: Column | str = "cells") -> Column:
     """Whether ``cells`` has a serial number or an office. Other rows are blank lines and notes."""
-    return F.expr("get(cells, 0) IS NOT NULL OR get(cells, 1) IS NOT NULL")
+    return F.get(cells, 0).isNotNull() | F.get(cells, 1).isNotNull()
 
 
 def read_count(text: Column) -> Column:

@@ -12,26 +12,27 @@ from voltatlas.plans.silver.ledger import FileLedger
 from voltatlas.plans.silver.loads import parsed_workbooks
 from voltatlas.plans.silver.tables import FAMILY_TABLES
 from voltatlas.sources.landing import FAMILIES, Family, is_selected, read_landing
+from voltatlas.storage.datasets import all_or_nothing
 from voltatlas.storage.scratch import materialize, new_folder
 
 # A run for the first quarter's files, one for the rest, and one for whatever has landed meanwhile.
 CATCH_UP_RUNS = (datetime(2026, 4, 1, tzinfo=UTC), None, None)
 
 
-def add_workbooks(landed: DataFrame, silver_dir: str, run_no: int, families: Sequence[Family]) -> None:
-    """Add the ``landed`` workbooks to the silver datasets as one run.
+def add_workbooks(landed: DataFrame, ledger: FileLedger, run_no: int, families: Sequence[Family]) -> None:
+    """Add the ``landed`` workbooks to the silver datasets and to their ``ledger``, as one run.
 
-    The ledger is written last. A run that stops before that is repeated under the same number, and its
-    rows then take the place of those that the first attempt left, so none is lost or doubled.
+    All is written with the ledger's seal. No reader and no other job ever sees the rows of a run that
+    stopped, so none can be lost or doubled, whatever happens before the run is repeated.
     """
     spark = landed.sparkSession
 
     def add(family: Family) -> None:
-        FAMILY_TABLES[family].dataset(spark, silver_dir).append(batch.typed_rows(family), run_no)
+        FAMILY_TABLES[family].dataset(spark, ledger.silver_dir, ledger.seal).append(batch.typed_rows(family), run_no)
 
     with parsed_workbooks(landed, families) as batch:
-        run_together(spark, *[partial(add, family) for family in families])
-        FileLedger(spark, silver_dir).entries.append(batch.ledger_entries(run_no), run_no)
+        record = partial(ledger.entries.append, batch.ledger_entries(run_no), run_no)
+        run_together(spark, record, *[partial(add, family) for family in families])
 
 
 def load_new_files(
@@ -39,7 +40,6 @@ def load_new_files(
 ) -> int | None:
     """Load the workbooks that aren't in the ledger. Returns the run's number, or None if none was needed."""
     ledger = FileLedger(spark, silver_dir)
-    ledger.require_agreement()
     landed = read_landing(spark, landing).where(is_selected())
     if landed_before:
         landed = landed.where(F.col("modified_at") < landed_before)
@@ -52,8 +52,9 @@ def load_new_files(
             return None
         recent = landed.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest)))
         landed = recent.join(new, "file_path", "left_semi")
-    run_no = ledger.next_run_no()
-    add_workbooks(landed, silver_dir, run_no, FAMILIES)
+    run_no = ledger.last_run_no() + 1
+    with all_or_nothing(spark, silver_dir) as seal:
+        add_workbooks(landed, FileLedger(spark, silver_dir, seal), run_no, FAMILIES)
     return run_no
 
 
@@ -70,4 +71,4 @@ def landing_incremental_load(
     silver_dir = silver_dir or new_folder(spark, "silver")
     for landed_before in runs:
         load_new_files(spark, landing, silver_dir, landed_before)
-    return FileLedger(spark, silver_dir).entries.read().drop("reason", "error")
+    return FileLedger(spark, silver_dir).latest().select("file_path", "family", "run_no", "status", "rows_loaded")

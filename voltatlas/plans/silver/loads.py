@@ -15,9 +15,10 @@ from voltatlas.plans.bronze.workbooks import open_workbooks
 from voltatlas.plans.silver import cleaning
 from voltatlas.plans.silver.classes import WideLayout
 from voltatlas.plans.silver.ledger import FileLedger
-from voltatlas.plans.silver.tables import FAMILY_TABLES, SILVER_STATION_TOTALS
+from voltatlas.plans.silver.tables import FAMILY_TABLES, SILVER_STATION_TOTALS, SILVER_STATIONS
 from voltatlas.sources.landing import FAMILIES, REGISTRATIONS, STATIONS, Family, read_landing
 from voltatlas.sources.tables import read_table
+from voltatlas.storage.datasets import ORIGIN, all_or_nothing
 from voltatlas.storage.scratch import new_folder, staged
 
 
@@ -28,21 +29,22 @@ class WorkbookBatch:
     records: DataFrame
 
     def typed_rows(self, family: Family) -> DataFrame:
-        """The silver rows of one family; registrations have a column for each vehicle class."""
-        of_family = F.col("family") == family.name
-        rows = self.records.where(F.col("loaded") & of_family)
+        """The silver rows of one family, with their file as `ORIGIN`; registrations have a column per class."""
+        usable = self.records.where(F.isnull("reason") & (F.col("family") == family.name))
+        sheets = usable.withColumn(ORIGIN, F.col("file_path"))
         if family == REGISTRATIONS:
-            files = self.records.where(F.expr("row_no IS NULL AND reason IS NULL") & of_family)
-            layout = WideLayout.covering(cleaning.describe_sheets(files), cleaning.REGISTRATION_COLUMNS)
-            located = layout.locate(cleaning.describe_sheets(rows))
-            return gathered(layout.widen(cleaning.type_registration_cells(located)))
+            sheets = cleaning.describe_sheets(sheets)
+            layout = WideLayout.covering(sheets, (*cleaning.REGISTRATION_COLUMNS, ORIGIN))
+            rows = layout.locate(sheets).select("*", F.inline("lines"))
+            return gathered(layout.widen(cleaning.type_registration_cells(rows)))
         cells = [f"get(cells, {at}) AS {name}" for at, name in enumerate(cleaning.STATION_SHEET_COLUMNS)]
-        return gathered(cleaning.type_station_columns(rows.selectExpr(*cells)))
+        rows = sheets.select(ORIGIN, F.inline("lines")).selectExpr(ORIGIN, *cells)
+        return gathered(cleaning.type_station_columns(rows, ORIGIN))
 
     def ledger_entries(self, run_no: int) -> DataFrame:
         """One row per file: whether it was loaded, with how many rows, or else why not."""
-        per_file = self.records.groupBy("file_path", "family", "reason", "error")
-        return per_file.agg(F.count_if("loaded").alias("rows_loaded")).selectExpr(
+        per_file = self.records.groupBy("file_path", "family", "reason", "error", "digest")
+        return per_file.agg(F.sum(F.size("lines")).alias("rows_loaded")).selectExpr(
             "file_path",
             "family",
             f"{run_no} AS run_no",
@@ -50,28 +52,30 @@ class WorkbookBatch:
             "rows_loaded",
             "reason",
             "error",
+            "digest",
         )
 
 
 @contextmanager
 def parsed_workbooks(landed: DataFrame, families: Sequence[Family] = FAMILIES) -> Iterator[WorkbookBatch]:
     """Parse the ``landed`` workbooks of ``families`` once, for use until the block ends."""
-    is_line = (F.col("family") != REGISTRATIONS.name) | cleaning.is_registration_line()
-    loaded = F.expr("reason IS NULL AND row_no IS NOT NULL") & is_line
-    with staged(open_workbooks(landed, families).withColumn("loaded", loaded)) as records:
+    is_other_family = F.col("family") != REGISTRATIONS.name
+    lines = F.filter("lines", lambda line: is_other_family | cleaning.is_registration_line(line["cells"]))
+    with staged(open_workbooks(landed, families).withColumn("lines", lines)) as records:
         yield WorkbookBatch(records)
 
 
 def load_in_full(landed: DataFrame, silver_dir: str, *families: Family) -> list[DataFrame]:
-    """Replace the datasets and ledger entries of ``families``; returns the stored rows of each."""
+    """Replace the datasets and ledger entries of ``families``, all at once; returns the stored rows of each."""
     spark = landed.sparkSession
-    ledger = FileLedger(spark, silver_dir)
 
     def load(family: Family) -> DataFrame:
-        return FAMILY_TABLES[family].dataset(spark, silver_dir).replace(batch.typed_rows(family))
+        return FAMILY_TABLES[family].dataset(spark, silver_dir, seal).replace(batch.typed_rows(family))
 
-    with parsed_workbooks(landed, families) as batch, ledger.full_load(families):
-        record = partial(ledger.restart, batch.ledger_entries(run_no=1), families)
+    with parsed_workbooks(landed, families) as batch, all_or_nothing(spark, silver_dir) as seal:
+        ledger = FileLedger(spark, silver_dir, seal)
+        run_no = ledger.last_run_no() + 1
+        record = partial(ledger.restart, batch.ledger_entries(run_no), families, run_no)
         _, *stored = run_together(spark, record, *[partial(load, family) for family in families])
     return stored
 
@@ -83,6 +87,20 @@ def city_totals(stations: DataFrame) -> DataFrame:
     )
 
 
+def stored_city_totals(spark: SparkSession, silver_dir: str) -> DataFrame | None:
+    """The stored `city_totals`, unless there are none or the stored stations have changed since."""
+    totals, stations = (table.dataset(spark, silver_dir) for table in (SILVER_STATION_TOTALS, SILVER_STATIONS))
+    return totals.read() if (counted := stations.contents()) and counted.version == totals.last_batch() else None
+
+
+def update_city_totals(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Like `stored_city_totals`, but counts and stores them anew where that gives none."""
+    totals, stations = (table.dataset(spark, silver_dir) for table in (SILVER_STATION_TOTALS, SILVER_STATIONS))
+    if (stored := stored_city_totals(spark, silver_dir)) is not None:
+        return stored
+    return totals.replace(city_totals(stations.read()), batch=stations.contents().version)
+
+
 def silver_registrations_load(spark: SparkSession, landing: str, silver_dir: str | None = None) -> DataFrame:
     """Load all registration workbooks into one typed dataset, partitioned by year.
 
@@ -108,5 +126,7 @@ def silver_station_city_totals(
     spark: SparkSession, data_dir: str, silver_dir: str | None = None
 ) -> DataFrame:
     """Count stations and charging points per city and store the aggregate."""
-    totals = city_totals(read_table(spark, data_dir, "stations"))
-    return SILVER_STATION_TOTALS.dataset(spark, silver_dir or new_folder(spark, "silver")).replace(totals)
+    if silver_dir == data_dir and SILVER_STATIONS.dataset(spark, silver_dir).exists():
+        return update_city_totals(spark, silver_dir)
+    totals = SILVER_STATION_TOTALS.dataset(spark, silver_dir or new_folder(spark, "silver"))
+    return totals.replace(city_totals(read_table(spark, data_dir, "stations")), batch=data_dir)

@@ -1,25 +1,22 @@
 """The landing zone: one row per landed file, whether it is a folder tree or a table.
 
 A landing location is either the root of a folder tree or a folder with the table ``landing_files``, in
-which each row holds a file. The table is the better form for many millions of small workbooks, because
-Spark keeps a listing of all files of a folder tree in memory.
+which each row holds a file. The table is the faster form for many millions of small workbooks.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.sources.tables import parquet_path, read_table
+from voltatlas.sources.trees import list_tree, with_content
 from voltatlas.storage import files
 
 LANDING_TABLE = "landing_files"
 WORKBOOK_SUFFIX = ".xlsx"
 
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
-
 
 @dataclass(frozen=True)
 class Family:
@@ -58,43 +55,8 @@ def is_landing_table(spark: SparkSession, landing: str) -> bool:
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """``file_path`` (relative), ``modified_at``, ``file_bytes`` and ``size_bytes`` of every landed file.
-
-    In a folder tree, names that start with '.' or '_' are hidden, as they are everywhere in Spark.
-    """
+    """``file_path`` (relative), ``modified_at``, ``file_bytes`` and ``size_bytes`` of every landed file."""
     if is_landing_table(spark, landing):
         table = read_table(spark, landing, LANDING_TABLE)
         return table.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return as_landed_files(scan, landing).unionByName(_empty_files(scan, landing))
-
-
-def as_landed_files(scan: DataFrame, root: str) -> DataFrame:
-    """Give a ``binaryFile`` scan or stream of the tree at ``root`` the columns of `read_landing`."""
-    return scan.select(
-        # Filters on a path that comes from the file metadata skip files without opening them.
-        _relative_path(scan.sparkSession, F.col("_metadata.file_path"), root),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
-    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    root_path = F.regexp_replace(F.lit(files.qualified(spark, root).rstrip("/")), _SCHEME_AND_HOST, "")
-    return F.substr(path, F.length(root_path) + 2).alias("file_path")
-
-
-def _empty_files(scan: DataFrame, root: str) -> DataFrame:
-    """Rows for the files of length 0, which Spark lists but leaves out of its scans.
-
-    Only paths are handled here, and no more of them than Spark's own listing already holds in memory.
-    """
-    spark = scan.sparkSession
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.select(_relative_path(spark, F.col("uri"), root))
-    paths = [path for (path,) in listed.join(as_landed_files(scan, root), "file_path", "left_anti").collect()]
-    times = pa.array([files.modified_at(spark, f"{root}/{path}") for path in paths], pa.timestamp("us", "UTC"))
-    empty = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string()), "modified_at": times}))
-    return empty.selectExpr("*", "X'' AS file_bytes", "0L AS size_bytes")
+    return with_content(list_tree(spark, landing), landing)

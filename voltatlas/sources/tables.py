@@ -5,6 +5,8 @@ dataset ``<name>`` that one of the jobs wrote. So every report runs on exported
 or serving folder of a refresh alike.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltatlas.storage import files
@@ -12,6 +14,7 @@ from voltatlas.storage.datasets import Dataset, MissingTableError
 
 SCHEMAS = {
     "landing_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "landing_revisions": "revision_id bigint, file_path string, modified_at timestamp, file_bytes binary",
     "expected_states": "folder_name string",
     "registration_sheets": """
         sheet_id bigint, file_path string, exported_at timestamp, received_at timestamp,
@@ -54,6 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_dataset(spark, data_dir, name).select(*declared)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, name: str, received_before: datetime | None) -> DataFrame:
+    """The rows of a table of deliveries that arrived before a time, or all for None."""
+    rows = read_table(spark, data_dir, name)
+    return rows.where(rows.received_at < received_before) if received_before else rows
+
+
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with every column that any of its files has."""
     path = parquet_path(data_dir, name)

@@ -1,41 +1,73 @@
 """Publishing datasets as named tables, and the control figures of what was published."""
 
+import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltatlas.storage import files
-from voltatlas.storage.datasets import Dataset
+from voltatlas.storage.datasets import ORIGIN, Dataset, MissingTableError
+
+_DATASET_PROPERTY = "voltatlas.dataset"
+_RELEASE = "release"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A published table: its catalog name, its dataset's folder name and the column that audits add up."""
+    """A published table: its catalog name, its dataset's folder name and the column that audits add up.
+
+    With ``hides_partitions``, the partition column only arranges the files, and the table doesn't have it.
+    """
 
     name: str
     folder: str
     control_column: str
     partition_by: tuple[str, ...] = ()
+    hides_partitions: bool = False
 
-    def dataset(self, spark: SparkSession, layer_dir: str) -> Dataset:
+    def dataset(self, spark: SparkSession, layer_dir: str, seal: str | None = None) -> Dataset:
         """The dataset behind the table, in the folder of its layer."""
-        return Dataset(spark, f"{layer_dir}/{self.folder}", self.partition_by)
+        return Dataset(spark, f"{layer_dir}/{self.folder}", self.partition_by, seal)
 
 
 def publish(spark: SparkSession, layer_dir: str, tables: Iterable[Table]) -> None:
     """Create or replace ``tables`` in the current database, from their datasets in ``layer_dir``.
 
     The tables are external and point at the datasets' files, so publishing copies no rows and dropping
-    an earlier table deletes none. All tables are prepared under other names before the first is swapped.
+    an earlier table deletes none. After a failure all the earlier tables are back in place. What was
+    published is noted in ``layer_dir``, for `register`.
     """
-    drafts = {table.name: _create_draft(table, table.dataset(spark, layer_dir)) for table in tables}
-    for name, draft in drafts.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    definitions = {table.name: _define(table, table.dataset(spark, layer_dir)) for table in tables}
+    number, released = _last_release(spark, layer_dir)
+    with _swapped_in(spark, layer_dir, definitions):
+        files.write_json(spark, f"{layer_dir}/_published/{_RELEASE}={number + 1}", released | definitions)
+
+
+def register(spark: SparkSession, layer_dir: str, tables: Sequence[Table]) -> None:
+    """Make ``tables`` known to this session's catalog exactly as they were last published. Writes no file."""
+    _, released = _last_release(spark, layer_dir)
+    for table in tables:
+        if table.name not in released:
+            raise MissingTableError(f"The table {table.name} has never been published from {layer_dir}.")
+        for part in released[table.name]["parts"]:
+            if not files.exists(spark, folder := f"{layer_dir}/{table.folder}/{part}"):
+                raise MissingTableError(f"The table {table.name} has lost its folder {folder}.")
+    with _swapped_in(spark, layer_dir, {table.name: released[table.name] for table in tables}):
+        pass
+
+
+def is_published_from(spark: SparkSession, layer_dir: str, table: Table) -> bool:
+    """Whether the catalog's table of that name stands for the dataset in ``layer_dir``."""
+    if not spark.catalog.tableExists(table.name):
+        return False
+    properties = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").first()[0]).get("table_properties", {})
+    return properties.get(_DATASET_PROPERTY) == files.qualified(spark, f"{layer_dir}/{table.folder}")
 
 
 def control_figures(spark: SparkSession, table: Table, by: Sequence[str] = ()) -> DataFrame:
@@ -54,15 +86,63 @@ def control_report(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
     return reduce(DataFrame.unionByName, (control_figures(spark, table) for table in tables))
 
 
-def _create_draft(table: Table, dataset: Dataset) -> str:
-    spark = dataset.spark
-    # A table has one location, so the batches of incremental loads are brought together first.
-    columns = dataset.consolidate().schema.toNullable().toDDL()
-    (folder,) = dataset.folders()
-    location = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-    draft = f"{table.name}_draft_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {partitioning} LOCATION '{location}'")
-    if table.partition_by:
-        spark.catalog.recoverPartitions(draft)
-    return draft
+def partition_report(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
+    """``row_count`` and ``control_sum`` of each partition of the tables, or of the whole of one that has none."""
+    figures = (control_figures(spark, table, table.partition_by).drop("column_count") for table in tables)
+    return reduce(lambda report, more: report.unionByName(more, allowMissingColumns=True), figures)
+
+
+def _define(table: Table, dataset: Dataset) -> dict:
+    # A table or partition has one location, so the batches of incremental loads are brought together first.
+    contents = dataset.consolidate()
+    hidden = (ORIGIN, *(table.partition_by if table.hides_partitions else ()))
+    return {
+        "folder": table.folder,
+        "columns": StructType([column for column in contents.schema.toNullable() if column.name not in hidden]).toDDL(),
+        "partition_by": [name for name in table.partition_by if name not in hidden],
+        "parts": (table.partition_by and dataset.partitions(contents.parts)) or [*contents.parts][-1:],
+    }
+
+
+def _last_release(spark: SparkSession, layer_dir: str) -> tuple[int, dict[str, dict]]:
+    number = max(files.numbered_entries(spark, f"{layer_dir}/_published", _RELEASE), default=0)
+    return number, files.read_json(spark, f"{layer_dir}/_published/{_RELEASE}={number}") if number else {}
+
+
+@contextmanager
+def _swapped_in(spark: SparkSession, layer_dir: str, definitions: dict[str, dict]) -> Iterator[None]:
+    """Put new tables in place. The earlier ones only step aside until the block ends, and return if it fails."""
+    tag = uuid.uuid4().hex[:12]
+
+    def rename(old: str, new: str) -> None:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        undo.callback(spark.sql, f"ALTER TABLE {new} RENAME TO {old}")
+
+    earlier = [name for name in definitions if spark.catalog.tableExists(name)]
+    with ExitStack() as undo:
+        for name, definition in definitions.items():
+            undo.callback(spark.sql, f"DROP TABLE IF EXISTS {name}_draft_{tag}")
+            _create(spark, f"{name}_draft_{tag}", layer_dir, **definition)
+        for name in definitions:
+            if name in earlier:
+                rename(name, f"{name}_earlier_{tag}")
+            rename(f"{name}_draft_{tag}", name)
+        yield
+        undo.pop_all()
+    for name in earlier:
+        spark.sql(f"DROP TABLE {name}_earlier_{tag}")
+
+
+def _create(
+    spark: SparkSession, name: str, layer_dir: str, folder: str, columns: str, partition_by: list[str], parts: list[str]
+) -> None:
+    dataset = files.qualified(spark, f"{layer_dir}/{folder}").replace("\\", "\\\\").replace("'", "\\'")
+    statement = f"CREATE TABLE {name} ({columns}) USING parquet TBLPROPERTIES ('{_DATASET_PROPERTY}' = '{dataset}')"
+    if not partition_by:
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        spark.sql(f"{statement} LOCATION '{dataset}/{pattern}'")
+        return
+    spark.sql(f"{statement} PARTITIONED BY ({partition_by[0]}) LOCATION '{dataset}/{parts[-1].partition('/')[0]}'")
+    specs = {part: part.partition("/")[2].replace("__HIVE_DEFAULT_PARTITION__", "NULL") for part in parts}
+    if partitions := [f"PARTITION ({spec}) LOCATION '{dataset}/{part}'" for part, spec in specs.items() if spec]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")

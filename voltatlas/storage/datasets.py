@@ -1,12 +1,15 @@
 """Parquet datasets whose readers never see half of a write.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a
-fresh ``dataset_version=<n>`` subfolder instead and ends with a small note that names the subfolders now
-in force. Readers follow the newest note, so a job that dies midway changes nothing, and a job may read
-the dataset that it replaces. A dataset has one writer at a time. Superseded versions are not deleted.
+fresh ``dataset_version=<n>`` subfolder instead and ends with a small note that names the folders now in
+force. Readers follow the newest note, so a job that dies midway changes nothing, and a job may read the
+dataset that it replaces. A dataset has one writer at a time. Superseded folders are not deleted.
 """
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,8 +17,15 @@ from pyspark.sql.types import StructType
 from voltatlas.storage import files
 
 VERSION = "dataset_version"
+# A stored column that tells where a row came from. Readers and published tables don't show it.
+ORIGIN = "_origin"
+
 _NOTE = "_contents.json"
-_FULL_LOAD = "full"
+# This many appended folders of the same number of batches are rewritten as one.
+_MERGED_AT_ONCE = 8
+
+# The last version that this process has seen of each dataset, so that a long stream needn't list them all.
+_last_seen: dict[str, int] = {}
 
 
 class MissingTableError(FileNotFoundError):
@@ -24,96 +34,144 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Contents:
-    """The columns of a dataset, and the version that holds each of its batches."""
+    """What the write ``version`` left in force.
+
+    ``parts`` are folders, relative to the dataset, each with the number of appended batches in it.
+    ``last_batch`` is the label that a writer last gave, to tell later how far it has come.
+    """
 
-    schema: StructType
-    batches: dict[str, int]
+    version: int = 0
+    schema: StructType = field(default_factory=StructType)
+    parts: dict[str, int] = field(default_factory=dict)
+    last_batch: int | str | None = None
 
     def merged_schema(self, rows: DataFrame) -> StructType:
         """The schema, extended by the columns that only ``rows`` have."""
         known = {name.lower() for name in self.schema.names}
-        return StructType([*self.schema, *(field for field in rows.schema if field.name.lower() not in known)])
+        return StructType([*self.schema, *(column for column in rows.schema if column.name.lower() not in known)])
+
+
+@contextmanager
+def all_or_nothing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A seal for datasets directly in ``folder``. What is written with it counts all at once when the block ends."""
+    seal = f"_seals/{uuid.uuid4().hex}"
+    yield seal
+    files.write_json(spark, f"{folder}/{seal}", {})
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A Parquet dataset at ``path``, optionally partitioned."""
+    """A Parquet dataset at ``path``, optionally partitioned by one column, or written with a ``seal``."""
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
+    seal: str | None = None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content. Returns the content, read back."""
-        return self._write(rows, _FULL_LOAD, earlier=None)
+    def replace(self, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, labelled ``batch`` or as before. Returns the content, read back."""
+        if batch is None:
+            batch = self.last_batch()
+        return self._scan(self._write(rows, Contents(last_batch=batch)))
 
-    def append(self, rows: DataFrame, batch: int | str) -> DataFrame:
-        """Add ``rows``, merging columns by name. Returns the whole content, read back.
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Add ``rows``, merging columns by name, unless ``batch`` was added last and so is being replayed.
 
-        Rows written earlier as the same ``batch`` give way, so a replay doubles nothing.
+        Small folders are merged like the digits of a counter. Their number grows with the logarithm of the
+        number of batches, and so does the number of times that a row is rewritten.
         """
-        return self._write(rows, str(batch), earlier=self.contents())
-
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Overwrite just the partitions that ``rows`` fall in. Returns the whole content, read back.
-
-        This is Spark's dynamic overwrite, in place: it stages the new files and swaps whole partition
-        folders at the end, and the files of all other partitions stay as they are.
+        contents = self.contents() or Contents()
+        if batch == contents.last_batch:
+            return
+        contents, batches = self._write(rows, replace(contents, last_batch=batch), batches=1), 1
+        while len(alike := [part for part, held in contents.parts.items() if held == batches]) >= _MERGED_AT_ONCE:
+            merged = self._scan(replace(contents, parts=dict.fromkeys(alike)), with_origin=True)
+            others = {part: held for part, held in contents.parts.items() if held != batches}
+            batches *= _MERGED_AT_ONCE
+            contents = self._write(merged, replace(contents, parts=others), batches)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[int | None] = ()) -> DataFrame:
+        """Replace the partitions that ``rows`` fall in and those of the values ``emptied``.
+
+        The files of all other partitions stay as they are. Returns the whole content, read back.
         """
-        earlier = self.consolidate()
-        (version,) = earlier.batches.values()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder(version), partitionBy=list(self.partition_by))
-        return self._commit(self._next_version(), Contents(earlier.merged_schema(rows), earlier.batches))
+        earlier, version = self._required_contents(), self._store(rows)
+        written = self.partitions([_part(version)])
+        values = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in emptied)
+        replaced = {part.split("/")[1] for part in written} | {f"{self.partition_by[0]}={value}" for value in values}
+        kept = [part for part in self.partitions(earlier.parts) if part.split("/")[1] not in replaced]
+        parts = dict.fromkeys([*kept, _part(version)], 0)
+        return self._scan(self._commit(Contents(version, earlier.merged_schema(rows), parts, earlier.last_batch)))
 
     def consolidate(self) -> Contents:
-        """Bring appended batches together in one folder, unless there is only one."""
-        if len(self._required_contents().batches) > 1:
-            self.replace(self.read())
+        """Rewrite the dataset, unless each partition, or the whole if it has none, is a single folder already."""
+        parts = self._required_contents().parts
+        names = [part.partition("/")[2] for part in (self.partitions(parts) if self.partition_by else parts)]
+        if len(set(names)) < len(names):
+            self.replace(self.read(with_origin=True))
         return self._required_contents()
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows; ``with_version`` adds the column `VERSION`, which rises with every write."""
-        rows = self._scan(self._required_contents())
-        return rows if with_version else rows.drop(VERSION)
+    def read(self, with_origin: bool = False) -> DataFrame:
+        """The current rows; ``with_origin`` includes the column `ORIGIN`, if any was stored."""
+        return self._scan(self._required_contents(), with_origin)
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
         return self.contents() is not None
 
+    def last_batch(self) -> int | str | None:
+        """The label of the last finished write that had one."""
+        return (self.contents() or Contents()).last_batch
+
     def contents(self) -> Contents | None:
         """What the newest finished write left in force."""
-        for version in reversed(self._versions()):
-            path = f"{self._folder(version)}/{_NOTE}"
-            if files.exists(self.spark, path):
-                note = files.read_json(self.spark, path)
-                return Contents(StructType.fromJson(note["schema"]), note["batches"])
+        for version in range(self._last_version(), 0, -1):
+            path = f"{self.path}/{_part(version)}/{_NOTE}"
+            if files.exists(self.spark, path) and self._is_sealed((note := files.read_json(self.spark, path))["seal"]):
+                return Contents(version, StructType.fromJson(note["schema"]), note["parts"], note["last_batch"])
         return None
 
+    def partitions(self, parts: Iterable[str]) -> list[str]:
+        """The folders of single partitions that make up ``parts``."""
+        return [
+            folder
+            for part in parts
+            for folder in ([part] if "/" in part else files.subfolders(self.spark, self.path, part))
+        ]
+
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the current rows."""
-        return [self._folder(version) for version in self._required_contents().batches.values()]
+        return [f"{self.path}/{part}" for part in self._required_contents().parts]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced and failed writes, for a retention job to expire."""
-        in_force = set(self._required_contents().batches.values())
-        return [self._folder(n) for n in self._versions() if n < max(in_force) and n not in in_force]
-
-    def _write(self, rows: DataFrame, batch: str, earlier: Contents | None) -> DataFrame:
-        earlier = earlier or Contents(StructType(), {})
-        version = self._next_version()
-        rows.write.parquet(self._folder(version), partitionBy=list(self.partition_by) or None)
-        return self._commit(version, Contents(earlier.merged_schema(rows), {**earlier.batches, batch: version}))
-
-    def _commit(self, version: int, contents: Contents) -> DataFrame:
-        note = {"schema": contents.schema.jsonValue(), "batches": contents.batches}
-        files.write_json(self.spark, f"{self._folder(version)}/{_NOTE}", note)
-        return self._scan(contents).drop(VERSION)
-
-    def _scan(self, contents: Contents) -> DataFrame:
-        schema = StructType([*contents.schema]).add(VERSION, "integer")
-        folders = map(self._folder, contents.batches.values())
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        """Folders of replaced and failed writes, for a retention job to expire once the dataset is published."""
+        contents = self._required_contents()
+        in_force = {part.partition("/")[0] for part in contents.parts}
+        earlier = (n for n in files.numbered_entries(self.spark, self.path, VERSION) if n < contents.version)
+        return [f"{self.path}/{part}" for part in map(_part, earlier) if part not in in_force]
+
+    def _write(self, rows: DataFrame, beside: Contents, batches: int = 0) -> Contents:
+        version = self._store(rows)
+        parts = beside.parts | {_part(version): batches}
+        return self._commit(Contents(version, beside.merged_schema(rows), parts, beside.last_batch))
+
+    def _store(self, rows: DataFrame) -> int:
+        version = self._last_version() + 1
+        rows.write.parquet(f"{self.path}/{_part(version)}", partitionBy=list(self.partition_by) or None)
+        return version
+
+    def _commit(self, contents: Contents) -> Contents:
+        note = vars(contents) | {"schema": contents.schema.jsonValue(), "seal": self.seal}
+        files.write_json(self.spark, f"{self.path}/{_part(contents.version)}/{_NOTE}", note)
+        return contents
+
+    def _is_sealed(self, seal: str | None) -> bool:
+        return seal in (None, self.seal) or files.exists(self.spark, f"{self.path.rpartition('/')[0]}/{seal}")
+
+    def _scan(self, contents: Contents, with_origin: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*contents.schema]).add(VERSION, "integer"))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{part}" for part in contents.parts))
+        return rows.drop(VERSION) if with_origin else rows.drop(VERSION, ORIGIN)
 
     def _required_contents(self) -> Contents:
         contents = self.contents()
@@ -121,11 +179,15 @@ class Dataset:
             raise MissingTableError(f"Nothing has been written to {self.path} yet.")
         return contents
 
-    def _versions(self) -> list[int]:
-        return files.numbered_entries(self.spark, self.path, VERSION)
+    def _last_version(self) -> int:
+        version = _last_seen.get(self.path)
+        if not version or not files.exists(self.spark, f"{self.path}/{_part(version)}"):
+            version = max(files.numbered_entries(self.spark, self.path, VERSION), default=0)
+        while version and files.exists(self.spark, f"{self.path}/{_part(version + 1)}"):
+            version += 1
+        _last_seen[self.path] = version
+        return version
 
-    def _next_version(self) -> int:
-        return max(self._versions(), default=0) + 1
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+def _part(version: int) -> str:
+    return f"{VERSION}={version}"

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,12 +27,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """When the file was last written."""
-    system, location = locate(spark, path)
-    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
-
-
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of a Parquet file states."""
     system, location = locate(spark, unquote(uri))
@@ -62,6 +55,13 @@ def numbered_entries(spark: SparkSession, folder: str, label: str) -> list[int]:
     return sorted(int(number) for key, _, number in names if key == label and number.isdigit())
 
 
+def subfolders(spark: SparkSession, root: str, folder: str) -> list[str]:
+    """The partition folders within ``folder``; all paths are relative to ``root``."""
+    system, location = locate(spark, f"{root}/{folder}")
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(f"{folder}/{name}" for name in names if "=" in name)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = locate(spark, path)

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltatlas.storage import files
 
+_cleaning_block: ContextVar[ExitStack | None] = ContextVar("cleaning_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without, and gets a temporary one."""
@@ -30,8 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared table and read on from there.
 
     This cuts the lineage in a way that survives lost executors, and it shows the planner the true size
-    of the rows. The table is removed when the application ends.
+    of the rows. The table is removed when the application ends, or a surrounding `cleaned_up` block.
     """
+    if block := _cleaning_block.get():
+        return block.enter_context(staged(rows))
     folder = new_folder(rows.sparkSession, "step")
     stored = _store(rows, folder)
     system, location = files.locate(rows.sparkSession, folder)
@@ -50,6 +55,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+@contextmanager
+def cleaned_up() -> Iterator[None]:
+    """A block whose results are all stored by its end, so that what is materialized in it can go then."""
+    with ExitStack() as block:
+        block.callback(_cleaning_block.reset, _cleaning_block.set(block))
+        yield
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="voltatlas-")

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltatlas.operators.keyed import greatest_per_key
-from voltatlas.storage.datasets import VERSION, Dataset
+from voltatlas.storage.datasets import Dataset
+
+_BATCH = "batch_no"
 
 
 @dataclass(frozen=True)
@@ -14,23 +17,23 @@ class CurrentTable:
     """Each batch stores only its own rows, and readers take each key's greatest by ``newest_by``.
 
     By default that is the row written last. A batch costs what it brings and not what the table holds.
-    After ``compact_after`` batches the table is rewritten once, which keeps reading cheap.
+    Every ``compact_after`` batches the superseded rows are dropped, which keeps reading cheap.
     """
 
     dataset: Dataset
     keys: Sequence[str]
-    newest_by: Sequence[str] = (VERSION,)
+    newest_by: Sequence[str] = (_BATCH,)
     compact_after: int = 20
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store one row for each key that a batch has news of. Replaying a batch changes nothing."""
-        self.dataset.append(changed, batch)
-        if len(self.dataset.folders()) > self.compact_after:
-            self.dataset.replace(self.read())
+        self.dataset.append(changed.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
+        if batch and batch % self.compact_after == 0:
+            self.dataset.replace(self._newest())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self.dataset.read(with_version=True)
-        if len(self.dataset.folders()) > 1:
-            rows = greatest_per_key(rows, self.keys, self.newest_by)
-        return rows.drop(VERSION)
+        return self._newest().drop(_BATCH)
+
+    def _newest(self) -> DataFrame:
+        return greatest_per_key(self.dataset.read(), self.keys, self.newest_by)

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from voltatlas.sources.landing import LANDING_TABLE, as_landed_files, is_landing_table
+from voltatlas.sources.landing import LANDING_TABLE, is_landing_table
 from voltatlas.sources.tables import SCHEMAS
+from voltatlas.sources.trees import LISTING_COLUMNS, list_tree, with_content
+from voltatlas.storage import files
+from voltatlas.storage.scratch import cleaned_up, new_folder
+
+BatchHandler = Callable[[DataFrame, int], None]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 # Without a watermark the state only grows, so it is kept on disk and checkpointed as changes.
@@ -43,22 +47,43 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return _reader(spark, pace).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_landing(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
-    """The files of a landing table or folder tree as they arrive."""
-    if is_landing_table(spark, landing):
-        return stream_table(spark, landing, LANDING_TABLE, pace)
-    reader = _reader(spark, pace).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return as_landed_files(reader.option("recursiveFileLookup", True).load(landing), landing)
-
+def follow_landing(spark: SparkSession, landing: str, handle: BatchHandler, checkpoint_dir: str, pace: Pace) -> None:
+    """`run_stream` over the files of a landing table or folder tree, as they arrive.
 
-def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, pace: Pace
-) -> None:
+    Spark's file stream would miss some files of a tree. So the tree is listed in tasks, new paths are added
+    to a table of arrivals beside the checkpoint, and the stream reads that table.
+    """
+    if is_landing_table(spark, landing):
+        run_stream(stream_table(spark, landing, LANDING_TABLE, pace), handle, checkpoint_dir, pace)
+        return
+    arrivals = f"{checkpoint_dir}_arrivals"
+    files.make_folder(spark, arrivals)
+
+    def handle_listed(listing: DataFrame, number: int) -> None:
+        handle(with_content(listing, landing), number)
+
+    def catch_up(is_first: bool) -> None:
+        with cleaned_up():
+            known = spark.read.schema(LISTING_COLUMNS).parquet(arrivals)
+            new = list_tree(spark, landing).join(known, "file_path", "left_anti")
+            if not is_first and new.isEmpty():
+                return
+            new.hint("rebalance").write.option("maxRecordsPerFile", pace.files_per_batch).parquet(arrivals, "append")
+        listings = _reader(spark, Pace(files_per_batch=1)).schema(LISTING_COLUMNS).parquet(arrivals)
+        run_stream(listings, handle_listed, checkpoint_dir, UNTIL_DRAINED)
+
+    catch_up(is_first=True)
+    if pace.poll_every:
+        clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        run_stream(clock, lambda *_: catch_up(is_first=False), new_folder(spark, "clock"), pace)
+
+
+def run_stream(stream: DataFrame, handle: BatchHandler, checkpoint_dir: str, pace: Pace) -> None:
     """Give each batch's new or changed rows to ``handle``, with a number that is the same on a replay."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(cleaned_up()(handle))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
     )

@@ -8,12 +8,13 @@ from voltatlas.plans.deliveries.registrations import DELIVERY_ORDER, read_usable
 from voltatlas.plans.deliveries.revisions import FIGURES, HAS_WHOLE_KEY
 from voltatlas.plans.silver.cleaning import REGISTRATION_COLUMNS, type_registration_cells
 from voltatlas.plans.silver.incremental import add_workbooks
+from voltatlas.plans.silver.ledger import FileLedger
 from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS
 from voltatlas.sources.landing import REGISTRATIONS
-from voltatlas.storage.datasets import Dataset
+from voltatlas.storage.datasets import Dataset, all_or_nothing
 from voltatlas.storage.scratch import new_folder
 from voltatlas.streaming.current import CurrentTable
-from voltatlas.streaming.feeds import UNTIL_DRAINED, Pace, run_stream, stream_landing, stream_table
+from voltatlas.streaming.feeds import UNTIL_DRAINED, Pace, follow_landing, run_stream, stream_table
 
 
 def stream_landing_registrations(
@@ -22,14 +23,21 @@ def stream_landing_registrations(
     """Load registration workbooks into silver as they land, each exactly once, and return the dataset.
 
     The ledger records every file, the skipped ones with their reason. The stream keeps track of files by
-    its checkpoint, so ``silver_dir`` must not also be the target of batch loads.
+    its checkpoint, so batch loads must not put the same workbooks into ``silver_dir``.
     """
     silver_dir = silver_dir or new_folder(spark, "stream")
 
     def load(landed: DataFrame, number: int) -> None:
-        add_workbooks(landed, silver_dir, number + 1, [REGISTRATIONS])
+        with all_or_nothing(spark, silver_dir) as seal:
+            # A batch is replayed if the stream died just after storing it, and other jobs may have run since.
+            batches = Dataset(spark, f"{silver_dir}/stream_batches", seal=seal)
+            if number != batches.last_batch():
+                ledger = FileLedger(spark, silver_dir, seal)
+                run_no = ledger.last_run_no() + 1
+                add_workbooks(landed, ledger, run_no, [REGISTRATIONS])
+                batches.append(spark.sql(f"SELECT {number}L AS batch_no, {run_no} AS run_no"), number)
 
-    run_stream(stream_landing(spark, landing, pace), load, f"{silver_dir}/checkpoints/registrations", pace)
+    follow_landing(spark, landing, load, f"{silver_dir}/checkpoints/registrations", pace)
     return SILVER_REGISTRATIONS.dataset(spark, silver_dir).read().select(*REGISTRATION_COLUMNS)
 
 

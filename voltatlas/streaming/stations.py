@@ -9,7 +9,7 @@ from voltatlas.functions.names import plain_name
 from voltatlas.plans.deliveries.stations import intake_datasets, split_by_problems, without_resent_rows
 from voltatlas.plans.silver.cleaning import type_station_columns
 from voltatlas.plans.silver.loads import city_totals
-from voltatlas.storage.datasets import Dataset
+from voltatlas.storage.datasets import Dataset, all_or_nothing
 from voltatlas.storage.scratch import new_folder, staged
 from voltatlas.streaming.current import CurrentTable
 from voltatlas.streaming.feeds import UNTIL_DRAINED, Pace, run_stream, stream_table
@@ -22,16 +22,17 @@ def stream_station_intake(
 ) -> DataFrame:
     """Route each arriving station row to the accepted or the quarantine table, exactly once."""
     output_dir = output_dir or new_folder(spark, "stream")
-    accepted, quarantine = intake_datasets(spark, output_dir)
 
     def route(new_rows: DataFrame, number: int) -> None:
         # Reading the batch twice would update the state twice.
-        with staged(new_rows) as rows:
+        with staged(new_rows) as rows, all_or_nothing(spark, output_dir) as seal:
+            accepted, quarantine = intake_datasets(spark, output_dir, seal)
             passing, failing = split_by_problems(rows)
             run_together(spark, lambda: accepted.append(passing, number), lambda: quarantine.append(failing, number))
 
     feed = without_resent_rows(stream_table(spark, data_dir, "station_rows", pace))
     run_stream(feed, route, f"{output_dir}/checkpoints/station_intake", pace)
+    accepted, quarantine = intake_datasets(spark, output_dir)
     columns = ("row_id", "source_file", "exported_at")
     return (
         accepted.read()
