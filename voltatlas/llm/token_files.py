@@ -19,15 +19,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from xxhash import xxh64_intdigest
 
 from voltatlas.llm.arrays import mix
 from voltatlas.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
+from voltatlas.storage.task_files import resolve
 
 MANIFEST = "store.json"
 KEY = np.dtype("<i8")
@@ -105,26 +104,20 @@ def write_index(folder: str, part: int, hashes: np.ndarray, **locations: np.ndar
 
 def reading(folder: str, name: str) -> pa.NativeFile:
     """A file of the store, open for random access."""
-    system, path = _resolve(folder)
+    system, path = resolve(folder)
     return system.open_input_file(f"{path}/{name}")
 
 
 @contextmanager
 def writing(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that gets its name only once it is whole, so lost and repeated tasks do no harm."""
-    system, path = _resolve(folder)
+    system, path = resolve(folder)
     draft = f"{path}/_{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream:
         yield stream
     system.move(draft, f"{path}/{name}")
 
 
-def _resolve(folder: str) -> tuple[FileSystem, str]:
-    if ":/" not in folder:
-        return LocalFileSystem(), folder
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe=":/@"))
-
-
 def _index_name(part: int) -> str:
     return f"index-{part:06d}.mph"
 
