@@ -70,7 +70,7 @@ def test_crowds_of_copies_and_near_copies_are_split_and_ties_go_to_small_ids(spa
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1, 0, 0]), (0, [1, 0, 0]), (1, [-1e300, 0, 0]), (2, [1e-300, 1e-300]), (3, [0, 0, 1]), (3, [3, 0, 4])]
+    usable = [*[(0, [1, 0, 0])] * 2, (1, [-1e300, 0, 0]), (2, [1e-300, 1e-300]), (3, [0, 0, 1]), (3, [3, 0, 4])]
     unusable = [None, [], [0, -0.0, 0], [1, None, 0], [1, math.nan, 0], [math.inf, 0, 0]]
     table = embeddings(spark, [*usable, *enumerate(unusable, 4), (None, [1, 0, 0])])
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (1, 2, 3)"), recall=0.0)

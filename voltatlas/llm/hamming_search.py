@@ -20,6 +20,7 @@ from voltatlas.llm.arrays import mix
 from voltatlas.llm.ordering import uniform
 from voltatlas.llm.vantage_tree import grow_tree
 from voltatlas.operators.components import least_connected
+from voltatlas.operators.sizing import lookup_side
 from voltatlas.storage.scratch import materialize
 
 SHARD_ROWS = 2**15
@@ -48,7 +49,7 @@ def close_pairs(
         figures = F.count_if(F.col("owed") == 0).alias("residents"), F.count("*").alias("queries")
         sizes = materialize(members.groupBy("half", "shard").agg(*figures))
         fewest, most = sizes.agg(F.zeroifnull(F.min("residents")), F.zeroifnull(F.max("residents"))).first()
-        sized, fits = members.join(sizes, ["half", "shard"]), F.col("residents") <= shard_rows
+        sized, fits = members.join(lookup_side(sizes), ["half", "shard"]), F.col("residents") <= shard_rows
         if fewest <= shard_rows:
             found.append(_in_slices(sized.where(fits), F.lit(True), 8 * shard_rows, search, "a bigint, b bigint"))
         if most <= shard_rows:

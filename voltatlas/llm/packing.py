@@ -68,12 +68,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = 512, small_s
     return placed.select(row.alias("row")).select("row.*")
 
 
-def packing_layout(documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> DataFrame:
-    """`cut_pieces` and `pack`, with the checksum ``ids_crc32`` in place of the ids, so only narrow rows move."""
-    pieces = cut_pieces(documents, encoder, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id``, its ``ids`` without padding, and the ``doc_ids`` and ``lengths`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

@@ -14,7 +14,7 @@ from voltatlas.llm.chat import rotate_perspectives
 from voltatlas.llm.corpus import read_corpus_table
 from voltatlas.llm.minhash import MinHash, as_hex, fingerprint_documents
 from voltatlas.llm.neighbours import nearest_neighbours
-from voltatlas.llm.packing import packing_layout
+from voltatlas.llm.packing import cut_pieces, pack
 from voltatlas.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from voltatlas.llm.simhash import near_duplicate_groups
 from voltatlas.llm.token_store import fetch_documents, stored_keys, write_token_store
@@ -32,8 +32,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2,048 tokens."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"), Encoder(spark, tokenizer_file))
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), Encoder(spark, tokenizer_file))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

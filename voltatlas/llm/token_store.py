@@ -24,6 +24,7 @@ from voltatlas.storage.scratch import staged
 
 _SHARD_INPUT_BYTES = 2**26
 _IDS_PER_BATCH = 2**21
+_KEYS_PER_BATCH = 2**16
 _LOCATION = ("shard", "offset", "length")
 _LOCATED = "doc_id bigint, shard bigint, offset bigint, length bigint"
 
@@ -33,6 +34,7 @@ def write_token_store(
 ) -> TokenFiles:
     """Encode whole texts into the new ``folder`` by ascending ``doc_id``, with ``index_keys`` per index file.
 
+    By default there is a shard for every 64 MB of input, but no more than there are shuffle partitions.
     A null or empty text is stored as just the end id. A row without an id has no key and is not stored; of
     rows that share an id, the one with the least text is, a null being least. No rows give an empty store.
     """
@@ -65,7 +67,8 @@ def stored_keys(spark: SparkSession, store: TokenFiles) -> DataFrame:
         for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
             if store.shard_tokens[shard]:
                 with reading(store.folder, shard_name(shard, "keys")) as keys:
-                    yield pa.record_batch({"doc_id": np.frombuffer(keys.read(), KEY)})
+                    while some := keys.read(_KEYS_PER_BATCH * KEY.itemsize):
+                        yield pa.record_batch({"doc_id": np.frombuffer(some, KEY)})
 
     return spark.range(len(store.shard_tokens)).mapInArrow(read, "doc_id bigint")
 
