@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltatlas.llm import mixing, toxicity
 from voltatlas.llm.boilerplate import remove_boilerplate
 from voltatlas.llm.corpus import read_corpus_table
-from voltatlas.llm.packing import packing_layout
+from voltatlas.llm.packing import cut_pieces, pack
 from voltatlas.llm.queries import WEIGHT_CYCLE
 from voltatlas.llm.simhash import drop_near_duplicates
 from voltatlas.llm.tokens import Encoder
@@ -30,7 +30,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that is mostly such lines is left whole. Otherwise a widely mirrored article would vanish
     from all its copies, where the next stage keeps one.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")), max_loss=0.5)
+    rest = F.struct("*").withField("text", F.lit("")).alias("doc")
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), max_loss=0.5)
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(doc.alias("doc")).select("doc.*")
 
@@ -48,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in training sequences; a repeated document is placed each time."""
-    return packing_layout(docs, Encoder(spark))
+    """Place the token ids of every row, piece by piece, in training sequences; a repeated row each time."""
+    return pack(cut_pieces(docs, Encoder(spark))).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
