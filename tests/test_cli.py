@@ -23,7 +23,8 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tiny_dir, tmp_path):
 def test_text_parameters_stay_text(spark, tmp_path, district):
     rows = [{"state": "vel", "district": name} for name in ("24", "null", '"quoted"', "quoted")]
     data_dir = write_table(tmp_path, "scored_districts", rows)
-    assert main(["run", "district_lookup", data_dir, "state=vel", f"district={district}", "--save", f"{tmp_path}/o"]) == 0
+    selection = "state=vel", f"district={district}"
+    assert main(["run", "district_lookup", data_dir, *selection, "--save", f"{tmp_path}/o"]) == 0
     assert [row.district for row in spark.read.parquet(f"{tmp_path}/o").collect()] == [district]
 
 

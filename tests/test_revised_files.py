@@ -17,7 +17,8 @@ from voltatlas.plans.silver.revised import (
 
 
 def files_held(data_dir: str, revised_before) -> dict[str, dict]:
-    revisions = sorted(table_rows(data_dir, "landing_revisions"), key=lambda row: (row["modified_at"], row["revision_id"]))
+    revisions = table_rows(data_dir, "landing_revisions")
+    revisions.sort(key=lambda row: (row["modified_at"], row["revision_id"]))
     seen = [row for row in revisions if not revised_before or row["modified_at"] < revised_before]
     return {file["file_path"]: file for file in [*table_rows(data_dir, "landing_files"), *seen]}
 

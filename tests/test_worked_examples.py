@@ -289,7 +289,8 @@ def test_a_district_page_has_its_whole_states_figures(spark, worked_dir):
     advice = ("Below State Average", "Needs More Chargers and shows high adoption")
     page = jobs.dashboard_district_page(spark, worked_dir, "Vel", "LO")
     assert_same_rows(page, [("vel", "lo", *texts, 0.0, 0.5, *advice)])
-    assert_same_rows(jobs.dashboard_card_texts(spark, worked_dir, "Vel", "LO"), EXPECTED[jobs.dashboard_card_texts][1:2])
+    selected_texts = jobs.dashboard_card_texts(spark, worked_dir, "Vel", "LO")
+    assert_same_rows(selected_texts, EXPECTED[jobs.dashboard_card_texts][1:2])
     assert jobs.dashboard_district_page(spark, worked_dir, "vel", "null").isEmpty()
 
 

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
@@ -27,12 +27,11 @@ from voltatlas.plans.silver.tables import SILVER_REGISTRATIONS, SILVER_STATIONS
 from voltatlas.sources.tables import read_table, read_whole_table
 from voltatlas.storage.catalog import Table, publish
 from voltatlas.storage.datasets import Dataset, all_or_nothing
-from voltatlas.storage.scratch import materialize, new_folder
+from voltatlas.storage.scratch import cleaned_up, materialize, new_folder
 
 # A run for the deliveries of the first half-year, and one for all.
 DELIVERY_RUNS = (datetime(2026, 7, 1, tzinfo=UTC), None)
 
-# Folders are named by a hash, since a state can be null, empty or longer than a file name may be.
 _STATE_KEY = "state_key"
 _TABLES_BY_STATE = [replace(table, partition_by=(_STATE_KEY,), hides_partitions=True) for table in GOLD_TABLES]
 _REGISTRATIONS, _CITY_TOTALS = "registrations", "city_totals"
@@ -43,6 +42,7 @@ def state_changes(spark: SparkSession, gold_dir: str, seal: str | None = None) -
     return Dataset(spark, f"{gold_dir}/state_changes", seal=seal)
 
 
+@cleaned_up()
 def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> int:
     """Bring gold up to date with the silver datasets and publish it. Returns the run's number, from 0.
 
@@ -60,7 +60,7 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> int:
             known = changes.unionByName(log.read().drop("run_no"))
             affected = _affected_states(changes.withColumn("run_no", F.lit(run_no)), known)
             # One number for each folder that is replaced, and the datasets list their folders anyway.
-            keys = dict(affected.groupBy("table_name").agg(F.collect_set(F.xxhash64("state"))).collect())
+            keys = dict(affected.groupBy("table_name").agg(F.collect_set(_folder_key(F.col("table_name")))).collect())
         else:
             keys = None
         _rebuild(registrations, cities, datasets, keys)
@@ -100,6 +100,15 @@ def gold_incremental_refresh(
     return dated.selectExpr("table_name", "run_no AS changed_run", "* EXCEPT (table_name, run_no)")
 
 
+def _folder_key(table_name: Column) -> Column:
+    """Names a state's folder by a hash, since a state can be null, empty or too long for a file name.
+
+    States that differ only in case, or after a '_', can share an office's encoding, so they are rebuilt together.
+    """
+    kin = F.substring_index(F.lower("state"), "_", 1)
+    return F.xxhash64(F.when(table_name == GOLD_CITIES.name, F.col("state")).otherwise(kin))
+
+
 def _digests(rows: DataFrame, name: str) -> DataFrame:
     """Per state, the number of its rows and two sums of their hashes."""
     row = F.to_json(F.struct("*"))
@@ -135,12 +144,16 @@ def _rebuild(
     """Write the folders that ``keys`` lists for each table, or for None the whole tables."""
 
     def of_states(rows: DataFrame, table: Table) -> DataFrame:
-        return rows if keys is None else rows.where(F.xxhash64("state").isin(keys.get(table.name, [])))
+        return rows if keys is None else rows.where(_folder_key(F.lit(table.name)).isin(keys.get(table.name, [])))
 
     def write(table: Table, dataset: Dataset) -> None:
-        if keys is None or table.name in keys:
-            rows = builders[table]().withColumn(_STATE_KEY, F.xxhash64("state")).hint("rebalance", _STATE_KEY)
-            dataset.replace(rows) if keys is None else dataset.replace_partitions(rows, emptied=keys[table.name])
+        if keys is not None and table.name not in keys:
+            return
+        rows = builders[table]().withColumn(_STATE_KEY, _folder_key(F.lit(table.name))).hint("rebalance", _STATE_KEY)
+        if keys is None:
+            dataset.replace(rows)
+        else:
+            dataset.replace_partitions(rows, emptied=keys[table.name])
 
     if keys == {}:
         return

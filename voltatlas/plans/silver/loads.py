@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltatlas.concurrency import run_together
@@ -59,9 +59,12 @@ class WorkbookBatch:
 @contextmanager
 def parsed_workbooks(landed: DataFrame, families: Sequence[Family] = FAMILIES) -> Iterator[WorkbookBatch]:
     """Parse the ``landed`` workbooks of ``families`` once, for use until the block ends."""
-    is_other_family = F.col("family") != REGISTRATIONS.name
-    lines = F.filter("lines", lambda line: is_other_family | cleaning.is_registration_line(line["cells"]))
-    with staged(open_workbooks(landed, families).withColumn("lines", lines)) as records:
+
+    def is_loaded(line: Column) -> Column:
+        is_data = (F.col("family") != REGISTRATIONS.name) | cleaning.is_registration_line(line["cells"])
+        return F.isnull("reason") & is_data
+
+    with staged(open_workbooks(landed, families).withColumn("lines", F.filter("lines", is_loaded))) as records:
         yield WorkbookBatch(records)
 
 

@@ -6,6 +6,7 @@ force. Readers follow the newest note, so a job that dies midway changes nothing
 dataset that it replaces. A dataset has one writer at a time. Superseded folders are not deleted.
 """
 
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -24,8 +25,10 @@ _NOTE = "_contents.json"
 # This many appended folders of the same number of batches are rewritten as one.
 _MERGED_AT_ONCE = 8
 
-# The last version that this process has seen of each dataset, so that a long stream needn't list them all.
-_last_seen: dict[str, int] = {}
+# The last version that this process saw of each dataset, and when, so that a stream needn't list them all.
+# After a while it is not relied on, since later versions may have been written and expired meanwhile.
+_last_seen: dict[str, tuple[int, float]] = {}
+_TRUSTED_SECONDS = 600
 
 
 class MissingTableError(FileNotFoundError):
@@ -144,7 +147,7 @@ class Dataset:
         return [f"{self.path}/{part}" for part in self._required_contents().parts]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced and failed writes, for a retention job to expire once the dataset is published."""
+        """Folders of replaced and failed writes, for a retention job to expire some time after publishing."""
         contents = self._required_contents()
         in_force = {part.partition("/")[0] for part in contents.parts}
         earlier = (n for n in files.numbered_entries(self.spark, self.path, VERSION) if n < contents.version)
@@ -180,12 +183,12 @@ class Dataset:
         return contents
 
     def _last_version(self) -> int:
-        version = _last_seen.get(self.path)
-        if not version or not files.exists(self.spark, f"{self.path}/{_part(version)}"):
+        version, seen_at = _last_seen.get(self.path, (0, 0))
+        if time.time() - seen_at > _TRUSTED_SECONDS or not files.exists(self.spark, f"{self.path}/{_part(version)}"):
             version = max(files.numbered_entries(self.spark, self.path, VERSION), default=0)
         while version and files.exists(self.spark, f"{self.path}/{_part(version + 1)}"):
             version += 1
-        _last_seen[self.path] = version
+        _last_seen[self.path] = version, time.time()
         return version
 
 

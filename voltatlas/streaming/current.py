@@ -27,6 +27,9 @@ class CurrentTable:
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store one row for each key that a batch has news of. Replaying a batch changes nothing."""
+        if batch == self.dataset.last_batch():
+            # The stream's state only catches up if the batch is read.
+            changed.write.format("noop").mode("append").save()
         self.dataset.append(changed.withColumn(_BATCH, F.lit(batch).cast("bigint")), batch)
         if batch and batch % self.compact_after == 0:
             self.dataset.replace(self._newest())
