@@ -20,7 +20,9 @@ from voltatlas.llm.words import Words, split_words
 _OPENING_BYTES = range(4, 9)
 # In nats, against the cue being as common among positives as anywhere.
 _LEAST_SURPRISE = 3
-_LASSO = 3e-4
+# One text can repeat a word for reasons of its own, so only so many of its mentions count as evidence.
+_MOST_MENTIONS = 4
+_LASSO = 0.01
 _STEPS = 600
 _RATE = 0.2
 
@@ -52,7 +54,8 @@ class CueModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is positive."""
-        return _sigmoid(self.bias + sight(split_words(texts), self.cues).totals(self.weights))
+        seen, _ = sight(split_words(texts), self.cues)
+        return _sigmoid(self.bias + seen.totals(self.weights))
 
 
 def possible_cues(words: Words) -> np.ndarray:
@@ -60,35 +63,44 @@ def possible_cues(words: Words) -> np.ndarray:
     return np.stack([words.hashes(), *map(words.openings, _OPENING_BYTES)], axis=1)
 
 
-def sight(words: Words, cues: np.ndarray) -> Sightings:
-    """Look for ``cues`` among ``words``."""
+def sight(words: Words, cues: np.ndarray) -> tuple[Sightings, np.ndarray]:
+    """Look for ``cues`` among ``words``. Also tells how many mentions each sighting stands for."""
     possible = possible_cues(words)
     found = pc.index_in(pa.array(possible.ravel()), pa.array(cues)).fill_null(-1).to_numpy().reshape(possible.shape)
     at = np.flatnonzero((found >= 0).any(axis=1)[words.codes])
     text, cue = np.searchsorted(bounds_of(words.counts), at, "right") - 1, found[words.codes[at]]
-    pairs = np.sort((text[:, None] << 32 | cue)[cue >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return Sightings(len(words.counts), pairs >> 32, pairs & 0xFFFFFFFF)
+    pairs, mentions = np.unique((text[:, None] << 32 | cue)[cue >= 0], return_counts=True)
+    return Sightings(len(words.counts), pairs >> 32, pairs & 0xFFFFFFFF), mentions
+
+
+def tally(words: Words, cues: np.ndarray) -> np.ndarray:
+    """Two rows with a column per cue: the number of texts that show it, and of their mentions of it."""
+    seen, mentions = sight(words, cues)
+    return np.int64([np.bincount(seen.cue, np.minimum(mentions, most), len(cues)) for most in (1, _MOST_MENTIONS)])
 
 
 def telling_cues(
     in_positives: np.ndarray, positives: int, in_unlabelled: np.ndarray, unlabelled: int, prior: float, most: int
-) -> np.ndarray:
-    """Positions of the cues whose surplus among positive texts is least likely to be chance."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """From two results of `tally`: the cues whose surplus among the positives is most surprising, and how much."""
     expected = positives * (in_unlabelled + 1) / (unlabelled + 1)
     lift = in_positives / expected
-    surprise = in_positives * np.log(lift) - in_positives + expected
+    _, surprise = in_positives * np.log(lift) - in_positives + expected
     # By Bayes' rule, prior * lift estimates the share of positives among the texts with the cue.
-    telling = np.flatnonzero((prior * lift > (1 + prior) / 2) & (surprise > _LEAST_SURPRISE))
-    return telling[np.argsort(-surprise[telling], kind="stable")[:most]]
+    telling = np.flatnonzero((prior * lift[0] > (1 + prior) / 2) & (surprise > _LEAST_SURPRISE))
+    chosen = telling[np.argsort(-surprise[telling], kind="stable")[:most]]
+    return chosen, surprise[chosen]
 
 
-def fit_weights(cues: np.ndarray, positive: Sightings, unlabelled: Sightings, prior: float) -> CueModel:
+def fit_weights(
+    cues: np.ndarray, surprise: np.ndarray, positive: Sightings, unlabelled: Sightings, prior: float
+) -> CueModel:
     """Minimise the non-negative risk under the sigmoid loss, by Adam steps on all the texts.
 
-    Weights stay at or above zero, and a lasso penalty clears those of cues that others make redundant.
+    A cue's weight stays between zero and its surprise, and a lasso penalty falls hardest on the least surprising
+    cues, so that the harmless words of a few positive texts don't take credit that belongs to others.
     """
-    penalty = np.append(np.full(len(cues), _LASSO * prior), 0)
+    penalty = np.append(_LASSO * prior / surprise**2, 0)
     parameters = np.append(np.zeros(len(cues)), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
@@ -96,7 +108,7 @@ def fit_weights(cues: np.ndarray, positive: Sightings, unlabelled: Sightings, pr
         momentum += 0.1 * (gradient - momentum)
         scale += max(0.01, 1 / step) * (gradient**2 - scale)
         parameters -= _RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-12)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters[:-1] = np.clip(parameters[:-1], 0, surprise)
     used = parameters[:-1] > 0
     return CueModel(cues[used], parameters[:-1][used], float(parameters[-1]))
 

@@ -1,6 +1,6 @@
 """Finding toxic documents when moderators have confirmed some toxic ones and the rest is unlabelled."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltatlas.llm.arrays import bounds_of, owners, text_chunks, text_cuts
 from voltatlas.llm.corpus import id_and_text
-from voltatlas.llm.cue_model import CueModel, Sightings, fit_weights, possible_cues, sight, telling_cues
+from voltatlas.llm.cue_model import CueModel, Sightings, fit_weights, possible_cues, sight, tally, telling_cues
 from voltatlas.llm.ordering import bounded_sample
 from voltatlas.llm.words import split_words
 from voltatlas.storage.scratch import staged
@@ -19,6 +19,7 @@ THRESHOLD = 0.5
 # Cues that are weighed against the unlabelled texts, and those of them that the model may use.
 _MOST_CANDIDATES = 2**18
 _MOST_CUES = 2**11
+_TALLY = ["cue", "texts", "mentions"]
 
 
 def reviewed_share(labels: DataFrame) -> float:
@@ -52,8 +53,8 @@ def train_toxicity(
         prior = min(prior, 0.99)
         candidates, in_positives = _common_cues(texts.where("positive"))
         in_unlabelled = _count_cues(texts.where("unlabelled"), candidates)
-        cues = candidates[telling_cues(in_positives, positives, in_unlabelled, unlabelled, prior, _MOST_CUES)]
-        return fit_weights(cues, *_sightings_by_role(texts, cues), prior)
+        chosen, surprise = telling_cues(in_positives, positives, in_unlabelled, unlabelled, prior, _MOST_CUES)
+        return fit_weights(candidates[chosen], surprise, *_sightings_by_role(texts, candidates[chosen]), prior)
 
 
 def score_toxicity(documents: DataFrame, model: CueModel) -> DataFrame:
@@ -82,32 +83,36 @@ def _draw(ids: DataFrame, most: int, role: str) -> DataFrame:
 
 
 def _common_cues(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that the most ``texts`` show, and how many do."""
+    """The most mentioned cues that several of ``texts`` show, and their `tally`."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
             words = split_words(rows["text"])
             possible = possible_cues(words)
             cues = pa.array(possible[possible != 0]).unique().to_numpy()
-            yield pa.record_batch({"cue": cues.view(np.int64), "texts": np.bincount(sight(words, cues).cue)})
+            yield pa.record_batch([cues.view(np.int64), *tally(words, cues)], _TALLY)
 
-    counts = texts.select("text").mapInArrow(count, "cue bigint, texts bigint")
-    totals = counts.groupBy("cue").agg(F.sum("texts").alias("texts")).where("texts > 1")
-    common = totals.orderBy(F.desc("texts"), "cue").limit(_MOST_CANDIDATES).toArrow()
-    return common["cue"].to_numpy().view(np.uint64), common["texts"].to_numpy()
+    repeated = _added_up(texts, count).where("texts > 1")
+    cues, *tallies = repeated.orderBy(F.desc("mentions"), "cue").limit(_MOST_CANDIDATES).toArrow().columns
+    return cues.to_numpy().view(np.uint64), np.array(tallies)
 
 
 def _count_cues(texts: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """How many of ``texts`` show each of ``cues``."""
+    """The `tally` of ``cues`` in ``texts``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(cues), np.int64)
+        tallies = np.zeros((2, len(cues)), np.int64)
         for rows in text_chunks(batches):
-            counts += np.bincount(sight(split_words(rows["text"]), cues).cue, minlength=len(cues))
-        yield pa.record_batch({"cue": np.flatnonzero(counts), "texts": counts[counts > 0]})
+            tallies += tally(split_words(rows["text"]), cues)
+        yield pa.record_batch([np.flatnonzero(tallies[0]), *tallies[:, tallies[0] > 0]], _TALLY)
 
-    totals = texts.select("text").mapInArrow(count, "cue bigint, texts bigint").groupBy("cue").sum("texts").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(cues))
+    positions, *tallies = map(np.array, _added_up(texts, count).toArrow().columns)
+    return np.array([np.bincount(positions, row, len(cues)) for row in tallies])
+
+
+def _added_up(texts: DataFrame, count: Callable) -> DataFrame:
+    tallies = texts.select("text").mapInArrow(count, ", ".join(f"{name} bigint" for name in _TALLY))
+    return tallies.groupBy("cue").sum("texts", "mentions").toDF(*_TALLY)
 
 
 def _sightings_by_role(texts: DataFrame, cues: np.ndarray) -> Iterator[Sightings]:
@@ -115,7 +120,7 @@ def _sightings_by_role(texts: DataFrame, cues: np.ndarray) -> Iterator[Sightings
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
-            seen = sight(split_words(rows["text"]), cues)
+            seen, _ = sight(split_words(rows["text"]), cues)
             bounds = bounds_of(np.bincount(seen.text, minlength=seen.texts))
             yield rows.drop_columns("text").append_column("cues", pa.ListArray.from_arrays(bounds, seen.cue))
 
