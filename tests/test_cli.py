@@ -54,3 +54,15 @@ def test_new_files_are_loaded_once(spark, odd_dir, tmp_path, caplog):
     for expected in ("Loaded new files as run 1", "No new files"):
         assert main(["load-new", odd_dir, str(tmp_path)]) == 0
         assert caplog.messages[-1] == expected
+
+
+def test_a_lake_is_kept_current_and_queried_by_name(spark, odd_dir, tmp_path, capsys):
+    assert main(["sql", str(tmp_path)]) == 1
+    for command in (
+        ["refresh", str(tmp_path), "--landing", odd_dir],
+        ["load-new", odd_dir, f"{tmp_path}/silver", "--revised"],
+        ["update-gold", f"{tmp_path}/silver", f"{tmp_path}/gold"],
+        ["sql", str(tmp_path), "SELECT state, total_sales FROM gold_market_inference WHERE state = '_new'"],
+    ):
+        assert main(command) == 0
+    assert "999" in capsys.readouterr().out

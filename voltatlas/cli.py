@@ -1,4 +1,4 @@
-"""The command line: refresh everything, load new files, query the published tables, or run any single job."""
+"""The command line: refresh everything or only what is new, query the published tables, or run any single job."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from voltatlas.jobs import JOBS
+from voltatlas.plans.gold.incremental import refresh_gold
 from voltatlas.plans.refresh.run import STAGES, RefreshFailed, refresh, register_tables
 from voltatlas.plans.silver.incremental import load_new_files
 from voltatlas.plans.silver.revised import load_changed_files, read_revised_landing
@@ -59,6 +60,10 @@ def _load_new(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info(f"Loaded new files as run {run_no}" if run_no else "No new files")
 
 
+def _update_gold(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log.info("Updated gold as run %d", refresh_gold(spark, arguments.silver_dir, arguments.gold_dir))
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     register_tables(spark, arguments.base_dir)
     spark.sql(arguments.statement).show(arguments.show, truncate=40)
@@ -116,6 +121,11 @@ def _parser() -> argparse.ArgumentParser:
     new.add_argument("--revised", action="store_true", help="also reload workbooks whose content has changed")
     new.set_defaults(action=_load_new)
 
+    gold = commands.add_parser("update-gold", help="rebuild the gold rows of the states that have changed")
+    gold.add_argument("silver_dir")
+    gold.add_argument("gold_dir")
+    gold.set_defaults(action=_update_gold)
+
     query = commands.add_parser("sql", help="register the tables of an earlier refresh and query them by name")
     query.add_argument("base_dir", help="the folder that holds all layers")
     query.add_argument("statement", nargs="?", default="SHOW TABLES")
