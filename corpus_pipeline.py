@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, then cross-site boilerplate, then all but one of each group of near duplicates. What is
-left is mixed to the sources' weights and packed. Every stage but the last returns the columns it was given.
+left is mixed to the sources' weights and packed. Every stage but the last returns the columns it was given,
+whatever extra ones there are, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from voltatlas.storage.scratch import materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are scored toxic by a model of those that the table ``labels`` confirms."""
+    """Drop the documents that are scored toxic by a model of those that the table ``labels`` confirms.
+
+    Each row is judged by its whole text alone. Null and empty texts stay, and so does all if none is confirmed.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     model = toxicity.train_toxicity(docs, labels.where("toxic = 1"), toxicity.reviewed_share(labels))
     return toxicity.drop_toxic(docs, model)
@@ -28,7 +32,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date. Every document stays.
 
     A document that is mostly such lines is left whole. Otherwise a widely mirrored article would vanish
-    from all its copies, where the next stage keeps one.
+    from all its copies, where the next stage keeps one. Null texts stay null, and null sources are one source.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("doc")
     cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), max_loss=0.5)
@@ -37,19 +41,28 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; blank texts are one group."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and blank texts are one group. A null id counts as the largest, and of a repeated row one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, under its own id, as often as the mix takes it: never, if it has no words."""
+    """Give each document, under its own id, as often as the mix takes it.
+
+    Null and blank texts are never taken, null sources are one source, and a repeated row is one document.
+    """
     sizes = mixing.measure(docs)
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, WEIGHT_CYCLE))
     return mixing.mixed_documents(docs, mixing.mix(sizes, targets))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row, piece by piece, in training sequences; a repeated row each time."""
+    """Place the token ids of every row, piece by piece, in training sequences.
+
+    A repeated row is placed each time, a null text as just the end id, and a long one in as many pieces as it takes.
+    """
     return pack(cut_pieces(docs, Encoder(spark))).withColumn("ids_crc32", F.crc32("ids"))
 
 
