@@ -1,6 +1,7 @@
 """Fits a logistic curve to each row's short series of counts, a whole Arrow batch at a time."""
 
 import sys
+import warnings
 
 import numpy as np
 import pyarrow as pa
@@ -46,4 +47,6 @@ def _fit_batch(successes: pa.Array, trials: pa.Array) -> pa.Array:
         slope += damping * slope_step
         if reach.max() < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"{(reach >= _TOLERANCE).sum()} curves didn't converge in {_MAX_STEPS} steps.", stacklevel=1)
     return pa.StructArray.from_arrays([intercept, slope], ["intercept", "slope"])

@@ -1,5 +1,7 @@
 """Other models of the offices: their chance of high adoption, their segment and their adoption curve."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +17,8 @@ from voltatlas.operators.keyed import look_up
 from voltatlas.plans.market.panel import latest_two_years, read_shares, years_side_by_side
 from voltatlas.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CLASSIFIER_FEATURES = (*FEATURES, "national_margin")
 _SEGMENT_FEATURES = ("ev_share_pct", "gain_points", "log_total")
 
@@ -36,6 +40,7 @@ def high_adoption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, tol=1e-4).fit(
         with_vector(examples, _CLASSIFIER_FEATURES)
     )
+    _report_if_unconverged("classifier", classifier.summary.totalIterations, classifier.getMaxIter())
 
     is_current = F.col("data_year") == SNAPSHOT_YEAR
     chances = classifier.transform(with_vector(features.where(is_current), _CLASSIFIER_FEATURES)).select(
@@ -62,7 +67,9 @@ def district_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
         for name, (mean, deviation) in zip(_SEGMENT_FEATURES, moments, strict=True)
     }
     vectors = with_vector(offices.withColumns(scaled), tuple(scaled))
-    clustered = KMeans(k=segments, seed=1, maxIter=20, tol=0.02).fit(vectors).transform(vectors)
+    clustering = KMeans(k=segments, seed=1, maxIter=20, tol=0.02).fit(vectors)
+    _report_if_unconverged("segmentation", clustering.summary.numIter, clustering.getMaxIter())
+    clustered = clustering.transform(vectors)
     means = clustered.groupBy("prediction").agg(F.avg("ev_share_pct").alias("share")).collect()
     by_share = [row.prediction for row in sorted(means, key=lambda row: (row.share, row.prediction))]
     segment = F.array_position(F.lit(by_share), F.col("prediction")).cast("int")
@@ -91,3 +98,8 @@ def adoption_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         share_in(FIRST_YEAR),
         share_in(SNAPSHOT_YEAR + 1),
     )
+
+
+def _report_if_unconverged(model: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        log.warning("The %s used all its %d iterations and may not have converged.", model, limit)

@@ -132,4 +132,5 @@ def silver_station_city_totals(
     if silver_dir == data_dir and SILVER_STATIONS.dataset(spark, silver_dir).exists():
         return update_city_totals(spark, silver_dir)
     totals = SILVER_STATION_TOTALS.dataset(spark, silver_dir or new_folder(spark, "silver"))
+    # Labelled by their source, these are never taken for the totals of the stations stored beside them.
     return totals.replace(city_totals(read_table(spark, data_dir, "stations")), batch=data_dir)
