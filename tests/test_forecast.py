@@ -148,9 +148,14 @@ def test_the_cutoff_has_the_best_f1_on_the_history(spark, tiny_dir):
     ],
 )
 def test_models_give_the_same_on_the_plans_for_large_input(spark, odd_dir, request, job):
-    expected = rows_of(job(spark, odd_dir))
+    def result():
+        rows = job(spark, odd_dir)
+        as_numbers = [f"double({name})" if name == "feature_value" else name for name in rows.columns]
+        return rows_of(rows.selectExpr(as_numbers))
+
+    expected = result()
     request.getfixturevalue("large_input_plans")
-    assert_same_rows(job(spark, odd_dir), expected, tolerance=1e-4)
+    assert_same_rows(result(), expected, tolerance=1e-4)
 
 
 def test_backtest_rows_and_baselines(spark, data_dir):
