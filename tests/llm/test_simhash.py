@@ -111,5 +111,10 @@ def test_a_third_of_the_rows_in_one_group_leave_one(spark, large_input_plans):
     assert_same_rows(kept, [(number,) for number in range(90) if number % 3 != 1 or number == 1])
 
 
+def test_the_texts_are_shuffled_once(spark, large_input_plans, capsys):
+    drop_near_duplicates(numbered(spark, ["a", "b"])).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

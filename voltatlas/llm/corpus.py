@@ -42,6 +42,8 @@ def chosen_rows(documents: DataFrame, key: Column, choices: DataFrame) -> DataFr
 
     The texts are shuffled once, by a key that spreads even the largest group of copies.
     """
-    joined = boxed(documents, key).join(choices, "key")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return joined.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    # Joined as a struct, the key would be cast, and the window would not reuse the join's partitioning.
+    parts = ["id", "content"]
+    joined = boxed(documents, key).select("key.*", "row").join(choices.select("*", "key.*"), parts)
+    repeat = F.row_number().over(Window.partitionBy(*parts).orderBy("id"))
+    return joined.withColumn("repeat", repeat).where("repeat = 1").drop("repeat", *parts)
