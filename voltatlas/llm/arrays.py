@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some tens of times the size of the text they describe.
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -21,12 +21,12 @@ def cuts(costs: np.ndarray, budget: int) -> list[slice]:
 
 
 def text_cuts(texts: pa.Array) -> list[slice]:
-    """Slices of a few megabytes of whole texts."""
+    """Slices of about a megabyte of whole texts."""
     return cuts(pc.binary_length(texts).fill_null(0).to_numpy(), _CHUNK_BYTES)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, a few megabytes of their column ``text`` at a time."""
+    """The rows of ``batches``, about a megabyte of their column ``text`` at a time."""
     return (batch[rows] for batch in batches for rows in text_cuts(batch["text"]))
 
 

@@ -14,6 +14,7 @@ SCHEMAS = {
 }
 
 _LAST_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +23,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, in enough tasks to keep the cores busy."""
+    """Just ``doc_id`` and ``text``, in enough tasks to keep the cores busy.
+
+    Unless the session has a setting of its own, it is given smaller Arrow batches: by default each would hold
+    up to 64 MB of text, in several copies outside the heap.
+    """
+    if documents.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        documents.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
     return spread(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), "doc_id")
 
 
