@@ -46,7 +46,7 @@ def test_the_end_of_a_long_text_counts(spark):
 
 
 def test_filled_bins_keep_their_values_and_other_texts_make_no_difference():
-    minhash, texts = MinHash(), ["a", None, prose(random.Random(1), 100), "b c d e f g"]
+    minhash, texts = MinHash(), ["a", None, prose(random.Random(1), 100), "b, c d-d e f g."]
     minima = minhash.bin_minima(pa.array(texts))
     dense, filled = minhash.densify(minima), minima != 2**64 - 1
     assert filled.sum(axis=1)[[0, 1, 3]].tolist() == [1, 1, 2] and (dense[filled] == minima[filled]).all()

@@ -92,7 +92,7 @@ def test_blocks_are_full_and_sources_give_their_targets_pass_by_pass(spark, rows
         of_source[span.source].append(span)
     for source, _, target in targets.collect():
         own = of_source[source]
-        assert sum(span.length for span in own) == round(target)
+        assert sum(span.length for span in own) == int(target + 0.5)
         assert all(filled[span.slot] == 50 for span in own if span.slot != own[-1].slot)
         assert all(taken[span.doc_id, span.epoch] == span.size for span in own if span.doc_id != own[-1].doc_id)
     passes = [[span.doc_id for span in of_source["small"] if (span.epoch, span.start) == (n, 0)] for n in (0, 1)]

@@ -75,7 +75,7 @@ class MinHash:
 
     def bin_minima(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, with the least shingle hash of each bin; all ones where there is none."""
-        words = split_words(texts)
+        words = split_words(texts, marks_apart=False)
         starts = bounds_of(words.counts + self.shingle_words)
         padded = np.zeros(starts[-1] + self.shingle_words, np.uint64)
         padded[spans(starts[:-1], words.counts)] = words.hashes()[words.codes]
