@@ -23,8 +23,8 @@ from voltatlas.storage.scratch import staged
 _RARE = 0
 _LONGEST_WORD_BYTES = 40
 # Weights are averaged in blocks, in two steps, so that no task adds up all that the others have learned.
-_BLOCK_WEIGHTS = 2**13
-_BLOCKS_PER_SUM = 1024
+_BLOCK_WEIGHTS = 2**10
+_TASKS_PER_SUM = 1024
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ def _train_and_average(texts: DataFrame, model: MaskedModel, mask_rate: float, s
 
     columns = "block bigint, change binary"
     changes = texts.select("text").mapInArrow(train, columns)
-    in_groups = changes.withColumn("group", F.floor(F.spark_partition_id() / _BLOCKS_PER_SUM))
+    in_groups = changes.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     sums = in_groups.groupBy("block", "group").applyInArrow(add_up, columns)
     totals = sums.groupBy("block").applyInArrow(add_up, columns).toArrow().sort_by("block")
     if not len(totals):
