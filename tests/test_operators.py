@@ -128,7 +128,7 @@ def test_candidates_among_names_with_one_opening_grow_linearly(spark):
         names = dictionary.withColumn("name", F.expr("overlay(name, 'xy', 50, 1)"))
         return candidate_pairs(names, dictionary, ["scope"], 2).count()
 
-    assert 20_000 <= candidates(20_000) <= 12 * candidates(2000) <= 12 * 8 * 2000
+    assert 20_000 <= candidates(20_000) <= 12 * candidates(2000) < 12 * 3 * 2000
 
 
 def test_closest_names_in_crowded_segments_miss_nothing(spark):

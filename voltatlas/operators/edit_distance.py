@@ -13,7 +13,7 @@ signatures finds every close pair, and ``levenshtein`` on the whole names decide
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltatlas.operators.sizing import lookup_side, spread
@@ -62,7 +62,7 @@ def candidate_pairs(names: DataFrame, dictionary: DataFrame, scope: Sequence[str
         entries = entries.where("_shift = 0")
         crowded = materialize(entries.groupBy("_bucket").count().where(f"count > {_MOST_NAMES_PER_SEGMENT}"))
         few = entries.join(lookup_side(crowded), "_bucket", "left_anti").selectExpr(*signature, "name AS closest")
-        found.append(probes.join(few.hint("merge"), signature))
+        found.append(probes.join(few.hint("merge"), signature).where(_pieces_missing() <= max_edits))
         if crowded.isEmpty():
             break
         going_on = (side.join(lookup_side(crowded), "_bucket", "left_semi") for side in (probes, entries))
@@ -77,6 +77,12 @@ def candidate_pairs(names: DataFrame, dictionary: DataFrame, scope: Sequence[str
     return reduce(DataFrame.union, (pairs.select(*scope, "name", "closest") for pairs in found)).distinct()
 
 
+def _pieces_missing() -> Column:
+    """How many four-character pieces of ``closest`` are nowhere in ``name``. Each takes an edit of its own."""
+    pieces = F.regexp_extract_all("closest", F.lit("(?s).{4}"), 0)
+    return F.size(F.filter(pieces, lambda piece: ~F.contains(F.col("name"), piece)))
+
+
 def _deletions(names: DataFrame, max_edits: int) -> DataFrame:
     """One row per way to delete up to ``max_edits`` characters of the rest; ``_origin`` tells the places."""
     rows = names.selectExpr("*", "1 AS _from", "0L AS _origin")
