@@ -42,6 +42,16 @@ def test_mirrored_texts_can_be_left_whole(spark):
     assert_same_rows(cleaned.drop("source"), [(1, article, 0), (2, article, 0), (3, "Some words of its own.", 1)])
 
 
+def test_texts_of_very_many_shared_lines_keep_just_their_own(spark):
+    def lines(site):
+        return [f"{site} {number}" if number % 1000 == 7 else f"shared {number}" for number in range(150_000)]
+
+    rows = [(doc_id, "\n".join(lines(site)), site) for doc_id, site in enumerate("ab")]
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2)
+    expected = [("\n".join(lines(site)[7::1000]), 149_850) for site in "ab"]
+    assert_same_rows(cleaned.select("text", "lines_removed"), expected)
+
+
 def test_odd_rows_all_stay_with_their_columns(spark):
     changed = {
         (None, "Menu", None): ("", 1),

@@ -39,19 +39,17 @@ def remove_boilerplate(
     """
     site = F.col(site) if isinstance(site, str) else site
     sited = documents.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
-    lines = sited.select("key", "site", F.explode_outer(F.split("text", "\n")).alias("line"))
+    lines = sited.select("key", "site", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     sightings = materialize(lines.withColumn("line", _line_hash(F.col("line"))).dropna(subset="line"))
     found = sightings.join(widespread_lines(sightings, min_sites, sketch_bits), "line", "left_semi")
-    unwanted = materialize(found.groupBy("key").agg(F.collect_set("line").alias("unwanted")))
+    unwanted = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
-    text, all_lines = F.col("row.text"), F.split("row.text", "\n")
-    wanted = F.filter(all_lines, lambda line: ~F.array_contains("unwanted", _line_hash(line)).eqNullSafe(True))
+    text = F.col("row.text")
     joined = boxed(documents, row_key()).join(unwanted, "key", "left")
-    thinned = joined.select("row", F.when(F.col("unwanted").isNotNull(), wanted).alias("kept"))
-    rejoined = thinned.select("row", F.size("kept").alias("lines"), F.array_join("kept", "\n").alias("rest"))
+    rejoined = joined.withColumn("rest", _without_lines(text, F.col("places")))
     applies = F.length("rest") >= (1 - max_loss) * F.length(text)
     row = F.col("row").withField("text", F.when(applies, F.col("rest")).otherwise(text))
-    row = row.withField("lines_removed", F.when(applies, F.size(all_lines) - F.col("lines")).otherwise(0))
+    row = row.withField("lines_removed", F.when(applies, F.size("places")).otherwise(0))
     return rejoined.select(row.alias("row")).select("row.*")
 
 
@@ -67,6 +65,18 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) ->
         return materialize(likely.where(is_certain).union(counted.where(F.col("sites") >= min_sites)).select("line"))
 
 
+def _without_lines(text: Column, places: Column) -> Column:
+    """``text`` less the lines at the ascending ``places``, or null if those are null.
+
+    The places become a mask, since searching them for each line would be quadratic in a long mirrored text.
+    """
+    previous = F.slice(F.array_prepend(places, -1), 1, F.size(places))
+    gaps = F.zip_with(places, previous, lambda place, last: place - last - 1)
+    runs = F.transform(gaps, lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True))
+    kept = F.zip_with(F.flatten(runs), F.split(text, "\n"), lambda goes, line: F.when(~goes.eqNullSafe(True), line))
+    return F.array_join(kept, "\n")
+
+
 def _line_hash(line: Column) -> Column:
     content = F.btrim(line, F.lit(" \t\r"))
     return F.when(content != "", F.xxhash64(content))
