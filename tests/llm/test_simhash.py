@@ -111,6 +111,13 @@ def test_a_third_of_the_rows_in_one_group_leave_one(spark, large_input_plans):
     assert_same_rows(kept, [(number,) for number in range(90) if number % 3 != 1 or number == 1])
 
 
+def test_a_large_group_of_repeated_rows_keeps_every_row(spark, large_input_plans):
+    pick = random.Random(3)
+    rows = [*[(None, "one text again", "a")] * 60, (7, "One text again", "b"), (8, prose(pick, 50), "b")]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [*[(None, 7)] * 60, (7, 7), (8, 8)])
+
+
 def test_the_texts_are_shuffled_once(spark, large_input_plans, capsys):
     drop_near_duplicates(numbered(spark, ["a", "b"])).explain("formatted")
     assert len(re.findall(r"Exchange\nInput .*\brow#", capsys.readouterr().out)) == 1

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltatlas.llm.corpus import boxed, row_key
+from voltatlas.llm.salting import salted_join
 from voltatlas.storage.scratch import materialize, staged
 
 MIN_SITES = 8
@@ -41,7 +42,7 @@ def remove_boilerplate(
     sited = documents.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
     lines = sited.select("key", "site", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     sightings = materialize(lines.withColumn("line", _line_hash(F.col("line"))).dropna(subset="line"))
-    found = sightings.join(widespread_lines(sightings, min_sites, sketch_bits), "line", "left_semi")
+    found = salted_join(sightings, widespread_lines(sightings, min_sites, sketch_bits), "line")
     unwanted = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
     text = F.col("row.text")
@@ -54,13 +55,13 @@ def remove_boilerplate(
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each ``line`` that ``sightings`` show with ``min_sites`` or more values of ``site``; both are integers."""
+    """Each ``line`` that the stored ``sightings`` show with ``min_sites`` or more integer values of ``site``."""
     margin = max(1, math.ceil(_TRUSTED_ERRORS * 1.04 / 2 ** (sketch_bits / 2) * min_sites))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     estimated = sightings.groupBy("line").agg(estimate.alias("sites"))
     with staged(estimated.where(F.col("sites") >= min_sites - margin)) as likely:
         is_certain = F.col("sites") > min_sites + margin
-        doubtful = sightings.join(likely.where(~is_certain), "line", "left_semi")
+        doubtful = salted_join(sightings, likely.where(~is_certain).select("line"), "line")
         counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
         return materialize(likely.where(is_certain).union(counted.where(F.col("sites") >= min_sites)).select("line"))
 

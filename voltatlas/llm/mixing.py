@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from voltatlas.llm.arrays import text_cuts
 from voltatlas.llm.corpus import chosen_rows, row_key
 from voltatlas.llm.ordering import uniform, with_sum_before
+from voltatlas.llm.salting import salted_join
 from voltatlas.llm.words import count_words
 from voltatlas.operators.keyed import look_up
 from voltatlas.operators.ordered import RowNumber, SumBefore, scan_in_order
@@ -111,7 +112,7 @@ def mix(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, se
     size 0 have no span. The same documents and ``seed`` give the same mix, however they are partitioned.
     """
     wanted = targets.select("source", "source_size", _whole_target().alias("wanted"))
-    taking_part = look_up(sizes, wanted, ["source"]).where("size > 0 AND wanted > 0")
+    taking_part = salted_join(sizes, wanted, "source", F.xxhash64("key")).where("size > 0 AND wanted > 0")
     epochs = taking_part.withColumn("epoch", F.explode(F.expr("sequence(0, (wanted - 1) DIV source_size)")))
     shuffled = uniform("key", "epoch", F.lit(seed))
     stream = with_sum_before(epochs, "before", F.col("size"), ["source", "epoch"], shuffled, ties=["key"])

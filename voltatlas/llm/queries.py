@@ -16,10 +16,10 @@ from voltatlas.llm.minhash import MinHash, as_hex, fingerprint_documents
 from voltatlas.llm.neighbours import nearest_neighbours
 from voltatlas.llm.packing import cut_pieces, pack
 from voltatlas.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from voltatlas.llm.salting import salted_join
 from voltatlas.llm.simhash import near_duplicate_groups
 from voltatlas.llm.token_store import fetch_documents, stored_keys, write_token_store
 from voltatlas.llm.tokens import Encoder
-from voltatlas.operators.keyed import look_up
 from voltatlas.storage.scratch import new_folder
 
 WEIGHT_CYCLE = (1, 2, 3)
@@ -81,9 +81,9 @@ def source_mix(spark: SparkSession, data_dir: str, weight_cycle: Sequence[float]
     """Each document's size, its source's size and target, and the words that the mix has ``taken`` from it."""
     sizes = mixing.measure(read_corpus_table(spark, data_dir, "documents"))
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, weight_cycle))
-    spans = mixing.mix(sizes, targets).unionByName(sizes, allowMissingColumns=True)
-    taken = spans.groupBy(*sizes.columns).agg(F.zeroifnull(F.sum("length")).alias("taken"))
-    return look_up(taken, targets, ["source"]).select("doc_id", "size", "source_size", "target", "taken", "source")
+    taken = mixing.mix(sizes, targets).groupBy("key").agg(F.sum("length").alias("taken"))
+    measured = salted_join(sizes, targets, "source").join(taken, "key", "left").fillna({"taken": 0})
+    return measured.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from voltatlas.llm.arrays import text_chunks
 from voltatlas.llm.corpus import chosen_rows, id_and_text, row_key
 from voltatlas.llm.hamming_search import SHARD_ROWS, close_pairs
+from voltatlas.llm.salting import salted_join
 from voltatlas.operators.components import connected_components
 from voltatlas.storage.scratch import materialize
 
@@ -37,7 +38,7 @@ def near_duplicate_groups(
     """
     fingerprinted = _fingerprinted(documents, shingle_words)
     leaders = materialize(_leaders(fingerprinted, max_distance, shard_rows))
-    grouped = fingerprinted.join(leaders, "fingerprint")
+    grouped = salted_join(fingerprinted, leaders, "fingerprint")
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -90,4 +91,4 @@ def _leaders(fingerprinted: DataFrame, max_distance: int, shard_rows: int) -> Da
     linked = members.where("component IS NOT NULL")
     leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")))
     alone = members.where("component IS NULL").select("fingerprint", "first")
-    return linked.join(leaders, "component").select("fingerprint", "leader").union(alone)
+    return salted_join(linked, leaders, "component").select("fingerprint", "leader").union(alone)
