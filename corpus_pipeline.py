@@ -31,11 +31,11 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date. Every document stays.
 
-    A document that is mostly such lines is left whole. Otherwise a widely mirrored article would vanish
+    A document of nothing but such lines is left whole. Otherwise a widely mirrored article would vanish
     from all its copies, where the next stage keeps one. Null texts stay null, and null sources are one source.
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("doc")
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), max_loss=0.5)
+    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", rest), keep_mirrors=True)
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return cleaned.select(doc.alias("doc")).select("doc.*")
 

@@ -38,7 +38,7 @@ def test_sites_count_and_repeats_do_not(spark, large_input_plans):
 def test_mirrored_texts_can_be_left_whole(spark):
     article = "A long paragraph that every site has copied.\nMenu"
     rows = [(1, article, "a"), (2, article, "b"), (3, "Some words of its own.\nMenu", "b")]
-    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, max_loss=0.5)
+    cleaned = remove_boilerplate(documents(spark, rows), min_sites=2, keep_mirrors=True)
     assert_same_rows(cleaned.drop("source"), [(1, article, 0), (2, article, 0), (3, "Some words of its own.", 1)])
 
 

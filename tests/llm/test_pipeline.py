@@ -61,6 +61,18 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, data_dir), pieces)
 
 
+def test_short_pages_lose_a_longer_footer_and_mirrors_stay_whole(spark, tmp_path):
+    # The pages and their footer are made up.
+    footer = "All rights reserved. Subscribe to our newsletter for more stories like this one."
+    pages = {doc_id: f"Note {doc_id}" for doc_id in range(8)}
+    mirrors = dict.fromkeys(range(8, 16), "A copied article.\n \t\r\n\nIts second paragraph.")
+    texts = {doc_id: f"Menu\n{text}\n{footer}" for doc_id, text in pages.items()} | mirrors
+    data_dir = write_corpus(tmp_path, [(doc_id, text, f"site{doc_id % 8}") for doc_id, text in texts.items()], [])
+    trimmed = corpus_pipeline.dedup_lines(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    expected = [(doc_id, text, len(text)) for doc_id, text in (pages | mirrors).items()]
+    assert_same_rows(trimmed.select("doc_id", "text", "n_chars"), expected)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_each_stage_bears_odd_rows(spark, tmp_path, name, stage):
     data_dir = write_corpus(tmp_path, ODD_ROWS, [(1, 0), (2, None), (4, 1), (4, 1), (5, 0), (6, 0), (None, 0)])

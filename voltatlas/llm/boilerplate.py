@@ -24,19 +24,19 @@ def remove_boilerplate(
     documents: DataFrame,
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
-    max_loss: float = 1.0,
+    keep_mirrors: bool = False,
     sketch_bits: int = 10,
 ) -> DataFrame:
     """Every row of ``documents``, its ``text`` without the lines found on ``min_sites`` or more sites.
 
     ``site`` is a column, or an expression such as the host of a URL. Lines are separated by line feeds, and
     compared by a 64-bit hash without the blanks, tabs and carriage returns around them; blank lines stay.
-    A document that would lose more than the share ``max_loss`` of its characters is left whole: that is a
+    With ``keep_mirrors``, a document of which only blank lines would remain is left whole: it is taken for a
     mirrored text rather than a framed one, and near-duplicate removal can still keep one copy of it.
 
     ``lines_removed`` is added, or replaced; all other columns stay as they are. A null text stays null, a
-    text of nothing but boilerplate becomes empty, null sites count as one site, and repeated rows and null
-    ids are treated like any others.
+    text of nothing but boilerplate otherwise becomes empty, null sites count as one site, and repeated rows
+    and null ids are treated like any others.
     """
     site = F.col(site) if isinstance(site, str) else site
     sited = documents.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
@@ -48,7 +48,7 @@ def remove_boilerplate(
     text = F.col("row.text")
     joined = boxed(documents, row_key()).join(unwanted, "key", "left")
     rejoined = joined.withColumn("rest", _without_lines(text, F.col("places")))
-    applies = F.length("rest") >= (1 - max_loss) * F.length(text)
+    applies = F.col("rest").rlike(r"[^ \t\r\n]") if keep_mirrors else F.col("rest").isNotNull()
     row = F.col("row").withField("text", F.when(applies, F.col("rest")).otherwise(text))
     row = row.withField("lines_removed", F.when(applies, F.size("places")).otherwise(0))
     return rejoined.select(row.alias("row")).select("row.*")
