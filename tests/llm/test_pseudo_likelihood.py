@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,27 @@ def test_held_out_text_beats_shuffled_text_and_gibberish(spark, model):
     assert scored[0].pseudo_perplexity == pytest.approx(math.exp(-scored[0].log_likelihood / 150))
 
 
+def test_words_beyond_the_vocabulary_are_scored_by_their_counts(spark, large_input_plans):
+    # Made-up words: frequent ones that fill the vocabulary, rare ones, and scrambles of the rare ones.
+    frequent = " ".join(f"w{number}" for number in range(network.VOCABULARY_SIZE - 1))
+    rare = ["lantern Lantern", "lantern", "lantern" * 99, "lantern" * 99, "qzx QZX", "once"]
+    model = train_masked_model(numbered(spark, [frequent] * 4 + rare), stages=1)
+    pairs = ["lantern", "nretnal", "lantern" * 99, "nretnal" * 99]
+    logs = [row.log_likelihood for row in sorted(score_pseudo_likelihood(numbered(spark, pairs), model).collect())]
+    assert logs[0] > logs[1] + 5 and logs[2] > logs[3] + 5
+    assert logs[0] - logs[2] == pytest.approx(math.log(3 / 2))
+
+    def without_own_uses(text):
+        words, novel = text.lower().split(), 2
+        others = Counter(" ".join(rare).lower().split()) - Counter(words)
+        spelled = np.exp(model._spelling_log_probabilities(pa.array(words)))
+        shares = ([others[word] for word in words] + novel * spelled) / (others.total() + novel)
+        return log_probabilities(model, text).sum() + np.log(shares).sum()
+
+    scored = score_pseudo_likelihood(documents(spark, [(None, text, "a") for text in rare]), model, trained_on=True)
+    assert sorted(row.log_likelihood for row in scored.collect()) == pytest.approx(sorted(map(without_own_uses, rare)))
+
+
 def test_no_window_reaches_into_the_next_text(model):
     texts = ["left1", "right1", None, "left2 right2."]
     one_by_one = [model.log_likelihoods(split_words(pa.array([text], pa.string())))[0] for text in texts]

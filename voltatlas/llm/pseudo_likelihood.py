@@ -1,8 +1,12 @@
 """Scoring how natural documents read, by masked pseudo-likelihood (Salazar et al., 2020).
 
 Each token in turn is hidden and predicted from both sides by a `window_network`; the log-probabilities are
-added up. Tokens are lower-case words and punctuation marks. Words outside the vocabulary share one id and
-also pay for their spelling, so that gibberish doesn't pass as a frequent word.
+added up. Tokens are lower-case words and punctuation marks. The network gives the frequent words an id
+each, and all rare words one id, whose probability they share by their counts in the whole corpus:
+
+    P(word | rare) = (uses of the word + novel * P(its spelling)) / (uses of all rare words + novel)
+
+``novel`` is the weight of words never seen. Those have only their spelling, so gibberish scores low.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltatlas.llm import window_network as network
-from voltatlas.llm.arrays import binaries, flat_bytes, owners, text_chunks
+from voltatlas.llm.arrays import binaries, bounds_of, flat_bytes, owners, text_chunks
 from voltatlas.llm.corpus import id_and_text
+from voltatlas.llm.salting import salted_join
 from voltatlas.llm.words import Words, split_words
-from voltatlas.storage.scratch import staged
+from voltatlas.storage.scratch import materialize, staged
 
 _RARE = 0
+# Longer words count as rare however often they are used, which bounds the size of the vocabulary.
 _LONGEST_WORD_BYTES = 40
 # Weights are averaged in blocks, in two steps, so that no task adds up all that the others have learned.
 _BLOCK_WEIGHTS = 2**10
@@ -29,10 +35,14 @@ _TASKS_PER_SUM = 1024
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The ``vocabulary`` from id 1 on, and the ``weights`` of the network."""
+    """The ``vocabulary`` from id 1 on, and the ``weights`` of the network.
+
+    ``rare_words`` is a stored table of every other ``word`` and its ``uses``. Tasks get the model without it.
+    """
 
     vocabulary: pa.Array
     weights: network.Weights
+    rare_words: DataFrame | None = None
 
     def lay_out(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, with edges between them that no window reaches over, and the words' positions."""
@@ -44,12 +54,24 @@ class MaskedModel:
         return tokens, positions
 
     def log_likelihoods(self, words: Words) -> np.ndarray:
-        """The pseudo-log-likelihood of each text."""
+        """The pseudo-log-likelihood of each text, as if no rare word had ever been seen."""
         tokens, positions = self.lay_out(words)
         in_context = network.log_probabilities(self.weights, tokens, positions)
         spelled = self._spelling_log_probabilities(words.spellings)[words.codes] * (tokens[positions] == _RARE)
         return np.bincount(owners(words.counts), in_context + spelled, len(words.counts)).astype(np.float64)
 
+    def rare_uses(self, words: Words) -> pa.Array:
+        """For each text, a list of each rare ``word``, its ``times`` there and its ``spelling``'s log-probability."""
+        # Spellings repeat where words differ only in case.
+        distinct = words.spellings.dictionary_encode()
+        spellings, codes = distinct.dictionary, distinct.indices.to_numpy()[words.codes]
+        is_rare = ~pc.is_in(spellings, self.vocabulary).to_numpy(zero_copy_only=False)[codes]
+        pairs, times = np.unique(owners(words.counts)[is_rare] * len(spellings) + codes[is_rare], return_counts=True)
+        text, code = np.divmod(pairs, len(spellings))
+        fields = [spellings.take(code), times, self._spelling_log_probabilities(spellings)[code]]
+        bounds = bounds_of(np.bincount(text, minlength=len(words.counts))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["word", "times", "spelling"]))
+
     def _spelling_log_probabilities(self, spellings: pa.Array) -> np.ndarray:
         """Bytes, and the end of a word, are as likely as in the vocabulary."""
         counts = np.append(np.bincount(flat_bytes(self.vocabulary)[0], minlength=256), len(self.vocabulary)) + 1
@@ -66,58 +88,85 @@ def train_masked_model(
     ``stages``: every task trains on its share from the same weights, and the results are averaged.
     """
     texts = id_and_text(documents)
-    vocabulary, frequencies = _count_words(texts)
+    vocabulary, frequencies, rare_words = _count_words(texts)
     model = MaskedModel(vocabulary, network.initial_weights(frequencies, reach, seed))
     for step in range(stages * epochs):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), stages) == step % stages)
         model = replace(model, weights=_train_and_average(share, model, mask_rate, (seed, step)))
-    return model
+    return replace(model, rare_words=rare_words)
 
 
-def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, trained_on: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity`` of the whole text of every row.
 
     A lower perplexity means a more natural text. Null and blank texts have no tokens, a likelihood of 0
     and a null perplexity. Ids are only carried along, so they may be null or repeated.
+
+    If the model was ``trained_on`` these documents, a row's own uses of rare words are taken off their counts,
+    so that gibberish can't vouch for itself.
     """
+    in_tasks = replace(model, rare_words=None)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
             words = split_words(rows["text"])
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "n_tokens": words.counts, "log_likelihood": model.log_likelihoods(words)}
-            )
-
-    scored = id_and_text(documents).mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+            figures = [words.counts, in_tasks.log_likelihoods(words), in_tasks.rare_uses(words)]
+            yield pa.record_batch([rows["doc_id"], *figures], ["doc_id", "n_tokens", "spelled", "rare"])
+
+    rare = "array<struct<word: string, times: bigint, spelling: double>>"
+    spelled = id_and_text(documents).mapInArrow(score, f"doc_id bigint, n_tokens bigint, spelled double, rare {rare}")
+    texts = materialize(spelled.withColumn("key", F.monotonically_increasing_id()))
+    corrected = texts.join(_rare_word_corrections(texts, model.rare_words, trained_on), "key")
+    scored = corrected.select("doc_id", "n_tokens", (F.col("spelled") + F.col("correction")).alias("log_likelihood"))
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _count_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The most frequent words, and the frequency of every id."""
+def _rare_word_corrections(texts: DataFrame, rare_words: DataFrame, trained_on: bool) -> DataFrame:
+    """For each ``key`` of the stored ``texts``, the ``correction`` from spelling its ``rare`` words to their shares."""
+    total, seen_once = rare_words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") == 1)).first()
+    novel = F.lit(1.0 + seen_once)
+
+    counted = salted_join(texts.select("key", F.inline("rare")), rare_words, "word", F.xxhash64("key", "word"))
+    elsewhere = F.col("uses") - (F.col("times") if trained_on else 0)
+    log_odds = F.log(elsewhere / novel) - F.col("spelling")
+    # This is log(1 + odds), in a form that doesn't overflow for very long words.
+    gain = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    gains = counted.where(elsewhere > 0).groupBy("key").agg(F.sum(F.col("times") * gain).alias("gain"))
+
+    tokens = F.aggregate("rare.times", F.lit(0.0), lambda so_far, times: so_far + times)
+    unseen_share = novel / (novel + total - (tokens if trained_on else 0))
+    joined = texts.select("key", (tokens * F.log(unseen_share)).alias("cost")).join(gains, "key", "left")
+    return joined.select("key", (F.col("cost") + F.coalesce("gain", F.lit(0.0))).alias("correction"))
+
+
+def _count_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray, DataFrame]:
+    """The most frequent words, the frequency of every id, and a stored table of the uses of all other words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
             words = split_words(rows["text"])
-            short = pc.less_equal(pc.binary_length(words.spellings), _LONGEST_WORD_BYTES)
-            yield pa.record_batch({"word": pc.if_else(short, words.spellings, None), "uses": np.bincount(words.codes)})
+            yield pa.record_batch({"word": words.spellings, "uses": np.bincount(words.codes)})
 
+    is_short = F.octet_length("word") <= _LONGEST_WORD_BYTES
     counts = texts.select("text").mapInArrow(count, "word string, uses bigint")
     with staged(counts.groupBy("word").agg(F.sum("uses").alias("uses"))) as words:
         # A histogram tells which words are too rare to stand a chance, so they never meet in one task.
         octave = F.floor(F.log2("uses")).alias("octave")
-        histogram = words.groupBy(octave).agg(F.min("uses"), F.count("word"), F.sum("uses")).collect()
+        histogram = words.groupBy(octave).agg(F.min("uses"), F.count_if(is_short), F.sum("uses")).collect()
         total = contenders = least = 0
         for _, fewest_uses, distinct, uses in sorted(histogram, reverse=True):
             if contenders < network.VOCABULARY_SIZE:
                 least, contenders = fewest_uses, contenders + distinct
             total += uses
-        by_use = words.dropna().where(F.col("uses") >= least).orderBy(F.desc("uses"), "word")
+        by_use = words.where(is_short & (F.col("uses") >= least)).orderBy(F.desc("uses"), "word")
         common = by_use.limit(network.VOCABULARY_SIZE - 1).toArrow()
+        chosen = texts.sparkSession.createDataFrame(common.select(["word"]))
+        rare_words = materialize(words.join(F.broadcast(chosen), "word", "left_anti"))
     frequencies = np.full(network.VOCABULARY_SIZE, 1e-6)
     frequencies[1 : len(common) + 1] = uses = common["uses"].to_numpy()
     # Words seen once tell how often unseen ones will come.
     frequencies[_RARE] = 1 + total - uses.sum() + (uses == 1).sum()
-    return common["word"].combine_chunks().cast(pa.string()), frequencies
+    return common["word"].combine_chunks().cast(pa.string()), frequencies, rare_words
 
 
 def _train_and_average(texts: DataFrame, model: MaskedModel, mask_rate: float, seed: tuple) -> network.Weights:

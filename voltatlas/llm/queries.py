@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How natural each document reads to a masked model that is trained on all of them."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return score_pseudo_likelihood(documents, train_masked_model(documents))
+    return score_pseudo_likelihood(documents, train_masked_model(documents), trained_on=True)
 
 
 def token_store_contents(
