@@ -49,6 +49,14 @@ def test_a_token_is_predicted_from_what_follows_as_well_as_from_what_precedes(mo
     assert np.exp(logs[0::3].mean()) > 0.5 and np.exp(logs[1::3].mean()) > 0.5
 
 
+def test_every_position_is_a_training_target_by_default(spark):
+    # Each made-up word is used once, and with so few words each has a row of last-digit biases to itself.
+    texts = numbered(spark, [" ".join(f"w{text}x{place}" for place in range(100)) for text in range(10)])
+    before, after = train_masked_model(texts, epochs=0), train_masked_model(texts)
+    last_digit_rows = 1 + 32 + np.arange(1, 1001)
+    assert (after.weights.biases != before.weights.biases)[last_digit_rows].any(axis=1).sum() == 1000
+
+
 def test_held_out_text_beats_shuffled_text_and_gibberish(spark, model):
     pick = random.Random(2)
     natural = sentences(pick, 50)

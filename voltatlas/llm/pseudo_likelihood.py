@@ -80,12 +80,12 @@ class MaskedModel:
 
 
 def train_masked_model(
-    documents: DataFrame, reach: int = 2, mask_rate: float = 0.1, stages: int = 3, epochs: int = 1, seed: int = 0
+    documents: DataFrame, reach: int = 2, mask_rate: float = 1.0, stages: int = 3, epochs: int = 1, seed: int = 0
 ) -> MaskedModel:
     """Count the words of all ``documents`` and train on them all, with ``reach`` tokens in view on each side.
 
-    An epoch hides a random ``mask_rate`` of the tokens of every text. It goes through the documents in
-    ``stages``: every task trains on its share from the same weights, and the results are averaged.
+    An epoch hides every token in turn, or with a lower ``mask_rate`` a random share of them. It goes through the
+    documents in ``stages``: every task trains on its share from the same weights, and the results are averaged.
     """
     texts = id_and_text(documents)
     vocabulary, frequencies, rare_words = _count_words(texts)
