@@ -33,6 +33,7 @@ def remove_boilerplate(
     compared by a 64-bit hash without the blanks, tabs and carriage returns around them; blank lines stay.
     With ``keep_mirrors``, a document of which only blank lines would remain is left whole: it is taken for a
     mirrored text rather than a framed one, and near-duplicate removal can still keep one copy of it.
+    Lines that occur only in copies, which have no line that is their site's alone, then stay too.
 
     ``lines_removed`` is added, or replaced; all other columns stay as they are. A null text stays null, a
     text of nothing but boilerplate otherwise becomes empty, null sites count as one site, and repeated rows
@@ -43,6 +44,8 @@ def remove_boilerplate(
     lines = sited.select("key", "site", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     sightings = materialize(lines.withColumn("line", _line_hash(F.col("line"))).dropna(subset="line"))
     found = salted_join(sightings, widespread_lines(sightings, min_sites, sketch_bits), "line")
+    if keep_mirrors:
+        found = salted_join(sightings, _framing_lines(sightings, found), "line")
     unwanted = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
     text = F.col("row.text")
@@ -66,6 +69,13 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) ->
         return materialize(likely.where(is_certain).union(counted.where(F.col("sites") >= min_sites)).select("line"))
 
 
+def _framing_lines(sightings: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``line`` of ``found`` that some document has beside a line that no other site has."""
+    lines = sightings.groupBy("line").agg((F.min("site") == F.max("site")).alias("is_own"))
+    originals = salted_join(sightings, materialize(lines.where("is_own").select("line")), "line")
+    return materialize(found.join(originals.select("key").distinct(), "key", "left_semi").select("line").distinct())
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     """``text`` less the lines at the ascending ``places``, or null if those are null.
 
