@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltatlas.operators.sifting import sift
+from voltatlas.operators.sizing import is_small
+from voltatlas.storage.scratch import materialize
+
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per non-null ``key``, where rows with the same key are copies of each other.
@@ -12,6 +16,13 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     partition are first reduced to one, each in a task of its own.
     """
     if not rows.isStreaming:
-        return rows.distinct()
+        return rows.distinct() if is_small(rows) else _distinct_where_repeated(rows, key)
     thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
     return thinned.drop("_salt").dropDuplicates([key])
+
+
+def _distinct_where_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows. The keys are counted first, so that rows without a copy needn't be shuffled."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
+    doubtful, single = sift(rows, materialize(repeated), [key])
+    return single.union(doubtful.distinct())

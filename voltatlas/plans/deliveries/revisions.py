@@ -77,7 +77,10 @@ def registration_revision_upsert(
         return with_outcome(store.replace(merged).select(*OFFICE_YEAR, *FIGURES, "source_file"), outcomes)
 
     def set_aside() -> None:
-        keyless = type_registration_cells(read_sheet_lines(spark, data_dir, sheets)).where(f"NOT ({HAS_WHOLE_KEY})")
+        # Taken apart, each condition is on one side of the join and thins it out before any shuffle.
+        unplaced = reusable(sheets.where("state IS NULL OR data_year IS NULL"))
+        lines, strays = (type_registration_cells(read_sheet_lines(spark, data_dir, of)) for of in (sheets, unplaced))
+        keyless = lines.where("district IS NULL").union(strays.where("district IS NOT NULL"))
         rejects = keyless.select("sheet_id", "row_no", "file_path", *OFFICE_YEAR, "cells")
         Dataset(spark, f"{store_dir}/registrations_without_key").replace(rejects)
 

@@ -9,12 +9,13 @@ from voltatlas.concurrency import run_together
 from voltatlas.domain import POSITION, STATION_CITY
 from voltatlas.operators.copies import drop_copies
 from voltatlas.operators.keyed import replace_by_key, with_group_figures, with_outcome
-from voltatlas.operators.sizing import reusable
+from voltatlas.operators.sifting import sift
+from voltatlas.operators.sizing import is_small, reusable
 from voltatlas.plans.silver.cleaning import STATION_COLUMNS, station_values, type_station_columns
 from voltatlas.plans.silver.tables import SILVER_STATIONS
 from voltatlas.sources.tables import read_deliveries, read_table, read_whole_table
 from voltatlas.storage.datasets import Dataset
-from voltatlas.storage.scratch import new_folder
+from voltatlas.storage.scratch import materialize, new_folder
 
 # Why a row can't be placed or counted, as conditions on its ``typed`` values.
 PROBLEMS = {
@@ -81,8 +82,7 @@ def station_site_upsert(
     delivered = reusable(without_resent_rows(type_station_columns(rows, "row_id", "source_file", "exported_at")))
 
     def merge() -> DataFrame:
-        listed = with_group_figures(delivered.where(_HAS_SITE), _SITE, F.max("exported_at").alias("newest"))
-        newest = listed.where("exported_at = newest").select(*STATION_COLUMNS)
+        newest = _newest_listings(delivered.where(_HAS_SITE)).select(*STATION_COLUMNS)
         merged, outcomes = replace_by_key(stored, newest, _SITE)
         return with_outcome(store.replace(merged).select(*_REPORTED_COLUMNS), outcomes)
 
@@ -91,3 +91,17 @@ def station_site_upsert(
 
     report, _ = run_together(spark, merge, set_aside)
     return report
+
+
+def _newest_listings(chargers: DataFrame) -> DataFrame:
+    """The chargers of each site's latest export. Those of a site that was listed once needn't be shuffled."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        listed = with_group_figures(rows, _SITE, F.max("exported_at").alias("newest"))
+        return listed.where("exported_at = newest").drop("newest")
+
+    if is_small(chargers):
+        return newest(chargers)
+    sites = chargers.groupBy(*_SITE).agg((F.min("exported_at") < F.max("exported_at")).alias("is_relisted"))
+    doubtful, listed_once = sift(chargers, materialize(sites.where("is_relisted")), _SITE)
+    return listed_once.where("exported_at IS NOT NULL").union(newest(doubtful))
