@@ -7,6 +7,7 @@ network is a unigram model, and training adds what the context tells.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -75,23 +76,27 @@ def log_probabilities(weights: Weights, tokens: np.ndarray, positions: np.ndarra
 def train(weights: Weights, squares: Weights, tokens: np.ndarray, positions: np.ndarray) -> None:
     """Take Adagrad steps on the tokens at ``positions``, in place; ``squares`` sums the squared gradients."""
     ones = np.ones((_BASE, 1), np.float32)
+    slots = np.empty(len(weights.embeddings), np.intp)
     for start in range(0, len(positions), _TRAINING_ROWS):
         some = positions[start : start + _TRAINING_ROWS]
         neighbours, inputs = _windows(weights, tokens, some)
         by_mixed = 0
         for digit, (known, answers, hidden, logits) in enumerate(_predict(weights, inputs, tokens[some])):
-            by_logits = np.exp(logits)
+            by_logits = np.exp(logits, out=logits)
             by_logits /= by_logits @ ones
             by_logits.ravel()[answers] -= 1
-            by_offset = (by_logits @ weights.outputs[digit].T) * (1 - hidden * hidden)
+            by_offset = by_logits @ weights.outputs[digit].T
+            _step(weights.outputs[digit], squares.outputs[digit], hidden.T @ by_logits)
+            hidden *= hidden
+            by_offset *= np.subtract(1, hidden, out=hidden)
             by_mixed += by_offset
-            _step(weights.outputs, squares.outputs, digit, hidden.T @ by_logits)
-            rows, sums = _sum_by_row(known, np.hstack([by_offset, by_logits]))
-            _step(weights.offsets, squares.offsets, rows, sums[:, :_HIDDEN])
-            _step(weights.biases, squares.biases, rows, sums[:, _HIDDEN:])
+            rows, codes = _distinct(known, slots)
+            _step_rows(weights.offsets, squares.offsets, rows, _sum_by_code(codes, len(rows), by_offset))
+            _step_rows(weights.biases, squares.biases, rows, _sum_by_code(codes, len(rows), by_logits))
         by_embedding = (by_mixed @ weights.mixer.T).reshape(-1, _EMBEDDING)
-        _step(weights.embeddings, squares.embeddings, *_sum_by_row(neighbours.ravel(), by_embedding))
-        _step(weights.mixer, squares.mixer, ..., inputs.T @ by_mixed)
+        rows, codes = _distinct(neighbours.ravel(), slots)
+        _step_rows(weights.embeddings, squares.embeddings, rows, _sum_by_code(codes, len(rows), by_embedding))
+        _step(weights.mixer, squares.mixer, inputs.T @ by_mixed)
 
 
 def _windows(weights: Weights, tokens: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +118,43 @@ def _predict(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Itera
         yield known, first_logits + unknown % _BASE, hidden, logits.clip(-80, 80, out=logits)
 
 
-def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, codes = np.unique(rows, return_inverse=True)
+def _distinct(rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and where each row is among them. Working space with a slot per row saves a sort."""
+    rows, places = rows.astype(np.intp), np.arange(len(rows))
+    slots[rows] = places
+    distinct = rows.compress(slots.take(rows) == places)
+    slots[distinct] = places[: len(distinct)]
+    return distinct, slots.take(rows)
+
+
+def _sum_by_code(codes: np.ndarray, count: int, gradients: np.ndarray) -> np.ndarray:
+    """For each of ``count`` codes, the sum of the ``gradients`` that have it, added up in double precision."""
+    if count == 1:
+        return (np.ones((1, len(codes))) @ gradients.astype(np.float64)).astype(np.float32)
     width = gradients.shape[1]
-    sums = np.bincount((width * codes[:, None] + np.arange(width)).ravel(), gradients.ravel())
-    return distinct, sums.reshape(-1, width).astype(np.float32)
+    cells = _cell_numbers(2 ** count.bit_length(), width).take(codes, axis=0)
+    return np.bincount(cells.ravel(), gradients.ravel()).reshape(count, width).astype(np.float32)
+
+
+@cache
+def _cell_numbers(height: int, width: int) -> np.ndarray:
+    return np.arange(height * width).reshape(height, width)
+
+
+def _step_rows(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """A `_step` on distinct ``rows``. Each is put back as one item, which is much faster than number by number."""
+    parts = weights.take(rows, axis=0), squares.take(rows, axis=0)
+    _step(*parts, gradient)
+    whole_row = np.dtype((np.void, weights.strides[0]))
+    for table, part in zip((weights, squares), parts, strict=True):
+        table.view(whole_row).put(rows, part.view(whole_row))
 
 
-def _step(weights: np.ndarray, squares: np.ndarray, where: object, gradient: np.ndarray) -> None:
-    squares[where] = total = squares[where] + gradient * gradient
-    weights[where] -= _RATE * gradient / np.sqrt(total + 1)
+def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+    """One Adagrad step, in place. It uses up the ``gradient``."""
+    scale = gradient * gradient
+    squares += scale
+    np.sqrt(np.add(squares, 1, out=scale), out=scale)
+    gradient *= _RATE
+    gradient /= scale
+    weights -= gradient
