@@ -44,9 +44,9 @@ def remove_boilerplate(
     lines = sited.select("key", "site", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
     sightings = materialize(lines.withColumn("line", _line_hash(F.col("line"))).dropna(subset="line"))
     found = salted_join(sightings, widespread_lines(sightings, min_sites, sketch_bits), "line")
-    if keep_mirrors:
-        found = salted_join(sightings, _framing_lines(sightings, found), "line")
-    unwanted = materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places")))
+    going = salted_join(sightings, _framing_lines(sightings, found), "line") if keep_mirrors else found
+    places = going.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    unwanted = materialize(places.join(_mirrors(sightings, found), "key", "left_anti") if keep_mirrors else places)
 
     text = F.col("row.text")
     joined = boxed(documents, row_key()).join(unwanted, "key", "left")
@@ -76,6 +76,12 @@ def _framing_lines(sightings: DataFrame, found: DataFrame) -> DataFrame:
     return materialize(found.join(originals.select("key").distinct(), "key", "left_semi").select("line").distinct())
 
 
+def _mirrors(sightings: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``key`` of each document whose ``sightings`` are all among those ``found``."""
+    signed = sightings.select("key", F.lit(1).alias("sign")).union(found.select("key", F.lit(-1)))
+    return materialize(signed.groupBy("key").agg(F.sum("sign").alias("others")).where("others = 0").select("key"))
+
+
 def _without_lines(text: Column, places: Column) -> Column:
     """``text`` less the lines at the ascending ``places``, or null if those are null.
 
