@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, numbered, odd_documents
-from tests.support import table_rows
+from tests.support import assert_same_rows, session_settings, table_rows
 from voltatlas.llm import window_network as network
-from voltatlas.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from voltatlas.llm.pseudo_likelihood import MaskedModel, score_pseudo_likelihood, train_masked_model
 from voltatlas.llm.queries import pseudo_likelihood_scores
 from voltatlas.llm.words import split_words
+from voltatlas.operators.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 
 
 def sentences(pick: random.Random, count: int) -> str:
@@ -88,6 +89,32 @@ def test_words_beyond_the_vocabulary_are_scored_by_their_counts(spark, large_inp
     assert sorted(row.log_likelihood for row in scored.collect()) == pytest.approx(sorted(map(without_own_uses, rare)))
 
 
+def test_rare_words_are_salted_and_sorted_only_where_a_task_could_be_overwhelmed(spark):
+    # Made-up words, too long for the vocabulary: one in all 30 texts, one for each pair and one for each text.
+    texts = numbered(spark, [f"{'a' * 41} {'b' * 41}{text // 2} {'c' * 41}{text}" for text in range(30)])
+    model = train_masked_model(texts, epochs=0)
+    expected = score_pseudo_likelihood(texts, model, trained_on=True).collect()
+    cases = [(TASK_ROWS_SETTING, "40", False), (TASK_ROWS_SETTING, "20", True), (SMALL_INPUT_SETTING, "0", True)]
+    for setting, limit, guarded in cases:
+        with session_settings(spark, {setting: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            scored = score_pseudo_likelihood(texts, model, trained_on=True)
+            plan = scored._jdf.queryExecution().executedPlan().toString()
+            assert ("_slice" in plan, "ShuffledHashJoin" in plan) == (guarded, not guarded)
+            assert_same_rows(scored, expected)
+
+
+def test_only_rare_words_are_spelled_out_and_each_once(model, monkeypatch):
+    spelled = []
+
+    def spell(_, spellings):
+        spelled.extend(spellings.to_pylist())
+        return np.zeros(len(spellings))
+
+    monkeypatch.setattr(MaskedModel, "_spelling_log_probabilities", spell)
+    model.log_likelihoods(split_words(pa.array(["left1 Lantern right1.", "lantern left2"])))
+    assert spelled == ["lantern"]
+
+
 def test_no_window_reaches_into_the_next_text(model):
     texts = ["left1", "right1", None, "left2 right2."]
     one_by_one = [model.log_likelihoods(split_words(pa.array([text], pa.string())))[0] for text in texts]

@@ -41,3 +41,33 @@ def test_training_takes_plain_adagrad_steps_without_sorting(monkeypatch, distinc
         network.train(*actual, tokens, positions)
     for got, wanted in zip(actual, expected, strict=True):
         np.testing.assert_allclose(got.flat(), wanted.flat(), rtol=1e-3, atol=1e-4)
+
+
+def test_a_batch_updates_each_kind_of_weights_once(monkeypatch):
+    start, steps = network.initial_weights(np.ones(network.VOCABULARY_SIZE), reach=2, seed=0), []
+    monkeypatch.setattr(network, "_step", lambda *parts: steps.append(parts))
+    network.train(start, start.shaped(0 * start.flat()), np.arange(516, dtype=np.int32), 2 + np.arange(512))
+    assert len(steps) == len(network.Weights._fields)
+
+
+@pytest.mark.parametrize("part", ["biases", "outputs"])
+@pytest.mark.parametrize("size", [-500, 500])
+def test_huge_weights_do_not_overflow(part, size):
+    weights = network.initial_weights(np.ones(network.VOCABULARY_SIZE), reach=2, seed=0)
+    getattr(weights, part)[:] = size
+    tokens, positions = np.arange(104, dtype=np.int32), 2 + np.arange(100)
+    assert network.log_probabilities(weights, tokens, positions) == pytest.approx(-np.log(32**3), abs=1e-3)
+    network.train(weights, weights.shaped(0 * weights.flat()), tokens, positions)
+    assert np.isfinite(weights.flat()).all()
+
+
+def test_looking_ahead_gives_the_same_weights_as_one_batch_at_a_time():
+    random = np.random.default_rng(0)
+    tokens = (random.zipf(1.2, 9004) % network.VOCABULARY_SIZE).astype(np.int32)
+    positions = 2 + random.permutation(9000)
+    start = network.initial_weights(np.ones(network.VOCABULARY_SIZE), reach=2, seed=0)
+    expected, actual = ([start.shaped(start.flat()), start.shaped(0 * start.flat())] for _ in range(2))
+    for batch in np.split(positions, range(512, 9000, 512)):
+        network.train(*expected, tokens, batch)
+    network.train(*actual, tokens, positions)
+    np.testing.assert_array_equal(actual[0].flat(), expected[0].flat())

@@ -11,6 +11,7 @@ each, and all rare words one id, whose probability they share by their counts in
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from voltatlas.llm.arrays import binaries, bounds_of, flat_bytes, owners, text_c
 from voltatlas.llm.corpus import id_and_text
 from voltatlas.llm.salting import salted_join
 from voltatlas.llm.words import Words, split_words
+from voltatlas.operators.sizing import is_small, small_input_bytes, source_bytes, task_rows
 from voltatlas.storage.scratch import materialize, staged
 
 _RARE = 0
@@ -55,28 +57,42 @@ class MaskedModel:
 
     def log_likelihoods(self, words: Words) -> np.ndarray:
         """The pseudo-log-likelihood of each text, as if no rare word had ever been seen."""
-        tokens, positions = self.lay_out(words)
-        in_context = network.log_probabilities(self.weights, tokens, positions)
-        spelled = self._spelling_log_probabilities(words.spellings)[words.codes] * (tokens[positions] == _RARE)
-        return np.bincount(owners(words.counts), in_context + spelled, len(words.counts)).astype(np.float64)
+        return self.figures(words)["spelled"]
+
+    def figures(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
+        """For each text: ``n_tokens``, ``n_rare`` of them, and its log-likelihood with those ``spelled`` out.
 
-    def rare_uses(self, words: Words) -> pa.Array:
-        """For each text, a list of each rare ``word``, its ``times`` there and its ``spelling``'s log-probability."""
+        ``rare`` lists each rare ``word``, its ``times`` in the text and its ``spelling``'s log-probability.
+        """
+        tokens, positions = self.lay_out(words)
+        texts, rare = owners(words.counts), np.flatnonzero(tokens.take(positions) == _RARE)
         # Spellings repeat where words differ only in case.
-        distinct = words.spellings.dictionary_encode()
-        spellings, codes = distinct.dictionary, distinct.indices.to_numpy()[words.codes]
-        is_rare = ~pc.is_in(spellings, self.vocabulary).to_numpy(zero_copy_only=False)[codes]
-        pairs, times = np.unique(owners(words.counts)[is_rare] * len(spellings) + codes[is_rare], return_counts=True)
+        distinct = words.spellings.take(words.codes[rare]).dictionary_encode()
+        spellings, codes = distinct.dictionary, distinct.indices.to_numpy()
+        spelled = self._spelling_log_probabilities(spellings)
+        logs = network.log_probabilities(self.weights, tokens, positions).astype(np.float64)
+        logs[rare] += spelled[codes]
+
+        pairs, times = np.unique(texts[rare] * len(spellings) + codes, return_counts=True)
         text, code = np.divmod(pairs, len(spellings))
-        fields = [spellings.take(code), times, self._spelling_log_probabilities(spellings)[code]]
+        uses = pa.StructArray.from_arrays([spellings.take(code), times, spelled[code]], ["word", "times", "spelling"])
         bounds = bounds_of(np.bincount(text, minlength=len(words.counts))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["word", "times", "spelling"]))
+        return {
+            "n_tokens": words.counts,
+            "n_rare": np.bincount(texts[rare], minlength=len(words.counts)),
+            "spelled": np.bincount(texts, logs, len(words.counts)).astype(np.float64),
+            "rare": pa.ListArray.from_arrays(bounds, uses),
+        }
 
     def _spelling_log_probabilities(self, spellings: pa.Array) -> np.ndarray:
+        logs, (data, bounds) = self._byte_log_probabilities, flat_bytes(spellings)
+        return np.add.reduceat(logs.take(data), bounds[:-1]) + logs[-1]
+
+    @cached_property
+    def _byte_log_probabilities(self) -> np.ndarray:
         """Bytes, and the end of a word, are as likely as in the vocabulary."""
         counts = np.append(np.bincount(flat_bytes(self.vocabulary)[0], minlength=256), len(self.vocabulary)) + 1
-        logs, (data, bounds) = np.log(counts / counts.sum()), flat_bytes(spellings)
-        return np.add.reduceat(logs[data], bounds[:-1]) + logs[-1]
+        return np.log(counts / counts.sum())
 
 
 def train_masked_model(
@@ -109,12 +125,11 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, trained_on
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_chunks(batches):
-            words = split_words(rows["text"])
-            figures = [words.counts, in_tasks.log_likelihoods(words), in_tasks.rare_uses(words)]
-            yield pa.record_batch([rows["doc_id"], *figures], ["doc_id", "n_tokens", "spelled", "rare"])
+            yield pa.record_batch({"doc_id": rows["doc_id"], **in_tasks.figures(split_words(rows["text"]))})
 
     rare = "array<struct<word: string, times: bigint, spelling: double>>"
-    spelled = id_and_text(documents).mapInArrow(score, f"doc_id bigint, n_tokens bigint, spelled double, rare {rare}")
+    columns = f"doc_id bigint, n_tokens bigint, n_rare bigint, spelled double, rare {rare}"
+    spelled = id_and_text(documents).mapInArrow(score, columns)
     texts = materialize(spelled.withColumn("key", F.monotonically_increasing_id()))
     corrected = texts.join(_rare_word_corrections(texts, model.rare_words, trained_on), "key")
     scored = corrected.select("doc_id", "n_tokens", (F.col("spelled") + F.col("correction")).alias("log_likelihood"))
@@ -123,22 +138,39 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, trained_on
 
 def _rare_word_corrections(texts: DataFrame, rare_words: DataFrame, trained_on: bool) -> DataFrame:
     """For each ``key`` of the stored ``texts``, the ``correction`` from spelling its ``rare`` words to their shares."""
-    total, seen_once = rare_words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") == 1)).first()
+    summary = rare_words.agg(F.sum("uses"), F.count_if(F.col("uses") == 1), F.max("uses"))
+    total, seen_once, most_uses = (figure or 0 for figure in summary.first())
     novel = F.lit(1.0 + seen_once)
 
-    counted = salted_join(texts.select("key", F.inline("rare")), rare_words, "word", F.xxhash64("key", "word"))
+    in_texts = texts.select("key", F.inline("rare"))
+    # A word that these very texts use just once is used nowhere else.
+    shared = rare_words.where(F.col("uses") > 1) if trained_on else rare_words
+    if trained_on and _suits_hash_join(rare_words, most_uses):
+        counted = in_texts.join(shared.hint("shuffle_hash"), "word")
+    else:
+        counted = salted_join(in_texts, shared, "word", F.xxhash64("key", "word"))
     elsewhere = F.col("uses") - (F.col("times") if trained_on else 0)
     log_odds = F.log(elsewhere / novel) - F.col("spelling")
     # This is log(1 + odds), in a form that doesn't overflow for very long words.
     gain = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
     gains = counted.where(elsewhere > 0).groupBy("key").agg(F.sum(F.col("times") * gain).alias("gain"))
 
-    tokens = F.aggregate("rare.times", F.lit(0.0), lambda so_far, times: so_far + times)
+    tokens = F.col("n_rare")
     unseen_share = novel / (novel + total - (tokens if trained_on else 0))
     joined = texts.select("key", (tokens * F.log(unseen_share)).alias("cost")).join(gains, "key", "left")
     return joined.select("key", (F.col("cost") + F.coalesce("gain", F.lit(0.0))).alias("correction"))
 
 
+def _suits_hash_join(rare_words: DataFrame, most_uses: int) -> bool:
+    """Whether a table too large to broadcast can meet the texts it was counted from without salting or sorting.
+
+    Its counts must show that no word is hot, and each partition's share of it must be light work for a task.
+    """
+    spark = rare_words.sparkSession
+    share = source_bytes(rare_words) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return most_uses <= task_rows(spark) and share <= small_input_bytes(spark) and not is_small(rare_words)
+
+
 def _count_words(texts: DataFrame) -> tuple[pa.Array, np.ndarray, DataFrame]:
     """The most frequent words, the frequency of every id, and a stored table of the uses of all other words."""
 

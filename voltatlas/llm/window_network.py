@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BASE, _DIGITS = 32, 3
+_DIGIT_BITS, _DIGITS = 5, 3
+_BASE = 2**_DIGIT_BITS
 VOCABULARY_SIZE = _BASE**_DIGITS
 # Stands for the positions before and after a text.
 EDGE = VOCABULARY_SIZE
@@ -20,6 +21,14 @@ EDGE = VOCABULARY_SIZE
 _EMBEDDING, _HIDDEN = 16, 24
 _SCORING_ROWS, _TRAINING_ROWS = 1024, 512
 _RATE = 0.1
+_LARGEST_LOGIT = 80
+# The ids that a step needs don't depend on the weights, so they are looked up for several steps at once.
+_STEPS_AHEAD = 8
+
+_SHIFTS = _DIGIT_BITS * np.arange(_DIGITS)[:, None]
+_KNOWN_BITS = 2**_SHIFTS - 1
+_FIRST_ROWS = _KNOWN_BITS // (_BASE - 1)
+_ONE_HOT, _ONES = np.eye(_BASE), np.ones(_BASE, np.float32)
 
 
 class Weights(NamedTuple):
@@ -64,76 +73,155 @@ def reach_of(weights: Weights) -> int:
 
 def log_probabilities(weights: Weights, tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The natural logarithm of the probability of the token at each position, given its neighbours."""
-    result, ones = np.zeros(len(positions), np.float32), np.ones(_BASE, np.float32)
+    result, clip = np.zeros(len(positions), np.float32), _needs_clipping(weights, steps=0)
     for start in range(0, len(positions), _SCORING_ROWS):
         some = positions[start : start + _SCORING_ROWS]
-        _, inputs = _windows(weights, tokens, some)
-        for _, answers, _, logits in _predict(weights, inputs, tokens[some]):
-            result[start : start + len(some)] += logits.take(answers) - np.log(np.exp(logits) @ ones)
+        for _, answers, _, logits in _predict(weights, _windows(weights, tokens, some)[1], tokens.take(some), clip):
+            right = logits.take(answers)
+            result[start : start + len(some)] += right - np.log(np.exp(logits, out=logits) @ _ONES)
     return result
 
 
 def train(weights: Weights, squares: Weights, tokens: np.ndarray, positions: np.ndarray) -> None:
     """Take Adagrad steps on the tokens at ``positions``, in place; ``squares`` sums the squared gradients."""
-    ones = np.ones((_BASE, 1), np.float32)
-    slots = np.empty(len(weights.embeddings), np.intp)
-    for start in range(0, len(positions), _TRAINING_ROWS):
-        some = positions[start : start + _TRAINING_ROWS]
-        neighbours, inputs = _windows(weights, tokens, some)
-        by_mixed = 0
-        for digit, (known, answers, hidden, logits) in enumerate(_predict(weights, inputs, tokens[some])):
-            by_logits = np.exp(logits, out=logits)
-            by_logits /= by_logits @ ones
-            by_logits.ravel()[answers] -= 1
-            by_offset = by_logits @ weights.outputs[digit].T
-            _step(weights.outputs[digit], squares.outputs[digit], hidden.T @ by_logits)
-            hidden *= hidden
-            by_offset *= np.subtract(1, hidden, out=hidden)
-            by_mixed += by_offset
-            rows, codes = _distinct(known, slots)
-            _step_rows(weights.offsets, squares.offsets, rows, _sum_by_code(codes, len(rows), by_offset))
-            _step_rows(weights.biases, squares.biases, rows, _sum_by_code(codes, len(rows), by_logits))
-        by_embedding = (by_mixed @ weights.mixer.T).reshape(-1, _EMBEDDING)
-        rows, codes = _distinct(neighbours.ravel(), slots)
-        _step_rows(weights.embeddings, squares.embeddings, rows, _sum_by_code(codes, len(rows), by_embedding))
-        _step(weights.mixer, squares.mixer, inputs.T @ by_mixed)
+    trainer = _Trainer(weights, squares)
+    for first in range(0, len(positions), _STEPS_AHEAD * _TRAINING_ROWS):
+        ahead = positions[first : first + _STEPS_AHEAD * _TRAINING_ROWS]
+        neighbours, (known, digits) = _neighbours(weights, tokens, ahead), _digits(tokens.take(ahead))
+        clip = _needs_clipping(weights, _STEPS_AHEAD)
+        for start in range(0, len(ahead), _TRAINING_ROWS):
+            batch = slice(start, start + _TRAINING_ROWS)
+            trainer.step(neighbours[batch], known[:, batch], digits[:, batch], clip)
+
+
+class _Groups:
+    """A batch grouped by its distinct ``rows`` of a table. Working space with a slot per row saves a sort."""
+
+    def __init__(self, rows: np.ndarray, slots: np.ndarray):
+        slots[rows] = places = np.arange(len(rows), dtype=slots.dtype)
+        is_head = slots.take(rows) == places
+        self._heads, self._repeats = is_head.nonzero()[0], (~is_head).nonzero()[0]
+        self.rows = rows.take(self._heads)
+        slots[self.rows] = places[: len(self.rows)]
+        self._codes = slots.take(rows.take(self._repeats))
+
+    def sums(self, gradients: np.ndarray) -> np.ndarray:
+        """The sum of the batch's ``gradients`` for each row, in double precision."""
+        sums = gradients.take(self._heads, axis=0).astype(np.float64)
+        repeats = gradients.take(self._repeats, axis=0).astype(np.float64)
+        # Seen as complex numbers, two columns are added for the price of one.
+        cells = _cell_numbers(2 ** len(sums).bit_length(), sums.shape[1] // 2).take(self._codes, axis=0)
+        np.add.at(sums.ravel().view(np.complex128), cells.ravel(), repeats.ravel().view(np.complex128))
+        return sums
+
+
+class _Table:
+    """Weights of which a step changes few rows. Each is put back as one item, much faster than number by number."""
+
+    def __init__(self, weights: np.ndarray, squares: np.ndarray):
+        self._weights, self._squares, self._item = weights, squares, np.dtype((np.void, weights.strides[0]))
+        self._weight_items, self._square_items = weights.view(self._item)[:, 0], squares.view(self._item)[:, 0]
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """A `_step` on distinct ``rows``."""
+        weights, squares = self._weights.take(rows, axis=0), self._squares.take(rows, axis=0)
+        _step(weights, squares, gradient)
+        self._weight_items[rows] = weights.view(self._item).ravel()
+        self._square_items[rows] = squares.view(self._item).ravel()
+
+
+class _Trainer:
+    """Adagrad on all digits at once, with the working space that the steps share."""
+
+    def __init__(self, weights: Weights, squares: Weights):
+        self._weights, self._squares = weights, squares
+        self._embeddings = _Table(weights.embeddings, squares.embeddings)
+        self._offsets, self._biases = _Table(weights.offsets, squares.offsets), _Table(weights.biases, squares.biases)
+        self._slots, self._ones = np.empty(len(weights.embeddings), np.int32), np.ones((1, _TRAINING_ROWS))
+
+    def step(self, neighbours: np.ndarray, known: np.ndarray, digits: np.ndarray, clip: bool) -> None:
+        """One step towards predicting the `_digits` of a batch of tokens from their ``neighbours``."""
+        mixer = self._weights.mixer
+        inputs = self._weights.embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
+        by_mixed = self._step_digits(inputs @ mixer, known, digits, clip)
+        by_mixer = inputs.T @ by_mixed
+        by_embedding = np.matmul(by_mixed, mixer.T.copy(), out=inputs).reshape(-1, _EMBEDDING)
+        _step(mixer, self._squares.mixer, by_mixer)
+        groups = _Groups(neighbours.ravel(), self._slots)
+        self._embeddings.step(groups.rows, groups.sums(by_embedding).astype(np.float32))
+
+    def _step_digits(self, mixed: np.ndarray, known: np.ndarray, digits: np.ndarray, clip: bool) -> np.ndarray:
+        """Step all weights behind the mixer, and return the gradient by its output."""
+        outputs = self._weights.outputs
+        hidden, logits = _layers(self._weights, outputs, mixed, known, clip)
+        by_logits = np.exp(logits, out=logits)
+        by_logits /= (by_logits @ _ONES)[..., None]
+        by_logits.ravel()[np.arange(0, logits.size, _BASE) + digits.ravel()] -= 1
+        by_outputs = hidden.mT @ by_logits
+        by_offset = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        by_offset *= by_logits @ outputs.mT
+        _step(outputs, self._squares.outputs, by_outputs)
+        by_mixed = by_offset[0] + by_offset[1]
+        by_mixed += by_offset[2]
+
+        # The first two digits have so few rows that matrix products add up their gradients soonest.
+        ones, one_hot = self._ones[:, : len(mixed)], _ONE_HOT.take(digits[0], axis=0).T
+        groups = _Groups(known[2], self._slots)
+        rows = np.concatenate([np.arange(1 + _BASE), groups.rows])
+        for table, (first, second, third) in (self._offsets, by_offset), (self._biases, by_logits):
+            sums = ones @ first.astype(np.float64), one_hot @ second.astype(np.float64), groups.sums(third)
+            table.step(rows, np.concatenate(sums, dtype=np.float32))
+        return by_mixed
+
+
+def _neighbours(weights: Weights, tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The tokens around each position, with the one at it masked out."""
+    reach = reach_of(weights)
+    around = np.add.outer([*range(-reach, 0), *range(1, reach + 1)], positions)
+    return np.stack(tokens.take(around), axis=1, dtype=np.intp)
 
 
 def _windows(weights: Weights, tokens: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens around each position, with the one at it masked out, and their embeddings side by side."""
-    reach = reach_of(weights)
-    neighbours = tokens.take(positions[:, None] + [*range(-reach, 0), *range(1, reach + 1)])
+    """The `_neighbours` of each position, and their embeddings side by side."""
+    neighbours = _neighbours(weights, tokens, positions)
     return neighbours, weights.embeddings.take(neighbours, axis=0).reshape(len(positions), -1)
 
 
-def _predict(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _digits(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By digit and target: the row of the digits known before it, and the digit itself."""
+    targets = targets.astype(np.intp)
+    return (targets & _KNOWN_BITS) + _FIRST_ROWS, (targets >> _SHIFTS) & (_BASE - 1)
+
+
+def _predict(
+    weights: Weights, inputs: np.ndarray, targets: np.ndarray, clip: bool = True
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Per digit: the row of the known digits, the flat index of the right logit, hidden layer and logits."""
-    mixed, first_logits = inputs @ weights.mixer, _BASE * np.arange(len(targets))
-    for digit in range(_DIGITS):
-        unknown, known = np.divmod(targets, _BASE**digit)
-        known += (_BASE**digit - 1) // (_BASE - 1)
-        hidden = np.tanh(mixed + weights.offsets.take(known, axis=0))
-        logits = hidden @ weights.outputs[digit]
-        logits += weights.biases.take(known, axis=0)
-        yield known, first_logits + unknown % _BASE, hidden, logits.clip(-80, 80, out=logits)
-
-
-def _distinct(rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and where each row is among them. Working space with a slot per row saves a sort."""
-    rows, places = rows.astype(np.intp), np.arange(len(rows))
-    slots[rows] = places
-    distinct = rows.compress(slots.take(rows) == places)
-    slots[distinct] = places[: len(distinct)]
-    return distinct, slots.take(rows)
-
-
-def _sum_by_code(codes: np.ndarray, count: int, gradients: np.ndarray) -> np.ndarray:
-    """For each of ``count`` codes, the sum of the ``gradients`` that have it, added up in double precision."""
-    if count == 1:
-        return (np.ones((1, len(codes))) @ gradients.astype(np.float64)).astype(np.float32)
-    width = gradients.shape[1]
-    cells = _cell_numbers(2 ** count.bit_length(), width).take(codes, axis=0)
-    return np.bincount(cells.ravel(), gradients.ravel()).reshape(count, width).astype(np.float32)
+    mixed, first_logits = inputs @ weights.mixer, np.arange(0, _BASE * len(targets), _BASE)
+    return (
+        (known, first_logits + digit, *_layers(weights, outputs, mixed, known, clip))
+        for known, digit, outputs in zip(*_digits(targets), weights.outputs, strict=True)
+    )
+
+
+def _layers(
+    weights: Weights, outputs: np.ndarray, mixed: np.ndarray, known: np.ndarray, clip: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer and the logits, given the ``outputs`` and ``known`` rows of one digit or of all."""
+    hidden = weights.offsets.take(known, axis=0)
+    hidden += mixed
+    logits = np.tanh(hidden, out=hidden) @ outputs
+    logits += weights.biases.take(known, axis=0)
+    return hidden, logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits) if clip else logits
+
+
+def _needs_clipping(weights: Weights, steps: int) -> bool:
+    """Whether a logit could be too large for `np.exp`, now or within some ``steps``.
+
+    The hidden layer lies between -1 and 1, and a step moves no weight by more than the rate.
+    """
+    now = np.abs(weights.biases).max() + np.abs(weights.outputs).sum(axis=1).max()
+    return now + steps * _RATE * (1 + _HIDDEN) >= _LARGEST_LOGIT
 
 
 @cache
@@ -141,18 +229,9 @@ def _cell_numbers(height: int, width: int) -> np.ndarray:
     return np.arange(height * width).reshape(height, width)
 
 
-def _step_rows(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-    """A `_step` on distinct ``rows``. Each is put back as one item, which is much faster than number by number."""
-    parts = weights.take(rows, axis=0), squares.take(rows, axis=0)
-    _step(*parts, gradient)
-    whole_row = np.dtype((np.void, weights.strides[0]))
-    for table, part in zip((weights, squares), parts, strict=True):
-        table.view(whole_row).put(rows, part.view(whole_row))
-
-
 def _step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
     """One Adagrad step, in place. It uses up the ``gradient``."""
-    scale = gradient * gradient
+    scale = np.square(gradient)
     squares += scale
     np.sqrt(np.add(squares, 1, out=scale), out=scale)
     gradient *= _RATE
