@@ -35,6 +35,7 @@ DELIVERY_RUNS = (datetime(2026, 7, 1, tzinfo=UTC), None)
 _STATE_KEY = "state_key"
 _TABLES_BY_STATE = [replace(table, partition_by=(_STATE_KEY,), hides_partitions=True) for table in GOLD_TABLES]
 _REGISTRATIONS, _CITY_TOTALS = "registrations", "city_totals"
+_DIGEST_TERMS = ("_rows", "_hash_1", "_hash_2")
 
 
 def state_changes(spark: SparkSession, gold_dir: str, seal: str | None = None) -> Dataset:
@@ -53,7 +54,8 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> int:
     with all_or_nothing(spark, gold_dir) as seal:
         log = state_changes(spark, gold_dir, seal)
         run_no = log.last_batch() + 1 if log.exists() else 0
-        digests = _digests(registrations, _REGISTRATIONS).union(_digests(cities, _CITY_TOTALS))
+        states = materialize(market.state_summaries(_with_digest_terms(registrations), summed=_DIGEST_TERMS))
+        digests = _digests(states, _REGISTRATIONS).union(_digests(_with_digest_terms(cities), _CITY_TOTALS))
         changes = materialize(_differences(digests, _last_changes(log)) if log.exists() else digests)
         datasets = [table.dataset(spark, gold_dir, seal) for table in _TABLES_BY_STATE]
         if all(dataset.exists() and _STATE_KEY in dataset.contents().schema.names for dataset in datasets):
@@ -63,7 +65,7 @@ def refresh_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> int:
             keys = dict(affected.groupBy("table_name").agg(F.collect_set(_folder_key(F.col("table_name")))).collect())
         else:
             keys = None
-        _rebuild(registrations, cities, datasets, keys)
+        _rebuild(registrations, states, cities, datasets, keys)
         log.append(changes.withColumn("run_no", F.lit(run_no)), run_no)
     publish(spark, gold_dir, _TABLES_BY_STATE)
     return run_no
@@ -109,11 +111,16 @@ def _folder_key(table_name: Column) -> Column:
     return F.xxhash64(F.when(table_name == GOLD_CITIES.name, F.col("state")).otherwise(kin))
 
 
-def _digests(rows: DataFrame, name: str) -> DataFrame:
-    """Per state, the number of its rows and two sums of their hashes."""
-    row = F.to_json(F.struct("*"))
-    sums = (F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(38)")) for seed in (1, 2))
-    digests = rows.groupBy("state").agg(F.concat_ws(" ", F.count("*"), *sums).alias("digest"))
+def _with_digest_terms(rows: DataFrame) -> DataFrame:
+    """Add what each row contributes to its state's digest: a count of 1 and two hashes."""
+    row = F.to_json(F.struct(*rows.columns))
+    hashes = (F.xxhash64(F.lit(seed), row).cast("decimal(38)") for seed in (1, 2))
+    return rows.withColumns(dict(zip(_DIGEST_TERMS, (F.lit(1), *hashes), strict=True)))
+
+
+def _digests(terms: DataFrame, name: str) -> DataFrame:
+    """Per state, the number of its rows and two sums of their hashes, from ``terms`` or sums of them."""
+    digests = terms.groupBy("state").agg(F.concat_ws(" ", *map(F.sum, _DIGEST_TERMS)).alias("digest"))
     return digests.select(F.lit(name).alias("input"), "state", "digest")
 
 
@@ -129,17 +136,22 @@ def _differences(digests: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _affected_states(changes: DataFrame, known: DataFrame) -> DataFrame:
     """``table_name``, ``state`` and the last ``run_no`` of the ``changes`` that reach its rows there."""
-    own, stations = (changes.where(F.col("input") == name) for name in (_REGISTRATIONS, _CITY_TOTALS))
-    office_states = known.where(F.col("input") == _REGISTRATIONS).select("state").distinct()
-    named = stations.select(F.col("state").alias("station_state"), "run_no")
+    is_registrations = F.col("input") == _REGISTRATIONS
+    office_states = known.where(is_registrations).select("state").distinct()
+    named = changes.where(~is_registrations).select(F.col("state").alias("station_state"), "run_no")
     naming = containment_join(office_states, named, [("state", "station_state")], "inner")
-    reached = [(GOLD_TRAINING, own), (GOLD_INFERENCE, own), (GOLD_INFERENCE, naming), (GOLD_CITIES, stations)]
-    rows = (states.select(F.lit(table.name).alias("table_name"), "state", "run_no") for table, states in reached)
+    tables = F.when(is_registrations, F.lit([GOLD_TRAINING.name, GOLD_INFERENCE.name]))
+    reached = [(F.explode(tables.otherwise(F.lit([GOLD_CITIES.name]))), changes), (F.lit(GOLD_INFERENCE.name), naming)]
+    rows = (states.select(table.alias("table_name"), "state", "run_no") for table, states in reached)
     return reduce(DataFrame.union, rows).groupBy("table_name", "state").agg(F.max("run_no").alias("run_no"))
 
 
 def _rebuild(
-    registrations: DataFrame, cities: DataFrame, datasets: list[Dataset], keys: dict[str, list[int]] | None
+    registrations: DataFrame,
+    states: DataFrame,
+    cities: DataFrame,
+    datasets: list[Dataset],
+    keys: dict[str, list[int]] | None,
 ) -> None:
     """Write the folders that ``keys`` lists for each table, or for None the whole tables."""
 
@@ -158,7 +170,8 @@ def _rebuild(
     if keys == {}:
         return
     # The states of the training table are among those of the inference table.
-    features = reusable(market.market_features(of_states(registrations, GOLD_INFERENCE)))
+    registrations, states = (of_states(rows, GOLD_INFERENCE) for rows in (registrations, states))
+    features = reusable(market.market_features(registrations, states=states))
     builders = {
         GOLD_TRAINING: lambda: market.market_training(of_states(features, GOLD_TRAINING)),
         GOLD_INFERENCE: lambda: market.market_inference(features, market.district_totals(cities)),
