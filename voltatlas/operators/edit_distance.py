district_fuzzy_match: match names by segments

Symptom: Suggesting district names shuffled 105 MB for 32 MB of stations.
Evidence: 84 MB were 5.4 million signatures, one for every way to delete up to two characters from a name of up to 16; the lists of unknown and standard names were also shuffled anew for each use.
Fix: Cut names of six or more characters into three segments, as long names already were, and compare them in the join; the search reads both lists from one stored aggregate, stays exact and adds no broadcast.
Effect: at 1 GB of input CPU 386 -> 246 s, shuffle 1.62 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 304 -> 112 MB; at 6 GB of input CPU 1215 -> 620 s, shuffle 9.64 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.83 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 307 -> 279 MB; with hot keys, at 1 GB of input CPU 420 -> 260 s, shuffle 1.62 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 304 -> 112 MB.

@@ -3,11 +3,11 @@
 Names within ``k`` edits of each other always share one of the signatures below, so an equi-join on
 signatures finds every close pair, and ``levenshtein`` on the whole names decides.
 
-* A short name's signatures are what is left of it after up to ``k`` deletions (Bocek et al., "Fast
-  similarity search in large dictionaries", 2007).
-* A long name would have too many of those. It is cut into ``k + 1`` segments instead, of which ``k``
-  edits leave one intact, moved by at most ``k`` places (Li et al., "Pass-Join", 2011). Names
-  that crowd one segment are searched again among themselves, by what is left of them without it.
+* A name is cut into ``k + 1`` segments, of which ``k`` edits leave one intact, moved by at most ``k``
+  places (Li et al., "Pass-Join", 2011). Names that crowd one segment are searched again among
+  themselves, by what is left of them without it.
+* A name or rest that is too short to cut has as signatures what up to ``k`` deletions leave of it (Bocek
+  et al., "Fast similarity search in large dictionaries", 2007). A longer one would have too many of those.
 """
 
 from collections.abc import Sequence
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from voltatlas.operators.sizing import lookup_side, spread
 from voltatlas.storage.scratch import materialize
 
-_LONGEST_SHORT_NAME = 16
+_LEAST_SEGMENT_LENGTH = 2
 # A name is compared with all that share a segment with it if they are no more than this.
 _MOST_NAMES_PER_SEGMENT = 8
+# Where little is left of the names, dozens of comparisons cost less than the shuffles of another search.
+_LONGEST_SHORT_REST, _MOST_NAMES_WITH_SHORT_REST = 16, 64
 
 
 def closest_names(
@@ -52,7 +54,11 @@ def candidate_pairs(names: DataFrame, dictionary: DataFrame, scope: Sequence[str
     lengths = f"explode(sequence(length(name) - {max_edits}, length(name) + {max_edits})) AS _length"
     probes = spread(names, *scope, "name").selectExpr("*", lengths).selectExpr("*", "name AS _rest", bucket)
     entries = spread(dictionary, *scope, "name").selectExpr("*", "length(name) AS _length", "name AS _rest", bucket)
-    is_short, signature = F.col("_length") <= max(_LONGEST_SHORT_NAME, (max_edits + 1) ** 2), ["_bucket", *scope]
+    is_short, signature = F.col("_length") < _LEAST_SEGMENT_LENGTH * (max_edits + 1), ["_bucket", *scope]
+    has_long_rest = F.col("_length") > _LONGEST_SHORT_REST
+    most_names = F.when(has_long_rest, _MOST_NAMES_PER_SEGMENT).otherwise(_MOST_NAMES_WITH_SHORT_REST)
+    is_close = F.levenshtein("name", "closest", max_edits) >= 0
+    may_be_close = F.when(has_long_rest, _pieces_missing() <= max_edits).otherwise(is_close)
 
     short_probes, short_entries, found = [], [], []
     while True:
@@ -60,9 +66,9 @@ def candidate_pairs(names: DataFrame, dictionary: DataFrame, scope: Sequence[str
         short_entries.append(entries.where(is_short))
         probes, entries = _segments(probes.where(~is_short), max_edits), _segments(entries.where(~is_short), max_edits)
         entries = entries.where("_shift = 0")
-        crowded = materialize(entries.groupBy("_bucket").count().where(f"count > {_MOST_NAMES_PER_SEGMENT}"))
+        crowded = materialize(entries.groupBy("_bucket", "_length").count().where(F.col("count") > most_names))
         few = entries.join(lookup_side(crowded), "_bucket", "left_anti").selectExpr(*signature, "name AS closest")
-        found.append(probes.join(few.hint("merge"), signature).where(_pieces_missing() <= max_edits))
+        found.append(probes.join(few.hint("merge"), signature).where(may_be_close))
         if crowded.isEmpty():
             break
         going_on = (side.join(lookup_side(crowded), "_bucket", "left_semi") for side in (probes, entries))

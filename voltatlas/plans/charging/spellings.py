@@ -14,9 +14,12 @@ from voltatlas.storage.scratch import materialize
 def district_fuzzy_match(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Suggest the state's closest standard district name for each name that isn't a standard one."""
     pairs = _read_name_pairs(spark, data_dir)
-    standard = pairs.selectExpr("state", "district_v2 AS name").where("name != ''").distinct()
-    typed = pairs.where("district_v1 != ''").groupBy("state", F.col("district_v1").alias("name"))
-    unknown = reusable(typed.agg(F.sum("count").alias("n_rows")).join(standard, ["state", "name"], "left_anti"))
+    listed = pairs.selectExpr("state", "district_v2 AS name", "0 AS count", "true AS is_standard")
+    typed = pairs.selectExpr("state", "district_v1 AS name", "count", "false AS is_standard")
+    by_name = listed.union(typed).where("name != ''").groupBy("state", "name")
+    names = materialize(by_name.agg(F.sum("count").alias("n_rows"), F.bool_or("is_standard").alias("is_standard")))
+    standard = names.where("is_standard").select("state", "name")
+    unknown = reusable(names.where("NOT is_standard").drop("is_standard"))
     suggestions = closest_names(unknown.drop("n_rows"), standard, ["state"], max_edits)
     return unknown.join(suggestions, ["state", "name"], "left").withColumnsRenamed(
         {"name": "district_v1", "closest": "suggested_district"}
